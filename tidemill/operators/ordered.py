@@ -38,3 +38,37 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     joined = scanned.join(F.broadcast(prior), "_blk", "left")
     parts = [F.col("_inblk"), F.col("_prior")] + ([seed] if seed is not None else [])
     return joined.withColumn(out, F.greatest(*parts)).drop("_blk", "_inblk", "_prior")
+
+
+def number_rows(df: DataFrame, key: str, descending: bool, order: list[Column], out: str,
+                buckets: int | None = None, seed: int = 17) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in a total ``order`` whose
+    first term is ``key`` (descending or not; nulls last).
+
+    Rows are cut into ranges of ``key`` whose boundaries come from a small
+    sample (as a range partitioner does); each range is numbered by its own
+    task, and a prefix sum of the per-range counts (one row per range) turns
+    local numbers into global positions. No single task sees all rows.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count()
+    if total == 0:
+        return df.withColumn(out, F.lit(None).cast("long"))
+    frac = min(1.0, 20.0 * n / total)
+    sample = sorted(r[0] for r in df.where(F.col(key).isNotNull()).select(key).sample(fraction=frac, seed=seed).collect())
+    bounds = sorted({sample[(len(sample) * i) // n] for i in range(1, n)} if sample else set())
+    k = F.col(key)
+    arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast(f"array<{df.schema[key].dataType.simpleString()}>")
+    if descending:
+        bucket = F.size(F.filter(arr, lambda b: b > k))
+    else:
+        bucket = F.size(F.filter(arr, lambda b: b < k))
+    bucket = F.when(k.isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
+    staged = df.withColumn("_bkt", bucket.cast("int"))
+    counts = staged.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bkt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_bkt").orderBy(*order))
+    numbered = staged.withColumn("_loc", local).join(F.broadcast(offsets), "_bkt")
+    return numbered.withColumn(out, (F.col("_off") + F.col("_loc")).cast("long")).drop("_bkt", "_loc", "_off")
