@@ -9,31 +9,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.windows import latest_per_key
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Insert or replace rows by key; the last change per key wins.
+def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[Column],
+           compare: Sequence[str] | None = None) -> DataFrame:
+    """Insert or replace rows by key; the latest row per key in ``order`` wins,
+    counting the target's own row, so a change older than the stored row does
+    not overwrite it.
 
-    Returns the new table plus ``outcome``: ``inserted`` (key was absent),
-    ``replaced`` (its row changed) or ``unchanged``.
+    ``changes`` has the target's columns. Returns the new table plus
+    ``outcome``: ``inserted`` (key was absent), ``replaced`` (its row changed,
+    judged on the ``compare`` columns, all by default) or ``unchanged``. One
+    shuffle by key serves the union and both windows.
     """
     cols = target.columns
-    last = latest_per_key(changes.select(*cols), keys, order)
-    old = target.select(*keys, F.struct(*[c for c in cols if c not in keys]).alias("_old"))
-    new = last.select(*keys, F.struct(*[c for c in cols if c not in keys]).alias("_new"))
-    both = old.join(new, list(keys), "full_outer")
+    seen = list(compare) if compare is not None else cols
+    both = target.select(*cols, F.lit(True).alias("_stored")).unionByName(
+        changes.select(*cols, F.lit(False).alias("_stored"))
+    )
+    w = Window.partitionBy(*keys)
+    had = F.max(F.col("_stored").cast("int")).over(w) == 1
+    old_row = F.max(F.when(F.col("_stored"), F.struct(*seen))).over(w)
+    marked = both.withColumns({"_had": had, "_old": old_row})
+    best = latest_per_key(marked, keys, [*order, F.col("_stored").desc()])
     outcome = (
-        F.when(F.col("_new").isNull(), "unchanged")
-        .when(F.col("_old").isNull(), "inserted")
-        .when(F.col("_old") == F.col("_new"), "unchanged")
+        F.when(~F.col("_had"), "inserted")
+        .when(F.col("_old").eqNullSafe(F.struct(*seen)), "unchanged")
         .otherwise("replaced")
     )
-    row = F.coalesce(F.col("_new"), F.col("_old"))
-    return both.select(*keys, *[row[c].alias(c) for c in cols if c not in keys], outcome.alias("outcome")).select(*cols, "outcome")
+    return best.select(*cols, outcome.alias("outcome"))
 
 
 def insert_new(rows: DataFrame, unique: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -42,8 +50,6 @@ def insert_new(rows: DataFrame, unique: Sequence[str], order: Sequence[Column])
     Applied to an empty registry, the first row per unique value wins and
     every later one is a duplicate. Adds ``accepted`` and ``reason``.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*unique).orderBy(*order)
     first = F.row_number().over(w) == 1
     return rows.withColumn("accepted", first).withColumn(

@@ -144,3 +144,118 @@ def run_minute_bar_stats(spark: SparkSession, root: str, out_dir: str | None = N
 
 def run_minute_bar_quartiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return minute_bar_quartiles_approx(land_minute_bars(read_table(spark, root, "minute_bars")))
+
+
+def run_high_volume_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return high_volume_ratio(_bars(spark, root))
+
+
+def run_peak_high_day(spark: SparkSession, root: str) -> DataFrame:
+    return peak_high_day(_bars(spark, root))
+
+
+def run_mean_close(spark: SparkSession, root: str) -> DataFrame:
+    return mean_close(_bars(spark, root))
+
+
+def run_volume_range(spark: SparkSession, root: str) -> DataFrame:
+    return volume_range(_bars(spark, root))
+
+
+def run_days_close_below(spark: SparkSession, root: str) -> DataFrame:
+    return days_close_below(_bars(spark, root))
+
+
+def run_percent_high_above(spark: SparkSession, root: str) -> DataFrame:
+    return percent_high_above(_bars(spark, root))
+
+
+def run_high_volume_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return high_volume_correlation(_bars(spark, root))
+
+
+def run_yearly_max_high(spark: SparkSession, root: str) -> DataFrame:
+    return yearly_max_high(_bars(spark, root))
+
+
+def run_monthly_mean_close(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_mean_close(_bars(spark, root))
+
+
+def run_describe_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    return describe_daily_bars(_bars(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same questions in plain SQL over the tables, used by the tests.
+
+HIGH_VOLUME_RATIO_SQL = """
+SELECT symbol, date, CASE WHEN volume IS NULL OR volume = 0 THEN NULL ELSE high / volume END AS hv_ratio
+FROM daily_bars
+"""
+
+PEAK_HIGH_DAY_SQL = """
+SELECT symbol, arg_min(date, (-high, date)) AS high_date, arg_min(date, (high, date)) AS low_high_date
+FROM daily_bars GROUP BY symbol
+"""
+
+MEAN_CLOSE_SQL = "SELECT symbol, avg(close) AS mean_close FROM daily_bars GROUP BY symbol"
+
+VOLUME_RANGE_SQL = "SELECT symbol, min(volume) AS min_volume, max(volume) AS max_volume FROM daily_bars GROUP BY symbol"
+
+DAYS_CLOSE_BELOW_SQL = "SELECT symbol, count(*) FILTER (WHERE close < 60) AS n FROM daily_bars GROUP BY symbol"
+
+PERCENT_HIGH_ABOVE_SQL = """
+SELECT symbol, 100.0 * count(*) FILTER (WHERE high > 80) / count(*) AS pct FROM daily_bars GROUP BY symbol
+"""
+
+HIGH_VOLUME_CORRELATION_SQL = """
+SELECT symbol,
+       CASE WHEN count(*) FILTER (WHERE high IS NOT NULL AND volume IS NOT NULL) < 2
+              OR stddev_samp(CASE WHEN volume IS NOT NULL THEN high END) = 0
+              OR stddev_samp(CASE WHEN high IS NOT NULL THEN volume END) = 0 THEN NULL
+            ELSE corr(high, volume) END AS corr
+FROM daily_bars GROUP BY symbol
+"""
+
+YEARLY_MAX_HIGH_SQL = "SELECT symbol, CAST(year(date) AS INTEGER) AS year, max(high) AS max_high FROM daily_bars GROUP BY ALL"
+
+MONTHLY_MEAN_CLOSE_SQL = (
+    "SELECT symbol, CAST(month(date) AS INTEGER) AS month, avg(close) AS mean_close FROM daily_bars GROUP BY ALL"
+)
+
+DESCRIBE_DAILY_BARS_SQL = """
+WITH v AS (
+  UNPIVOT (SELECT symbol, open, high, low, close, CAST(volume AS DOUBLE) AS volume, adj_close FROM daily_bars)
+  ON open, high, low, close, volume, adj_close INTO NAME field VALUE x
+), f AS (SELECT DISTINCT symbol FROM daily_bars),
+names AS (SELECT unnest(['open','high','low','close','volume','adj_close']) AS field)
+SELECT f.symbol, names.field, count(v.x) AS count,
+       CAST(round(avg(v.x), 2) AS DECIMAL(20,2)) AS mean,
+       CAST(round(stddev_samp(v.x), 2) AS DECIMAL(20,2)) AS stddev,
+       CAST(round(min(v.x), 2) AS DECIMAL(20,2)) AS min,
+       CAST(round(max(v.x), 2) AS DECIMAL(20,2)) AS max
+FROM f CROSS JOIN names LEFT JOIN v ON v.symbol = f.symbol AND v.field = names.field
+GROUP BY ALL
+"""
+
+LAND_MINUTE_BARS_SQL = """
+SELECT regexp_replace(split_part(file_name, '/', -1), '_data\\.csv$', '') AS symbol,
+       TRY_CAST(split_part(file_name, '/', -2) AS DATE) AS day,
+       ts, open, high, low, close, volume
+FROM minute_bars
+"""
+
+MINUTE_BAR_STATS_SQL = """
+WITH landed AS (""" + LAND_MINUTE_BARS_SQL + """),
+keys AS (SELECT DISTINCT symbol, day FROM landed),
+names AS (SELECT unnest(['open','high','low','close','volume']) AS field),
+v AS (UNPIVOT (SELECT symbol, day, open, high, low, close, CAST(volume AS DOUBLE) AS volume FROM landed)
+      ON open, high, low, close, volume INTO NAME field VALUE x)
+SELECT k.symbol, k.day, names.field, count(v.x) AS count, avg(v.x) AS mean, stddev_samp(v.x) AS std,
+       min(v.x) AS min, quantile_cont(v.x, 0.25) AS p25, quantile_cont(v.x, 0.5) AS p50,
+       quantile_cont(v.x, 0.75) AS p75, max(v.x) AS max
+FROM keys k CROSS JOIN names LEFT JOIN v ON v.symbol IS NOT DISTINCT FROM k.symbol AND v.day IS NOT DISTINCT FROM k.day
+  AND v.field = names.field
+GROUP BY ALL
+"""
