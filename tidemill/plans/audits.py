@@ -40,3 +40,27 @@ def run_check_references(spark: SparkSession, root: str) -> DataFrame:
     return check_foreign_keys(
         read_table(spark, root, "ledger_events"), read_table(spark, root, "ledger_accounts"), read_table(spark, root, "posts")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'incidents' AS table_name, CAST(incident_id AS VARCHAR) AS key_value, count(*) AS n FROM incidents
+  GROUP BY incident_id HAVING count(*) >= 2 OR incident_id IS NULL
+UNION ALL SELECT 'ticket_sales', CAST(ticket_id AS VARCHAR), count(*) FROM ticket_sales
+  GROUP BY ticket_id HAVING count(*) >= 2 OR ticket_id IS NULL
+UNION ALL SELECT 'ledger_events', CAST(seq AS VARCHAR), count(*) FROM ledger_events
+  GROUP BY seq HAVING count(*) >= 2 OR seq IS NULL
+UNION ALL SELECT 'ledger_accounts', account, count(*) FROM ledger_accounts
+  GROUP BY account HAVING count(*) >= 2 OR account IS NULL
+"""
+
+CHECK_REFERENCES_SQL = """
+SELECT 'ledger_events.account->ledger_accounts.account' AS relation, e.account AS value, count(*) AS n
+FROM ledger_events e WHERE e.account IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ledger_accounts a WHERE a.account = e.account) GROUP BY e.account
+UNION ALL
+SELECT 'posts.parent_id->posts.post_id', CAST(c.parent_id AS VARCHAR), count(*)
+FROM posts c WHERE c.post_type = 'answer' AND c.parent_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM posts p WHERE p.post_id = c.parent_id) GROUP BY c.parent_id
+"""

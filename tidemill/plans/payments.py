@@ -29,3 +29,16 @@ def run_payment_routing(spark: SparkSession, root: str, out_dir: str | None = No
     out = out_dir or run_dir(spark, "payment_routing")
     routing_stream(stream_table(spark, root, "payment_msgs.parquet"), out)
     return spark.read.parquet(f"{out}/routed").select("msg_offset", "route", "value")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PAYMENT_ROUTING_SQL = """
+SELECT msg_offset,
+       CASE WHEN json_type(j) <> 'OBJECT'
+              OR coalesce(json_type(j, '$.amount'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'invalid'
+            WHEN TRY_CAST(json_extract(j, '$.amount') AS DOUBLE) >= 900 THEN 'fraud'
+            ELSE 'legit' END AS route,
+       value
+FROM (SELECT *, CASE WHEN json_valid(value) THEN value ELSE 'null' END AS j FROM payment_msgs)
+"""

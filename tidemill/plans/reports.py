@@ -150,3 +150,52 @@ def run_error_line_count(spark: SparkSession, root: str) -> DataFrame:
 
 def run_error_messages(spark: SparkSession, root: str) -> DataFrame:
     return error_messages(read_table(spark, root, "task_log_lines"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ACCIDENT_VEHICLE_ROWS_SQL = """
+SELECT i.incident_id, i.vin, v.make, v.year
+FROM incidents i
+LEFT JOIN (SELECT vin, max(make) AS make, max(year) AS year FROM incidents GROUP BY vin) v ON v.vin = i.vin
+WHERE i.incident_type = 'A'
+"""
+
+ACCIDENTS_BY_MAKE_YEAR_SQL = """
+SELECT make || '-' || CAST(year AS VARCHAR) AS make_year, count(*) AS n
+FROM (""" + ACCIDENT_VEHICLE_ROWS_SQL + """) GROUP BY 1
+"""
+
+ANSWERS_PER_MONTH_SQL = """
+SELECT q.post_id AS question_id, q.creation_date, q.title, a.month, a.cnt
+FROM (SELECT parent_id, CAST(month(creation_date) AS INTEGER) AS month, count(*) AS cnt
+      FROM posts WHERE post_type = 'answer' AND parent_id IS NOT NULL GROUP BY ALL) a
+JOIN posts q ON q.post_id = a.parent_id AND q.post_type = 'question'
+"""
+
+TICKET_SALES_LOAD_SQL = """
+SELECT ticket_id, trans_date, event_id, event_name, event_date, event_type, event_city, customer_id,
+       CAST(price AS DECIMAL(10,2)) AS price, CAST(num_tickets AS INTEGER) AS num_tickets
+FROM ticket_sales
+"""
+
+POPULAR_EVENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY tickets DESC, event_name) AS INTEGER) AS rank, event_name
+FROM (SELECT event_name, coalesce(sum(num_tickets), 0) AS tickets FROM ticket_sales
+      WHERE year(event_date) = 2024 AND month(event_date) IN (9, 10) GROUP BY event_name)
+ORDER BY tickets DESC, event_name LIMIT 3
+"""
+
+ERROR_LINE_COUNT_SQL = "SELECT count(*) AS n FROM task_log_lines WHERE list_contains(string_split(value, ' '), 'ERROR')"
+
+ERROR_MESSAGES_SQL = """
+WITH e AS (
+  SELECT file_path, line_no,
+         CASE WHEN contains(value, '''') THEN
+              substr(split_part(value, '''', 1), 1, greatest(length(split_part(value, '''', 1)) - 2, 0))
+         ELSE value END AS message
+  FROM task_log_lines WHERE list_contains(string_split(value, ' '), 'ERROR'))
+SELECT row_number() OVER (ORDER BY split_part(message, ']', 1) DESC, file_path, line_no) AS position,
+       file_path, line_no, message
+FROM e
+"""
