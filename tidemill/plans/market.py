@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.operators.ingest import EVENT_COLUMNS, PRICE_TYPE, parse_feed_lines
+from tidemill.operators.ingest import EVENT_COLUMNS, PRICE_TYPE, TICK_FIELDS, parse_feed_lines
 from tidemill.operators.windows import asof_carry, latest_per_key, moving_avg_rows, moving_avg_time
 from tidemill.plans.tracking import record_status
 from tidemill.session import run_dir
@@ -302,3 +302,165 @@ def run_trades_clustered_layout(spark: SparkSession, root: str, out_dir: str | N
     trades = batch.correct()[0]
     write_clustered(trades, batch.path("trades_by_symbol"), ["symbol"], ["symbol", "trade_dt", "event_tm"])
     return spark.read.parquet(batch.path("trades_by_symbol")).select(*TRADE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The stages in plain SQL over ``tick_lines``, used by the tests. Averages are
+# computed exactly in integer thousandths and rounded half-up to 7 decimals.
+
+_FIELDS = TICK_FIELDS
+_PRICE_OK = "({x} IS NULL OR (regexp_full_match({x}, '[+-]?([0-9]+([.][0-9]{{0,3}})?|[.][0-9]{{1,3}})') " \
+            "AND abs(TRY_CAST({x} AS DECIMAL(38,3))) < 10000))"
+_SIZE_OK = "({x} IS NULL OR TRY_CAST(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN {x} END AS INTEGER) IS NOT NULL)"
+_DATE = "CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN CAST(try_strptime({x}, '%m-%d-%Y') AS DATE) END"
+_TIME = ("CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}') "
+         "THEN try_strptime({x}, '%m-%d-%Y %H:%M') END")
+
+MARKET_INGEST_SQL = (
+    """
+WITH l AS (
+  SELECT line_id, file_date, feed,
+         CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS clean FROM tick_lines),
+p AS (
+  SELECT *, string_split(clean, ',') AS parts,
+         CASE WHEN feed = 'json' AND json_valid(clean) AND json_type(clean) = 'OBJECT' THEN clean ELSE '{}' END AS j
+  FROM l),
+r AS (
+  SELECT line_id, file_date, clean,
+         CASE WHEN feed = 'json' THEN len(list_filter(""" + str(_FIELDS) + """, lambda k: NOT list_contains(json_keys(j), k))) = 0
+              ELSE len(parts) >= 14 END AS complete,
+"""
+    + ",\n".join(
+        f"NULLIF(CASE WHEN feed = 'json' THEN json_extract_string(j, '$.{f}') ELSE parts[{i + 1}] END, '') AS {f}"
+        for i, f in enumerate(_FIELDS)
+    )
+    + """
+  FROM p),
+t AS (
+  SELECT *, """ + _DATE.format(x="trade_dt") + """ AS d_trade_dt,
+         """ + _TIME.format(x="event_tm") + """ AS d_event_tm,
+         """ + _TIME.format(x="arrival_tm") + """ AS d_arrival_tm,
+         TRY_CAST(CASE WHEN regexp_full_match(event_seq_nb, '[+-]?[0-9]+') THEN event_seq_nb END AS INTEGER) AS d_seq
+  FROM r),
+g AS (
+  SELECT *, coalesce(complete AND d_trade_dt IS NOT NULL AND d_event_tm IS NOT NULL AND d_arrival_tm IS NOT NULL
+         AND d_seq IS NOT NULL AND rec_type IN ('T', 'Q') AND """
+    + " AND ".join(_PRICE_OK.format(x=f) for f in ("trade_pr", "bid_pr", "ask_pr"))
+    + " AND "
+    + " AND ".join(_SIZE_OK.format(x=f) for f in ("trade_size", "bid_size", "ask_size"))
+    + """, false) AS good FROM t)
+SELECT line_id, file_date,
+       CASE WHEN good THEN d_trade_dt END AS trade_dt,
+       CASE WHEN good THEN rec_type END AS rec_type,
+       CASE WHEN good THEN symbol END AS symbol,
+       CASE WHEN good THEN exchange END AS exchange,
+       CASE WHEN good THEN execution_id END AS execution_id,
+       CASE WHEN good THEN d_event_tm END AS event_tm,
+       CASE WHEN good THEN d_seq END AS event_seq_nb,
+       CASE WHEN good THEN d_arrival_tm END AS arrival_tm,
+       CASE WHEN good THEN CAST(trade_pr AS DECIMAL(7,3)) END AS trade_pr,
+       CASE WHEN good THEN CAST(trade_size AS INTEGER) END AS trade_size,
+       CASE WHEN good THEN CAST(bid_pr AS DECIMAL(7,3)) END AS bid_pr,
+       CASE WHEN good THEN CAST(bid_size AS INTEGER) END AS bid_size,
+       CASE WHEN good THEN CAST(ask_pr AS DECIMAL(7,3)) END AS ask_pr,
+       CASE WHEN good THEN CAST(ask_size AS INTEGER) END AS ask_size,
+       CASE WHEN good THEN rec_type ELSE 'B' END AS partition,
+       CASE WHEN good THEN '' ELSE clean END AS bad_line
+FROM g
+"""
+)
+
+EOD_TRADES_SQL = """
+WITH e AS (""" + MARKET_INGEST_SQL + """)
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, execution_id, trade_pr, trade_size
+FROM e WHERE partition = 'T'
+QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb, execution_id
+                           ORDER BY arrival_tm DESC, trade_pr DESC NULLS LAST, trade_size DESC NULLS LAST) = 1
+"""
+
+EOD_QUOTES_SQL = """
+WITH e AS (""" + MARKET_INGEST_SQL + """)
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, bid_pr, bid_size, ask_pr, ask_size
+FROM e WHERE partition = 'Q'
+QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+                           ORDER BY arrival_tm DESC, bid_pr DESC NULLS LAST, ask_pr DESC NULLS LAST,
+                                    bid_size DESC NULLS LAST, ask_size DESC NULLS LAST) = 1
+"""
+
+# Half-up rounding of s/n (s in thousandths) to 7 decimals, as decimal(11,7).
+_ROUND7 = ("CAST(CAST(sign({s}) * ((abs({s}) * 20000 + {n}) // (2 * {n})) AS DECIMAL(18,0)) * 0.0000001 "
+           "AS DECIMAL(11,7))")
+
+TRADE_MOVING_AVERAGE_SQL = """
+WITH t AS (""" + EOD_TRADES_SQL + """),
+w AS (SELECT *,
+        sum(CAST(trade_pr * 1000 AS BIGINT)) OVER win AS s, count(trade_pr) OVER win AS n
+      FROM t WINDOW win AS (PARTITION BY trade_dt, symbol
+                            ORDER BY event_tm, event_seq_nb, exchange NULLS FIRST, execution_id NULLS FIRST
+                            ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, execution_id, trade_pr,
+       CASE WHEN n > 0 THEN """ + _ROUND7.format(s="s", n="n") + """ END AS mov_avg_pr
+FROM w
+"""
+
+TRADE_MOVING_AVERAGE_30MIN_SQL = """
+WITH t AS (""" + EOD_TRADES_SQL + """),
+w AS (SELECT *,
+        sum(CAST(trade_pr * 1000 AS BIGINT)) OVER win AS s, count(trade_pr) OVER win AS n
+      FROM t WINDOW win AS (PARTITION BY trade_dt, symbol ORDER BY event_tm
+                            RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND CURRENT ROW))
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, execution_id, trade_pr,
+       CASE WHEN n > 0 THEN """ + _ROUND7.format(s="s", n="n") + """ END AS mov_avg_pr
+FROM w
+"""
+
+PRIOR_DAY_CLOSE_SQL = """
+WITH m AS (""" + TRADE_MOVING_AVERAGE_SQL + """),
+last_tm AS (SELECT trade_dt, symbol, max(event_tm) AS tm FROM m GROUP BY ALL)
+SELECT CAST(m.trade_dt + INTERVAL 1 DAY AS DATE) AS trade_dt, m.symbol, m.exchange, m.mov_avg_pr AS last_pr
+FROM m JOIN last_tm l ON m.trade_dt = l.trade_dt AND m.symbol IS NOT DISTINCT FROM l.symbol AND m.event_tm = l.tm
+QUALIFY row_number() OVER (PARTITION BY m.trade_dt, m.symbol, m.exchange
+                           ORDER BY m.event_seq_nb DESC, m.execution_id DESC NULLS LAST) = 1
+"""
+
+QUOTE_ANALYTICS_SQL = """
+WITH q AS (""" + EOD_QUOTES_SQL + """),
+m AS (""" + TRADE_MOVING_AVERAGE_SQL + """),
+priced AS (SELECT * FROM m WHERE trade_pr IS NOT NULL),
+last_tm AS (SELECT trade_dt, symbol, max(event_tm) AS tm FROM priced GROUP BY ALL),
+day_last AS (SELECT p.trade_dt, p.symbol, max(p.trade_pr) AS ltp, max(p.mov_avg_pr) AS lma
+             FROM priced p JOIN last_tm l ON p.trade_dt = l.trade_dt AND p.symbol = l.symbol AND p.event_tm = l.tm
+             GROUP BY ALL),
+prior AS (""" + PRIOR_DAY_CLOSE_SQL + """)
+SELECT q.trade_dt, q.symbol, q.event_tm, q.event_seq_nb, q.exchange, q.bid_pr, q.bid_size, q.ask_pr, q.ask_size,
+       CAST(greatest(coalesce(d.ltp, 0), 0) AS DECIMAL(7,3)) AS last_trade_pr,
+       CAST(greatest(coalesce(d.lma, 0), 0) AS DECIMAL(11,7)) AS last_mov_avg_pr,
+       q.bid_pr - p.last_pr AS bid_pr_mv, q.ask_pr - p.last_pr AS ask_pr_mv
+FROM q
+LEFT JOIN day_last d ON d.trade_dt = q.trade_dt AND d.symbol = q.symbol
+LEFT JOIN prior p ON p.trade_dt = q.trade_dt AND p.symbol = q.symbol AND p.exchange = q.exchange
+"""
+
+QUOTE_ANALYTICS_ASOF_SQL = """
+WITH q AS (""" + EOD_QUOTES_SQL + """),
+m AS (""" + TRADE_MOVING_AVERAGE_30MIN_SQL + """),
+t AS (""" + EOD_TRADES_SQL + """),
+hit AS (
+  SELECT q.*, m.trade_pr AS last_trade_pr, m.mov_avg_pr AS last_mov_avg_pr
+  FROM q LEFT JOIN m ON m.trade_dt = q.trade_dt AND m.symbol = q.symbol AND m.event_tm <= q.event_tm
+  QUALIFY row_number() OVER (PARTITION BY q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb
+                             ORDER BY m.event_tm DESC NULLS LAST, m.event_seq_nb DESC NULLS LAST,
+                                      m.exchange DESC NULLS LAST, m.execution_id DESC NULLS LAST) = 1),
+daily_last AS (
+  SELECT trade_dt, symbol, exchange, trade_pr FROM t
+  QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange
+                             ORDER BY event_tm DESC, event_seq_nb DESC, execution_id DESC NULLS LAST) = 1),
+prior AS (
+  SELECT k.trade_dt, k.symbol, k.exchange, d.trade_pr AS last_pr
+  FROM (SELECT DISTINCT trade_dt, symbol, exchange FROM q) k
+  LEFT JOIN daily_last d ON d.symbol = k.symbol AND d.exchange = k.exchange AND d.trade_dt < k.trade_dt
+  QUALIFY row_number() OVER (PARTITION BY k.trade_dt, k.symbol, k.exchange ORDER BY d.trade_dt DESC NULLS LAST) = 1)
+SELECT h.trade_dt, h.symbol, h.event_tm, h.event_seq_nb, h.exchange, h.bid_pr, h.bid_size, h.ask_pr, h.ask_size,
+       h.last_trade_pr, h.last_mov_avg_pr, h.bid_pr - p.last_pr AS bid_pr_mv, h.ask_pr - p.last_pr AS ask_pr_mv
+FROM hit h LEFT JOIN prior p ON p.trade_dt = h.trade_dt AND p.symbol = h.symbol AND p.exchange = h.exchange
+"""
