@@ -69,7 +69,8 @@ def update_existing(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     winners = latest_per_key(valid, keys, order).select(*keys, F.struct(*values).alias("_u"))
     joined = target.join(winners, list(keys), "left")
     new = joined.select(
-        *[F.coalesce(F.col("_u")[c], F.col(c)).alias(c) if c in values else F.col(c) for c in target.columns],
+        *[F.when(F.col("_u").isNotNull(), F.col("_u")[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+          for c in target.columns],
         F.col("_u").isNotNull().alias("updated"),
     )
     unknown = updates.join(target.select(*keys), list(keys), "left_anti")

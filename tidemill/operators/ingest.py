@@ -34,9 +34,8 @@ EVENT_COLUMNS = [
 _JSON_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TICK_FIELDS])
 
 
-def _csv_fields(line: Column) -> Column:
-    """Struct of the first 14 comma-separated fields; null when there are fewer."""
-    parts = F.split(line, ",", -1)
+def _csv_fields(parts: Column) -> Column:
+    """Struct of the first 14 fields of a split line; null when there are fewer."""
     fields = F.struct(*[F.get(parts, i).alias(f) for i, f in enumerate(TICK_FIELDS)])
     return F.when(F.size(parts) >= len(TICK_FIELDS), fields)
 
@@ -60,9 +59,15 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line", feed_col: str = "
     ``partition`` = record type and an empty ``bad_line``; bad rows get null
     fields, ``partition`` ``B`` and the line (without byte-order mark).
     """
-    clean = strip_bom(F.col(line_col))
-    raw = F.when(F.col(feed_col) == "json", _json_fields(clean)).otherwise(_csv_fields(clean))
-    staged = lines.withColumns({"_clean": clean, "_raw": raw})
+    is_json = F.col(feed_col) == "json"
+    # Each step is its own column so that the split array and the decoded
+    # struct are computed once per line, not once per field that reads them.
+    staged = lines.withColumn("_clean", strip_bom(F.col(line_col)))
+    staged = staged.withColumns({
+        "_parts": F.when(~is_json, F.split(F.col("_clean"), ",", -1)),
+        "_json": F.when(is_json, _json_fields(F.col("_clean"))),
+    })
+    staged = staged.withColumn("_raw", F.when(is_json, F.col("_json")).otherwise(_csv_fields(F.col("_parts"))))
 
     txt = {f: empty_to_null(F.col("_raw")[f]) for f in TICK_FIELDS}
     typed = {
@@ -80,20 +85,24 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line", feed_col: str = "
     for f in SIZE_FIELDS:
         typed[f] = strict_int(txt[f])
 
+    # Typed values are their own columns, computed once and read by both the
+    # validity test and the output; this also keeps each generated method small.
+    staged = staged.withColumns({f"_t_{f}": c for f, c in typed.items()})
+    t = {f: F.col(f"_t_{f}") for f in typed}
     good = (
         F.col("_raw").isNotNull()
-        & typed["trade_dt"].isNotNull()
-        & typed["event_tm"].isNotNull()
-        & typed["arrival_tm"].isNotNull()
-        & typed["event_seq_nb"].isNotNull()
-        & F.coalesce(txt["rec_type"].isin("T", "Q"), F.lit(False))
+        & t["trade_dt"].isNotNull()
+        & t["event_tm"].isNotNull()
+        & t["arrival_tm"].isNotNull()
+        & t["event_seq_nb"].isNotNull()
+        & F.coalesce(t["rec_type"].isin("T", "Q"), F.lit(False))
     )
     for f in PRICE_FIELDS + SIZE_FIELDS:
-        good = good & (txt[f].isNull() | typed[f].isNotNull())
+        good = good & (txt[f].isNull() | t[f].isNotNull())
 
     staged = staged.withColumn("_good", good)
     g = F.col("_good")
-    out = {f: F.when(g, c) for f, c in typed.items()}
+    out = {f: F.when(g, c) for f, c in t.items()}
     out["partition"] = F.when(g, F.col("_raw")["rec_type"]).otherwise(F.lit("B"))
     out["bad_line"] = F.when(g, F.lit("")).otherwise(F.col("_clean"))
     keep = [c for c in lines.columns if c not in (line_col, feed_col) and c not in out]

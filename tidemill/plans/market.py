@@ -23,7 +23,7 @@ from tidemill.operators.ingest import EVENT_COLUMNS, PRICE_TYPE, TICK_FIELDS, pa
 from tidemill.operators.windows import asof_carry, latest_per_key, moving_avg_rows, moving_avg_time
 from tidemill.plans.tracking import record_status
 from tidemill.session import run_dir
-from tidemill.sources.files import read_table, write_clustered, write_partitioned
+from tidemill.sources.files import read_table, spread_rows, write_clustered, write_partitioned
 
 TRADE_KEY = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "execution_id"]
 QUOTE_KEY = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
@@ -53,7 +53,7 @@ AVG_TYPE = T.DecimalType(11, 7)
 
 def ingest_market(lines: DataFrame) -> DataFrame:
     """Feed lines (``line_id, file_date, feed, line``) to tagged events, one per line."""
-    parsed = parse_feed_lines(lines.select("line_id", "file_date", "feed", "line"))
+    parsed = parse_feed_lines(spread_rows(lines.select("line_id", "file_date", "feed", "line"), ["file_date"]))
     return parsed.select("line_id", "file_date", *EVENT_COLUMNS)
 
 
@@ -216,8 +216,11 @@ class MarketBatch:
         record_status(self.spark, self.path("job_status"), f"{self.run_id}:{stage}", status)
 
     def _publish(self, stage: str, df: DataFrame, by: list[str]) -> DataFrame:
-        self._status(stage, "running")
-        write_partitioned(df, self.path(stage), by)
+        try:
+            write_partitioned(df, self.path(stage), by)
+        except Exception:
+            self._status(stage, "failed")
+            raise
         self._status(stage, "success")
         return self.read(stage)
 

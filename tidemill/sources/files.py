@@ -74,3 +74,21 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], sort_by
 def land_daily(df: DataFrame, path: str) -> None:
     """Publish per-symbol daily files into the curated area, a folder per day and symbol."""
     write_partitioned(df, path, ["day", "symbol"])
+
+
+def spread_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Spread a narrow scan over the cluster before CPU-heavy per-row work.
+
+    A large input already arrives as thousands of file splits and is left
+    alone; an input that scans as fewer partitions than the cluster has
+    cores (one small file, one row group) is redistributed round-robin so
+    the parsing that follows runs on every core. With ``by``, rows sharing
+    those values stay together (so a later partitioned write opens few
+    folders per task). Streams are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *by) if by else df.repartition(cores)
