@@ -40,35 +40,79 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     return joined.withColumn(out, F.greatest(*parts)).drop("_blk", "_inblk", "_prior")
 
 
-def number_rows(df: DataFrame, key: str, descending: bool, order: list[Column], out: str,
-                buckets: int | None = None, seed: int = 17) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in a total ``order`` whose
-    first term is ``key`` (descending or not; nulls last).
-
-    Rows are cut into ranges of ``key`` whose boundaries come from a small
-    sample (as a range partitioner does); each range is numbered by its own
-    task, and a prefix sum of the per-range counts (one row per range) turns
-    local numbers into global positions. No single task sees all rows.
+def _precedes(a: Column, b: Column, keys: list[tuple[str, bool]]) -> Column:
+    """``a`` comes strictly before ``b`` (two structs of the order columns) in an
+    order given as (column, descending) pairs, where null sorts as the smallest
+    value (Spark's default: nulls first ascending, last descending)."""
+
+    def lt(x: Column, y: Column) -> Column:
+        return (x.isNull() & y.isNotNull()) | (x.isNotNull() & y.isNotNull() & (x < y))
+
+    expr = F.lit(False)
+    for name, descending in reversed(keys):
+        x, y = a[name], b[name]
+        first = lt(y, x) if descending else lt(x, y)
+        expr = first | (x.eqNullSafe(y) & expr)
+    return expr
+
+
+def number_rows(df: DataFrame, keys: list[tuple[str, bool]], out: str, buckets: int | None = None,
+                seed: int = 17) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in the order ``keys``
+    ((column, descending) pairs; nulls sort as the smallest value).
+
+    Rows are cut into ranges of the whole order tuple, with boundaries taken
+    from a small sample (as a range partitioner does), so even one repeated
+    leading value is spread over several ranges. Each range is numbered by its
+    own task, and a prefix sum of the per-range counts (one row per range)
+    turns local numbers into global positions. No task sees all rows.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = [k for k, _ in keys]
     total = df.count()
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("long"))
     frac = min(1.0, 20.0 * n / total)
-    sample = sorted(r[0] for r in df.where(F.col(key).isNotNull()).select(key).sample(fraction=frac, seed=seed).collect())
-    bounds = sorted({sample[(len(sample) * i) // n] for i in range(1, n)} if sample else set())
-    k = F.col(key)
-    arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast(f"array<{df.schema[key].dataType.simpleString()}>")
-    if descending:
-        bucket = F.size(F.filter(arr, lambda b: b > k))
-    else:
-        bucket = F.size(F.filter(arr, lambda b: b < k))
-    bucket = F.when(k.isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
+    sample = df.select(F.struct(*names).alias("t")).sample(fraction=frac, seed=seed).collect()
+    order = [F.col(k).desc_nulls_last() if d else F.col(k).asc_nulls_first() for k, d in keys]
+    ranked = sorted(
+        (tuple(r["t"]) for r in sample),
+        key=lambda t: tuple(_sort_key(v, d) for v, (_, d) in zip(t, keys)),
+    )
+    bounds = [ranked[(len(ranked) * i) // n] for i in range(1, n)] if ranked else []
+    row = F.struct(*names)
+    schema = df.select(row.alias("t")).schema["t"].dataType
+    arr = F.array(*[F.struct(*[F.lit(v).cast(schema[k].dataType).alias(k) for v, k in zip(b, names)]) for b in bounds]) \
+        if bounds else F.array().cast(f"array<{schema.simpleString()}>")
+    bucket = F.size(F.filter(arr, lambda b: _precedes(b, row, keys)))
     staged = df.withColumn("_bkt", bucket.cast("int"))
     counts = staged.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so this unpartitioned window and the broadcast are tiny.
     offsets = counts.select("_bkt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     local = F.row_number().over(Window.partitionBy("_bkt").orderBy(*order))
     numbered = staged.withColumn("_loc", local).join(F.broadcast(offsets), "_bkt")
     return numbered.withColumn(out, (F.col("_off") + F.col("_loc")).cast("long")).drop("_bkt", "_loc", "_off")
+
+
+class _Desc:
+    """Sort helper that reverses the order of one value."""
+
+    __slots__ = ("v",)
+
+    def __init__(self, v):
+        self.v = v
+
+    def __lt__(self, other):
+        return other.v < self.v
+
+    def __eq__(self, other):
+        return self.v == other.v
+
+
+def _sort_key(v, descending: bool):
+    # Nulls are the smallest value: first ascending, last descending.
+    if descending:
+        return (0, None) if v is None else (-1, _Desc(v))
+    return (0, None) if v is None else (1, v)

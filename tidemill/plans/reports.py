@@ -139,8 +139,7 @@ def error_messages(lines: DataFrame) -> DataFrame:
     del before_quote
     errs = error_lines(lines).select("file_path", "line_no", message.alias("message"))
     keyed = errs.withColumn("_sort", F.substring_index(F.col("message"), "]", 1))
-    order = [F.col("_sort").desc(), F.col("file_path").asc(), F.col("line_no").asc()]
-    numbered = number_rows(keyed, "_sort", True, order, "position")
+    numbered = number_rows(keyed, [("_sort", True), ("file_path", False), ("line_no", False)], "position")
     return numbered.select("position", "file_path", "line_no", "message")
 
 
