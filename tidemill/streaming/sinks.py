@@ -66,3 +66,14 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         .start()
     )
     query.awaitTermination()
+
+
+def write_text_stream(stream: DataFrame, path: str, checkpoint: str, sep: str = ",") -> None:
+    """Stream rows into text files, one line per row (columns joined by ``sep``)."""
+    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in stream.columns]).alias("value")
+    query = (
+        stream.select(line).writeStream.format("text")
+        .option("path", path).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
