@@ -93,3 +93,55 @@ def test_classify_stream_resumes_without_repeats(spark, tmp_path):
     run()
     rows = logs.read_classified(spark, out).collect()
     assert sorted(r["status"] for r in rows) == ["good"] * 3 + ["suspicious"] * 2
+
+
+def _log(eid_n, country, secs):
+    # Made-up log message with a fixed event id pattern.
+    return GOOD.replace('"US"', f'"{country}"') % (f"{eid_n:032d}", "684", "ANDROID", str(secs))
+
+
+def test_window_counts_across_batches_apply_lateness_exactly(spark, tmp_path):
+    """Three files arrive one per micro-batch; the late message sits in a later file."""
+    from tidemill.streaming.sources import stream_table
+
+    h = 3600
+    batches = [
+        [(0, _log(1, "US", 10 * h)), (1, _log(2, "US", 30 * h))],
+        [(2, _log(3, "DE", 17 * h)), (3, _log(4, "DE", 19 * h))],   # 17h is 13h behind 30h: late
+        [(4, _log(5, "US", 31 * h)), (5, '{"event_id": null}')],
+    ]
+    src = tmp_path / "src"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "msg_offset long, value string").coalesce(1).write.parquet(str(src / f"b{i}"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    import glob
+    import shutil
+
+    import os
+
+    for i, _ in enumerate(batches):
+        part = glob.glob(str(src / f"b{i}" / "*.parquet"))[0]
+        shutil.copy(part, flat / f"part{i}.parquet")
+        # The file source takes files oldest first; give each a distinct time, in offset order.
+        os.utime(flat / f"part{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    out = str(tmp_path / "out")
+    logs.tumbling_count_stream(spark, stream_table(spark, str(flat), "*.parquet", max_files=1), out)
+    got = {(r["window_start"].hour + 24 * (r["window_start"].day - 1), r["location_country"]): r["n"]
+           for r in logs.read_window_counts(spark, out).collect()}
+    assert got == {(10, "US"): 1, (30, "US"): 2, (10, "DE"): 1}, got
+
+
+def test_watermarked_window_counts(spark, tmp_path):
+    from tidemill.streaming.counts import event_times, tumbling_count_watermarked
+    from tidemill.streaming.logs import decode_logs
+
+    src = tmp_path / "src"
+    spark.createDataFrame([(0, _log(1, "US", 3600)), (1, _log(2, "US", 200 * 3600))],
+                          "msg_offset long, value string").write.parquet(str(src))
+    stream = spark.readStream.schema("msg_offset long, value string").parquet(str(src))
+    counts = tumbling_count_watermarked(event_times(decode_logs(stream)))
+    q = counts.writeStream.outputMode("append").format("memory").queryName("wm_counts").trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = spark.sql("SELECT * FROM wm_counts").collect()
+    assert all(r["location_country"] == "US" for r in rows)
