@@ -28,8 +28,12 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     """
     cols = target.columns
     seen = list(compare) if compare is not None else cols
+    # The batch is first cut to its latest row per key (thinned before the
+    # shuffle), so the window below sees at most two rows per key however
+    # many changes one key received.
+    latest = latest_per_key(changes.select(*cols), keys, order)
     both = target.select(*cols, F.lit(True).alias("_stored")).unionByName(
-        changes.select(*cols, F.lit(False).alias("_stored"))
+        latest.select(*cols, F.lit(False).alias("_stored"))
     )
     w = Window.partitionBy(*keys)
     had = F.max(F.col("_stored").cast("int")).over(w) == 1
@@ -44,15 +48,25 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     return best.select(*cols, outcome.alias("outcome"))
 
 
-def insert_new(rows: DataFrame, unique: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Admit rows in ``order``; a row whose ``unique`` values were already admitted is rejected.
+def insert_new(rows: DataFrame, unique: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Admit rows in ascending ``order`` (column names that together identify a
+    row); a row whose ``unique`` values were already admitted is rejected.
 
     Applied to an empty registry, the first row per unique value wins and
-    every later one is a duplicate. Adds ``accepted`` and ``reason``.
+    every later one is a duplicate. The first row per group comes from a
+    partial (map-side) minimum, joined back on the group key, so a group
+    with very many requests is never gathered into one window. Adds
+    ``accepted`` and ``reason``.
     """
-    w = Window.partitionBy(*unique).orderBy(*order)
-    first = F.row_number().over(w) == 1
-    return rows.withColumn("accepted", first).withColumn(
+    firsts = rows.groupBy(*unique).agg(F.min(F.struct(*order)).alias("_first"))
+    renamed = firsts.select(*[F.col(c).alias(f"_u_{c}") for c in unique], "_first")
+    cond = None
+    for c in unique:
+        term = F.col(c).eqNullSafe(F.col(f"_u_{c}"))
+        cond = term if cond is None else cond & term
+    joined = rows.join(renamed, cond, "left")
+    accepted = F.coalesce(F.col("_first") == F.struct(*order), F.lit(False))
+    return joined.withColumn("accepted", accepted).drop(*[f"_u_{c}" for c in unique], "_first").withColumn(
         "reason", F.when(F.col("accepted"), F.lit(None).cast("string")).otherwise(F.lit("duplicate"))
     )
 

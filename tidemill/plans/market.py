@@ -311,7 +311,10 @@ def run_trades_clustered_layout(spark: SparkSession, root: str, out_dir: str | N
     """Rewrite corrected trades clustered by symbol and sorted by time within files."""
     batch, _ = _batch(spark, root, "trades_clustered_layout", out_dir)
     trades = batch.correct()[0]
-    write_clustered(trades, batch.path("trades_by_symbol"), ["symbol"], ["symbol", "trade_dt", "event_tm"])
+    # Ranges of (symbol, day, time): one symbol's rows sit in few neighbouring
+    # files, and a very busy symbol is split over several of them.
+    layout = ["symbol", "trade_dt", "event_tm"]
+    write_clustered(trades, batch.path("trades_by_symbol"), layout, layout)
     return spark.read.parquet(batch.path("trades_by_symbol")).select(*TRADE_COLUMNS)
 
 
