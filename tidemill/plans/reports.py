@@ -39,7 +39,7 @@ def accidents_by_make_year(accidents: DataFrame) -> DataFrame:
 
 def run_accident_vehicle_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "accident_vehicle_rows")
-    accident_vehicle_rows(read_table(spark, root, "incidents")).write.mode("overwrite").parquet(f"{out}/accidents")
+    accident_vehicle_rows(read_table(spark, root, "incidents")).write.mode("errorifexists").parquet(f"{out}/accidents")
     return spark.read.parquet(f"{out}/accidents")
 
 
@@ -92,14 +92,14 @@ def load_sales(spark: SparkSession, sales: DataFrame, path: str) -> int:
 
     typed = sales.select(*[F.col(c).cast(t).alias(c) for c, t in SALES_TYPES])
     obs = Observation("sales_load")
-    typed.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    typed.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return int(obs.get["rows"])
 
 
 def run_ticket_sales_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "ticket_sales_load")
     loaded = load_sales(spark, read_table(spark, root, "ticket_sales"), f"{out}/sales")
-    spark.createDataFrame([(loaded,)], "rows_loaded long").write.mode("overwrite").parquet(f"{out}/load_report")
+    spark.createDataFrame([(loaded,)], "rows_loaded long").write.mode("errorifexists").parquet(f"{out}/load_report")
     return spark.read.parquet(f"{out}/sales").select(*SALES_COLUMNS)
 
 

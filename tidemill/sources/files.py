@@ -53,9 +53,10 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, by: Sequence[str] = ()) -> None:
-    """CSV report, optionally a folder per value of ``by``."""
-    w = df.write.mode("overwrite").option("header", header)
+def write_csv(df: DataFrame, path: str, header: bool = True, by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """CSV report, optionally a folder per value of ``by``. An existing folder is
+    an error unless ``mode`` says otherwise."""
+    w = df.write.mode(mode).option("header", header)
     if by:
         w = w.partitionBy(*by)
     w.csv(path)
@@ -68,7 +69,7 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], sort_by
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     laid = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*sort_by)
-    laid.write.mode("overwrite").parquet(path)
+    laid.write.mode("errorifexists").parquet(path)
 
 
 def land_daily(df: DataFrame, path: str) -> None:
