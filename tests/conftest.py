@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tidemill.session import build_session
-from tests.compare import assert_same_rows, duck_rows  # noqa: F401  (re-exported for tests)
 
 
 @pytest.fixture(scope="session")

@@ -68,6 +68,7 @@ def test_classification_rules(spark):
 
 
 def test_payment_routes(spark):
+    # Made-up payment messages, including a cut-off one.
     values = ['{"amount": 899.99}', '{"amount": 900.00}', '{"amount": 900.01}', '{"amount": "950"}',
               '{"currency": "USD"}', '{"amount": null}', '{"amount": -5}', '{"amount": 1', '[1]']
     got = [r["route"] for r in route_payments(_msgs(spark, values)).orderBy("msg_offset").collect()]

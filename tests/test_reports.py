@@ -51,6 +51,7 @@ def test_ticket_load_reports_count(spark, data_dir, out_dir):
 
 
 def test_accidents_never_leak_between_vehicles(spark):
+    # Made-up vehicle histories: one with two accidents, one never sold, one sale without a year.
     rows = [
         (1, "I", "V1", "Ardent Motor", 2015), (2, "A", "V1", None, None), (3, "A", "V1", None, None),
         (4, "A", "V2", None, None), (5, "I", "V3", "Norvik", None), (6, "A", "V3", None, None),
