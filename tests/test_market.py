@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     (market.run_market_ingest, market.MARKET_INGEST_SQL),
+    (market.run_ingest_audit, market.INGEST_AUDIT_SQL),
     (market.run_eod_trades, market.EOD_TRADES_SQL),
     (market.run_eod_quotes, market.EOD_QUOTES_SQL),
     (market.run_trade_moving_average, market.TRADE_MOVING_AVERAGE_SQL),

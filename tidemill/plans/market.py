@@ -58,6 +58,20 @@ def ingest_market(lines: DataFrame) -> DataFrame:
     return parsed.select("line_id", "file_date", *EVENT_COLUMNS)
 
 
+def ingest_audit(lines: DataFrame) -> DataFrame:
+    """Per file day and feed: lines read, and how many became trades, quotes and
+    bad lines; ``balanced`` confirms that every line landed in exactly one of them."""
+    staged = lines.select("line_id", "file_date", "feed", "line", F.col("feed").alias("source_feed"))
+    parsed = parse_feed_lines(spread_rows(staged, ["file_date"]))
+    counts = parsed.groupBy("file_date", F.col("source_feed").alias("feed")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("partition") == "T").alias("trades"),
+        F.count_if(F.col("partition") == "Q").alias("quotes"),
+        F.count_if(F.col("partition") == "B").alias("bad"),
+    )
+    return counts.withColumn("balanced", F.col("lines") == F.col("trades") + F.col("quotes") + F.col("bad"))
+
+
 def eod_trades(events: DataFrame) -> DataFrame:
     """Latest-arriving version of each trade; ties to the higher price, then size."""
     trades = events.where(F.col("partition") == "T").select(*TRADE_COLUMNS)
@@ -269,6 +283,11 @@ def run_market_ingest(spark: SparkSession, root: str, out_dir: str | None = None
     return _batch(spark, root, "market_ingest", out_dir)[1]
 
 
+def run_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Line accounting of the feed files under ``root``."""
+    return ingest_audit(read_table(spark, root, "tick_lines"))
+
+
 def run_eod_trades(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     batch, _ = _batch(spark, root, "eod_trades", out_dir)
     return batch.correct()[0]
@@ -384,6 +403,15 @@ FROM g
 """
 )
 
+INGEST_AUDIT_SQL = """
+WITH e AS (""" + MARKET_INGEST_SQL + """)
+SELECT e.file_date, l.feed, count(*) AS lines, count(*) FILTER (WHERE partition = 'T') AS trades,
+       count(*) FILTER (WHERE partition = 'Q') AS quotes, count(*) FILTER (WHERE partition = 'B') AS bad,
+       count(*) = count(*) FILTER (WHERE partition IN ('T', 'Q', 'B')) AS balanced
+FROM e JOIN tick_lines l ON l.line_id = e.line_id
+GROUP BY ALL
+"""
+
 EOD_TRADES_SQL = """
 WITH e AS (""" + MARKET_INGEST_SQL + """)
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, execution_id, trade_pr, trade_size
