@@ -146,3 +146,36 @@ def test_watermarked_window_counts(spark, tmp_path):
     q.awaitTermination()
     rows = spark.sql("SELECT * FROM wm_counts").collect()
     assert all(r["location_country"] == "US" for r in rows)
+
+
+def test_stream_equals_batch(spark, data_dir, tmp_path):
+    """The odd log table split into three files and streamed one file per batch
+    gives the same classified rows as one batch over the table."""
+    import os
+    import shutil
+
+    from tidemill.streaming.sources import stream_table
+
+    root = f"{data_dir}/odd"
+    table = spark.read.parquet(f"{root}/server_logs.parquet")
+    users = spark.read.parquet(f"{root}/registered_devices.parquet")
+    bounds = table.approxQuantile("msg_offset", [1 / 3, 2 / 3], 0.0)
+    parts = [F.col("msg_offset") <= bounds[0],
+             (F.col("msg_offset") > bounds[0]) & (F.col("msg_offset") <= bounds[1]),
+             F.col("msg_offset") > bounds[1]]
+    src = tmp_path / "src"
+    for i, cond in enumerate(parts):
+        tmp = tmp_path / f"p{i}"
+        table.where(cond).coalesce(1).write.parquet(str(tmp))
+        (name,) = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
+        src.mkdir(exist_ok=True)
+        shutil.copy(tmp / name, src / f"part{i}.parquet")
+        os.utime(src / f"part{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    out = str(tmp_path / "out")
+    logs.classify_stream(spark, stream_table(spark, str(src), "*.parquet", max_files=1), users, out)
+    streamed = logs.read_classified(spark, out)
+    batch = classify_logs(table, users)
+    assert streamed.count() == table.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    batches = spark.read.parquet(f"{out}/good").select("batch_id").distinct().count()
+    assert batches == 3
