@@ -43,13 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and checkpoints only below it, never to a
-    machine-local temporary folder.
+    machine-local temporary folder. Without that setting they use a folder
+    inside the session's warehouse (``spark.sql.warehouse.dir``), which is
+    shared storage wherever tables are.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemill_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
