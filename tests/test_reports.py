@@ -73,3 +73,17 @@ def test_positions_split_a_repeated_leading_value(spark, buckets):
     want = [tuple(r) for r in df.orderBy(df.k.desc_nulls_last(), df.f.asc_nulls_first(), df.n.asc()).collect()]
     assert ordered == want
     assert sorted(r["pos"] for r in got.collect()) == list(range(1, len(rows) + 1))
+
+
+def test_make_year_report_round_trips_awkward_makes(spark, out_dir):
+    """Made-up makes with a comma, a quote and a line break survive the CSV report."""
+    from tidemill.plans.reports import accidents_by_make_year
+    from tidemill.sources.files import write_csv
+
+    rows = [("Ardent, Motor", 2015), ('Say "Hi"', 2016), ("Two\nLines", 2017), (None, 2018)]
+    accidents = spark.createDataFrame(rows, "make string, year int")
+    report = accidents_by_make_year(accidents)
+    write_csv(report, f"{out_dir}/r", header=True)
+    back = spark.read.schema("make_year string, n bigint").option("header", True).option("multiLine", True).csv(
+        f"{out_dir}/r")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)

@@ -49,7 +49,9 @@ def run_accidents_by_make_year(spark: SparkSession, root: str, out_dir: str | No
     accidents = run_accident_vehicle_rows(spark, root, out)
     report = accidents_by_make_year(accidents)
     write_csv(report, f"{out}/report", header=True)
-    return spark.read.schema("make_year string, n bigint").option("header", True).csv(f"{out}/report")
+    # Quoted values may hold line breaks, so the report is read back in multi-line mode.
+    return spark.read.schema("make_year string, n bigint").option("header", True).option("multiLine", True).csv(
+        f"{out}/report")
 
 
 # ---------------------------------------------------------------- answers per month
