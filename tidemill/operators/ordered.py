@@ -12,20 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows one task handles per block or range; the number of blocks grows with the data.
+ROWS_PER_BLOCK = 5_000_000
+
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, blocks: int | None = None,
                        seed: Column | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` among rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique and non-null. ``seed`` (a literal column)
+    ``order_col`` must be unique and non-null. The order is cut into at least
+    one block per ``ROWS_PER_BLOCK`` rows. ``seed`` (a literal column)
     is a value carried in from earlier input, such as previous micro-batches.
     Rows with no earlier value get ``seed`` (or null).
     """
     spark = df.sparkSession
-    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds is None or bounds["lo"] is None:
         return df.withColumn(out, seed if seed is not None else F.lit(None).cast(df.schema[value_col].dataType))
+    n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-bounds["n"] // ROWS_PER_BLOCK))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, (hi - lo) // n + 1)
     staged = df.withColumn("_blk", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
@@ -68,12 +72,14 @@ def number_rows(df: DataFrame, keys: list[tuple[str, bool]], out: str, buckets:
     turns local numbers into global positions. No task sees all rows.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = [k for k, _ in keys]
     total = df.count()
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("long"))
-    frac = min(1.0, 20.0 * n / total)
+    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_BLOCK))
+    # About 20 sampled rows per range, fewer when there are very many ranges,
+    # so the sample the driver sorts stays small.
+    frac = min(1.0, (20.0 if n <= 10_000 else 5.0) * n / total)
     sample = df.select(F.struct(*names).alias("t")).sample(fraction=frac, seed=seed).collect()
     order = [F.col(k).desc_nulls_last() if d else F.col(k).asc_nulls_first() for k, d in keys]
     ranked = sorted(

@@ -62,12 +62,17 @@ def write_csv(df: DataFrame, path: str, header: bool = True, by: Sequence[str] =
     w.csv(path)
 
 
+ROWS_PER_FILE = 5_000_000
+
+
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], sort_by: Sequence[str], partitions: int | None = None) -> None:
     """Lay a table out for lookups: rows range-partitioned by ``cluster_by``
     (so one key value lands in few files) and sorted within each file by
     ``sort_by``, which keeps Parquet min/max statistics tight for skipping.
+    Without ``partitions``, one file per ``ROWS_PER_FILE`` rows (at least one
+    per core).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_FILE))
     laid = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*sort_by)
     laid.write.mode("errorifexists").parquet(path)
 
