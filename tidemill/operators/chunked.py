@@ -44,7 +44,7 @@ def _join_on(big: DataFrame, small: DataFrame, cols: Sequence[str], how: str = "
 def has_large_group(df: DataFrame, by: Sequence[str], target_rows: int) -> bool:
     """Whether any group holds more than ``target_rows`` rows (one grouped count over
     the key columns only; Parquet reads just those columns)."""
-    return df.groupBy(*by).count().where(F.col("count") > target_rows).limit(1).count() > 0
+    return not df.groupBy(*by).count().where(F.col("count") > target_rows).isEmpty()
 
 
 def with_chunks(df: DataFrame, by: Sequence[str], time_col: str, target_rows: int, min_width_seconds: int) -> DataFrame:
