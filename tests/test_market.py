@@ -26,3 +26,9 @@ CASES = [
 def test_matches_sql(spark, data_dir, sf, fn, sql):
     root = f"{data_dir}/{sf}"
     assert assert_same_rows(fn(spark, root), root, sql) > 0
+
+
+def test_stage_status(spark, data_dir, out_dir):
+    rows = market.run_market_stage_status(spark, f"{data_dir}/sf0.001", out_dir).collect()
+    stages = {r["job_id"].split(":")[1]: r["job_status"] for r in rows}
+    assert stages == {s: "success" for s in ("events", "trades", "quotes", "trade_averages", "quote_analytics")}

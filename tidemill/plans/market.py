@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemill.operators.ingest import EVENT_COLUMNS, PRICE_TYPE, TICK_FIELDS, parse_feed_lines
 from tidemill.operators.chunked import DEFAULT_TARGET_ROWS, asof_carry_chunked, rows_window_avg, time_window_avg
 from tidemill.operators.windows import asof_carry, latest_per_key
-from tidemill.plans.tracking import record_status
+from tidemill.plans.tracking import current_status, record_status
 from tidemill.session import run_dir
 from tidemill.sources.files import read_table, spread_rows, write_clustered, write_partitioned
 
@@ -320,6 +320,14 @@ def run_quote_analytics(spark: SparkSession, root: str, out_dir: str | None = No
     return batch.analytics(quotes, batch.averages(trades))
 
 
+def run_market_stage_status(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole daily batch and return the current status of each of its
+    stages (``job_id`` is ``<run>:<stage>``), as recorded while it ran."""
+    out = out_dir or run_dir(spark, "market_stage_status")
+    run_quote_analytics(spark, root, out)
+    return current_status(spark, f"{out}/job_status")
+
+
 def run_quote_analytics_asof(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     batch, _ = _batch(spark, root, "quote_analytics_asof", out_dir)
     trades, quotes = batch.correct()
