@@ -58,3 +58,22 @@ def test_asof(spark, trades, quotes, target):
                              target_rows=target)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rows_window_with_nulls_in_the_order(spark):
+    """Made-up trades whose exchange and execution id are often null (the order stays unique, as after correction)."""
+    import datetime as dt
+
+    rows = []
+    for i in range(200):
+        t = dt.datetime(2024, 3, 4, 9, 30) + dt.timedelta(minutes=i // 7)
+        # Pairs share a time and sequence number; a null exchange sorts first within the pair.
+        rows.append((dt.date(2024, 3, 4), "S", None if i % 2 == 0 else "E1", t, i // 2,
+                     None, float(i % 11)))
+    df = spark.createDataFrame(rows, "trade_dt date, symbol string, exchange string, event_tm timestamp, "
+                                     "event_seq_nb int, execution_id string, trade_pr double")
+    w = Window.partitionBy("trade_dt", "symbol").orderBy(*ORDER).rowsBetween(-29, 0)
+    want = df.withColumn("m", F.avg("trade_pr").over(w))
+    for target in (1, 13):
+        got = rows_window_avg(df, ["trade_dt", "symbol"], ORDER, "event_tm", "trade_pr", 30, "m", target_rows=target)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

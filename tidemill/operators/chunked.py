@@ -74,7 +74,7 @@ def rows_window_avg(df: DataFrame, by: Sequence[str], order: Sequence[str], time
         return df.withColumn(out, F.avg(value).over(w))
     staged = with_chunks(df, by, time_col, target_rows, 60).withColumn("_own", F.lit(True))
     key = [*by, "_ck"]
-    desc = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_first() for c in order])
+    desc = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     tails = staged.withColumn("_r", F.row_number().over(desc)).where(F.col("_r") < n).drop("_r")
     # Tails hold at most n - 1 rows per chunk, so numbering them per group is small work.
     tails = tails.withColumn("_gi", F.row_number().over(Window.partitionBy(*by).orderBy("_ck", *order)) - 1)
