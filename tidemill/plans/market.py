@@ -256,11 +256,14 @@ class MarketBatch:
     def events(self) -> DataFrame:
         return self.read("events").select("line_id", "file_date", *EVENT_COLUMNS)
 
+    def correct_trades(self) -> DataFrame:
+        return self._publish("trades", eod_trades(self.read("events")), ["trade_dt"]).select(*TRADE_COLUMNS)
+
+    def correct_quotes(self) -> DataFrame:
+        return self._publish("quotes", eod_quotes(self.read("events")), ["trade_dt"]).select(*QUOTE_COLUMNS)
+
     def correct(self) -> tuple[DataFrame, DataFrame]:
-        ev = self.read("events")
-        trades = self._publish("trades", eod_trades(ev), ["trade_dt"]).select(*TRADE_COLUMNS)
-        quotes = self._publish("quotes", eod_quotes(ev), ["trade_dt"]).select(*QUOTE_COLUMNS)
-        return trades, quotes
+        return self.correct_trades(), self.correct_quotes()
 
     def averages(self, trades: DataFrame) -> DataFrame:
         out = self._publish("trade_averages", trade_moving_average(trades), ["trade_dt"]).select(*AVERAGE_COLUMNS)
@@ -290,27 +293,27 @@ def run_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def run_eod_trades(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     batch, _ = _batch(spark, root, "eod_trades", out_dir)
-    return batch.correct()[0]
+    return batch.correct_trades()
 
 
 def run_eod_quotes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     batch, _ = _batch(spark, root, "eod_quotes", out_dir)
-    return batch.correct()[1]
+    return batch.correct_quotes()
 
 
 def run_trade_moving_average(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     batch, _ = _batch(spark, root, "trade_moving_average", out_dir)
-    return batch.averages(batch.correct()[0])
+    return batch.averages(batch.correct_trades())
 
 
 def run_trade_moving_average_30min(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     batch, _ = _batch(spark, root, "trade_moving_average_30min", out_dir)
-    return trade_moving_average_30min(batch.correct()[0])
+    return trade_moving_average_30min(batch.correct_trades())
 
 
 def run_prior_day_close(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     batch, _ = _batch(spark, root, "prior_day_close", out_dir)
-    return prior_day_close(batch.averages(batch.correct()[0]))
+    return prior_day_close(batch.averages(batch.correct_trades()))
 
 
 def run_quote_analytics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -337,7 +340,7 @@ def run_quote_analytics_asof(spark: SparkSession, root: str, out_dir: str | None
 def run_trades_clustered_layout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite corrected trades clustered by symbol and sorted by time within files."""
     batch, _ = _batch(spark, root, "trades_clustered_layout", out_dir)
-    trades = batch.correct()[0]
+    trades = batch.correct_trades()
     # Ranges of (symbol, day, time): one symbol's rows sit in few neighbouring
     # files, and a very busy symbol is split over several of them.
     layout = ["symbol", "trade_dt", "event_tm"]
