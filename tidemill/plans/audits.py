@@ -42,7 +42,7 @@ def run_check_references(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions in SQL (DuckDB)
 
 CHECK_UNIQUE_KEYS_SQL = """
 SELECT 'incidents' AS table_name, CAST(incident_id AS VARCHAR) AS key_value, count(*) AS n FROM incidents

@@ -348,7 +348,7 @@ def run_trades_clustered_layout(spark: SparkSession, root: str, out_dir: str | N
     return spark.read.parquet(batch.path("trades_by_symbol")).select(*TRADE_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions in SQL (DuckDB)
 # The stages in plain SQL over ``tick_lines``, used by the tests. Averages are
 # computed exactly in integer thousandths and rounded half-up to 7 decimals.
 

@@ -30,7 +30,7 @@ def run_payment_routing(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/routed").select("msg_offset", "route", "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions in SQL (DuckDB)
 
 PAYMENT_ROUTING_SQL = """
 SELECT msg_offset,

@@ -186,7 +186,7 @@ def run_describe_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return describe_daily_bars(_bars(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions in SQL (DuckDB)
 # The same questions in plain SQL over the tables, used by the tests.
 
 HIGH_VOLUME_RATIO_SQL = """

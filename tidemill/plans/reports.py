@@ -153,7 +153,7 @@ def run_error_messages(spark: SparkSession, root: str) -> DataFrame:
     return error_messages(read_table(spark, root, "task_log_lines"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions in SQL (DuckDB)
 
 ACCIDENT_VEHICLE_ROWS_SQL = """
 SELECT i.incident_id, i.vin, v.make, v.year
