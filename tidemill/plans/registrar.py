@@ -56,7 +56,8 @@ def took_but_not(r: Tables, dept: str, other: str) -> DataFrame:
     took = r["student"].join(rows.select(F.col("studId").alias("id")), "id").select("id", "name")
     excluded = r["transcript"].join(_dept_courses(r, other), "crsCode", "left_semi").select(F.col("studId").alias("id"))
     has_null = excluded.select(F.max(F.col("id").isNull().cast("int"))).scalar()
-    kept = took.join(excluded.where(F.col("id").isNotNull()), "id", "left_anti")
+    # Distinct ids first: the anti join needs each excluded id once, however many rows it has.
+    kept = took.join(excluded.where(F.col("id").isNotNull()).distinct(), "id", "left_anti")
     return kept.where(F.coalesce(has_null, F.lit(0)) == 0).select("name")
 
 
