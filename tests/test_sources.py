@@ -53,3 +53,21 @@ def test_union_tagged(spark):
     q = spark.createDataFrame([(2, 3.5)], "id int, bid_pr double")
     rows = {r["rec_type"]: r for r in union_tagged({"T": t, "Q": q}).collect()}
     assert rows["T"]["bid_pr"] is None and rows["Q"]["trade_pr"] is None
+
+
+def test_landed_csv_files_get_symbol_and_day(spark, tmp_path):
+    from tidemill.plans.prices import land_minute_bars, read_landed_csv
+    from tidemill.sources.files import read_lines
+
+    # Made-up landed minute bars: two symbols, two days.
+    for day, sym, close in (("2024-03-04", "AAA", 1.5), ("2024-03-04", "BBB", 2.5), ("2024-03-05", "AAA", 3.5)):
+        folder = tmp_path / "landing" / day
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{sym}_data.csv").write_text(
+            f"ts,open,high,low,close,volume\n{day} 09:30:00,1.0,2.0,0.5,{close},100\n")
+    schema = "ts timestamp_ntz, open double, high double, low double, close double, volume long"
+    landed = land_minute_bars(read_landed_csv(spark, str(tmp_path / "landing"), schema))
+    got = sorted((r["symbol"], r["day"].isoformat(), r["close"]) for r in landed.collect())
+    assert got == [("AAA", "2024-03-04", 1.5), ("AAA", "2024-03-05", 3.5), ("BBB", "2024-03-04", 2.5)]
+    lines = read_lines(spark, str(tmp_path / "landing" / "2024-03-04" / "AAA_data.csv")).collect()
+    assert len(lines) == 2 and lines[0]["file_path"].endswith("AAA_data.csv")
