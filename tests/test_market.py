@@ -32,3 +32,19 @@ def test_stage_status(spark, data_dir, out_dir):
     rows = market.run_market_stage_status(spark, f"{data_dir}/sf0.001", out_dir).collect()
     stages = {r["job_id"].split(":")[1]: r["job_status"] for r in rows}
     assert stages == {s: "success" for s in ("events", "trades", "quotes", "trade_averages", "quote_analytics")}
+
+
+def test_rerunning_a_day_replaces_it(spark, data_dir, out_dir):
+    """Ingesting one day twice into the same batch folder leaves one copy of that day."""
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/tick_lines.parquet")
+    first_day = lines.agg(F.min("file_date")).first()[0]
+    batch = market.MarketBatch(spark, out_dir)
+    batch.ingest(lines)
+    before = batch.events().groupBy("file_date").count().collect()
+    batch.ingest(lines.where(F.col("file_date") == first_day))
+    after = batch.events().groupBy("file_date").count().collect()
+    assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+    trades = batch.correct_trades().count()
+    assert batch.correct_trades().count() == trades
