@@ -179,3 +179,29 @@ def test_stream_equals_batch(spark, data_dir, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     batches = spark.read.parquet(f"{out}/good").select("batch_id").distinct().count()
     assert batches == 3
+
+
+def test_running_count_resumes_from_checkpoint(spark, data_dir, tmp_path):
+    """Half of the odd log table, a stop, then the rest: the kept counts equal one run over all of it."""
+    import os
+    import shutil
+
+    from tidemill.streaming.counts import running_count
+    from tidemill.streaming.logs import decode_logs
+    from tidemill.streaming.sources import stream_table
+
+    table = spark.read.parquet(f"{data_dir}/odd/server_logs.parquet")
+    (mid,) = table.approxQuantile("msg_offset", [0.5], 0.0)
+    src = tmp_path / "src"
+    src.mkdir()
+    out = str(tmp_path / "out")
+    for i, cond in enumerate([F.col("msg_offset") <= mid, F.col("msg_offset") > mid]):
+        tmp = tmp_path / f"p{i}"
+        table.where(cond).coalesce(1).write.parquet(str(tmp))
+        (name,) = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
+        shutil.copy(tmp / name, src / f"part{i}.parquet")
+        os.utime(src / f"part{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        logs.running_count_stream(spark, stream_table(spark, str(src), "*.parquet"), out)
+    kept = logs.read_running_counts(spark, out)
+    want = running_count(decode_logs(table))
+    assert kept.exceptAll(want).count() == 0 and want.exceptAll(kept).count() == 0
