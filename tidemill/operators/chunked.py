@@ -50,9 +50,10 @@ def has_large_group(df: DataFrame, by: Sequence[str], target_rows: int) -> bool:
 def with_chunks(df: DataFrame, by: Sequence[str], time_col: str, target_rows: int, min_width_seconds: int) -> DataFrame:
     """Add ``_ck``: a chunk number that never decreases with ``time_col`` within a group.
 
-    A group of ``n`` rows is cut into about ``n / target_rows`` chunks of equal
-    time width (never narrower than ``min_width_seconds``), so a group under
-    the target is one chunk.
+    Groups are meant to cover one day (the key includes the date): a group of
+    ``n`` rows is cut into about ``n / target_rows`` chunks of equal time
+    width across the day (never narrower than ``min_width_seconds``), so a
+    group under the target is one chunk. Rows bunched in time share chunks.
     """
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     pieces = F.ceil(F.col("_n") / F.lit(target_rows))
