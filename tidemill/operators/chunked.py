@@ -3,8 +3,9 @@
 A window partitioned by a key puts every row of one key value in one task;
 a key holding a third of all rows (one busy symbol on one day) would then
 decide the run time. These operators cut each large group into chunks of
-consecutive event time, run the window per chunk, and carry into each chunk
-exactly the earlier rows its frames can reach:
+consecutive rows (sampled ranges of the whole order for row frames, slices
+of event time for time frames and as-of lookups), run the window per chunk,
+and carry into each chunk exactly the earlier rows its frames can reach:
 
 - a frame of the current row and ``n - 1`` rows before it needs the last
   ``n - 1`` rows before the chunk: they are found among the per-chunk tails
@@ -15,9 +16,8 @@ exactly the earlier rows its frames can reach:
   chunk only;
 - an as-of lookup needs the last right row before the chunk.
 
-Chunk width is chosen per group from its row count (one aggregate row per
-group): groups under ``target_rows`` stay whole, so the common case runs as a
-plain window.
+Chunk sizes follow ``target_rows``; when no group exceeds it (one grouped
+count over the key columns), the operators run as a plain window.
 """
 
 from __future__ import annotations
@@ -69,11 +69,17 @@ def rows_window_avg(df: DataFrame, by: Sequence[str], order: Sequence[str], time
                     out: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Mean of ``value`` over each row and the ``n - 1`` rows before it in ``order``
     (whose first column is ``time_col``) within ``by``, chunked for large groups."""
+    from tidemill.operators.ordered import range_buckets
+
     cols = df.columns
     if not has_large_group(df, by, target_rows):
         w = Window.partitionBy(*by).orderBy(*order).rowsBetween(1 - n, Window.currentRow)
         return df.withColumn(out, F.avg(value).over(w))
-    staged = with_chunks(df, by, time_col, target_rows, 60).withColumn("_own", F.lit(True))
+    # Chunks are sampled ranges of the whole (group, order) tuple, so even one
+    # very busy instant is split; any cut that follows the order works here.
+    ranges = max(2, -(-df.count() // target_rows))
+    keys = [(c, False) for c in [*by, *order]]
+    staged = df.withColumn("_ck", range_buckets(df, keys, ranges).cast("long")).withColumn("_own", F.lit(True))
     key = [*by, "_ck"]
     desc = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     tails = staged.withColumn("_r", F.row_number().over(desc)).where(F.col("_r") < n).drop("_r")
@@ -86,7 +92,7 @@ def rows_window_avg(df: DataFrame, by: Sequence[str], order: Sequence[str], time
         *by, F.col("_ck").alias("_dest"),
         F.explode(F.sequence(F.greatest(F.col("_p") - (n - 1), F.lit(0)).cast("long"), F.col("_p") - 1)).alias("_gi"),
     )
-    fetched = _join_on(tails.drop("_ck", "_own", "_w"), need, [*by, "_gi"]).select(
+    fetched = _join_on(tails.drop("_ck", "_own"), need, [*by, "_gi"]).select(
         *cols, F.col("_dest").alias("_ck"), F.lit(False).alias("_own")
     )
     both = staged.select(*cols, "_ck", "_own").unionByName(fetched)

@@ -60,28 +60,21 @@ def _precedes(a: Column, b: Column, keys: list[tuple[str, bool]]) -> Column:
     return expr
 
 
-def number_rows(df: DataFrame, keys: list[tuple[str, bool]], out: str, buckets: int | None = None,
-                seed: int = 17) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in the order ``keys``
-    ((column, descending) pairs; nulls sort as the smallest value).
+def range_buckets(df: DataFrame, keys: list[tuple[str, bool]], n: int, seed: int = 17) -> Column:
+    """A column numbering ``n`` consecutive ranges of the order ``keys``
+    ((column, descending) pairs, nulls smallest), never decreasing along it.
 
-    Rows are cut into ranges of the whole order tuple, with boundaries taken
-    from a small sample (as a range partitioner does), so even one repeated
-    leading value is spread over several ranges. Each range is numbered by its
-    own task, and a prefix sum of the per-range counts (one row per range)
-    turns local numbers into global positions. No task sees all rows.
+    Range boundaries come from a small sample of the whole order tuple (as a
+    range partitioner does), so even a run of equal leading values is split.
     """
-    spark = df.sparkSession
     names = [k for k, _ in keys]
     total = df.count()
-    if total == 0:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_BLOCK))
+    if total == 0 or n <= 1:
+        return F.lit(0)
     # About 20 sampled rows per range, fewer when there are very many ranges,
     # so the sample the driver sorts stays small.
     frac = min(1.0, (20.0 if n <= 10_000 else 5.0) * n / total)
     sample = df.select(F.struct(*names).alias("t")).sample(fraction=frac, seed=seed).collect()
-    order = [F.col(k).desc_nulls_last() if d else F.col(k).asc_nulls_first() for k, d in keys]
     ranked = sorted(
         (tuple(r["t"]) for r in sample),
         key=lambda t: tuple(_sort_key(v, d) for v, (_, d) in zip(t, keys)),
@@ -89,10 +82,30 @@ def number_rows(df: DataFrame, keys: list[tuple[str, bool]], out: str, buckets:
     bounds = [ranked[(len(ranked) * i) // n] for i in range(1, n)] if ranked else []
     row = F.struct(*names)
     schema = df.select(row.alias("t")).schema["t"].dataType
-    arr = F.array(*[F.struct(*[F.lit(v).cast(schema[k].dataType).alias(k) for v, k in zip(b, names)]) for b in bounds]) \
-        if bounds else F.array().cast(f"array<{schema.simpleString()}>")
-    bucket = F.size(F.filter(arr, lambda b: _precedes(b, row, keys)))
-    staged = df.withColumn("_bkt", bucket.cast("int"))
+    if not bounds:
+        return F.lit(0)
+    arr = F.array(*[F.struct(*[F.lit(v).cast(schema[k].dataType).alias(k) for v, k in zip(b, names)]) for b in bounds])
+    return F.size(F.filter(arr, lambda b: _precedes(b, row, keys)))
+
+
+def number_rows(df: DataFrame, keys: list[tuple[str, bool]], out: str, buckets: int | None = None,
+                seed: int = 17) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in the order ``keys``
+    ((column, descending) pairs; nulls sort as the smallest value).
+
+    Rows are cut into ranges of the whole order tuple (``range_buckets``), so
+    even one repeated leading value is spread over several ranges. Each range
+    is numbered by its own task, and a prefix sum of the per-range counts (one
+    row per range) turns local numbers into global positions. No task sees all
+    rows.
+    """
+    spark = df.sparkSession
+    total = df.count()
+    if total == 0:
+        return df.withColumn(out, F.lit(None).cast("long"))
+    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_BLOCK))
+    order = [F.col(k).desc_nulls_last() if d else F.col(k).asc_nulls_first() for k, d in keys]
+    staged = df.withColumn("_bkt", range_buckets(df, keys, n, seed).cast("int"))
     counts = staged.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range, so this unpartitioned window and the broadcast are tiny.
