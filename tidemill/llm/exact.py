@@ -29,6 +29,7 @@ def remember_texts(spark: SparkSession, path: str, checkpoint: str, files_per_ba
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # else each state partition reserves megabytes
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     exactly = path[:-1] + f"[{path[-1]}]"  # as a pattern, a single file can be streamed too
     files = session.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch).parquet(exactly)
