@@ -14,6 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.llm.common import commonest, stored
 from tidemill.sources import read_table
 
 # The split pattern published with the 50k byte-level vocabulary, its first
@@ -21,8 +22,8 @@ from tidemill.sources import read_table
 # at the same character, so their order changes nothing but the time.
 PATTERN = r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 RANK_BUCKETS = 8192
-FREQUENT_WORDS = 300_000
-WORDS_REMEMBERED = 500_000
+FREQUENT_WORDS = 200_000
+WORDS_REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,9 +97,11 @@ def frequent_words(docs: DataFrame, text_col: str, ranks: dict[bytes, int], most
     Saves time alone: a word that is not among them is merged in the task that meets it.
     """
     words = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(" ?\\p{L}+| ?[^\\s\\p{L}]+"), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(most).select("word")
+    counts = stored(words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "words")
+    spark = docs.sparkSession
+    top = spark.createDataFrame(commonest(counts, most), "word string, n long").repartition(spark.sparkContext.defaultParallelism)
     letters = F.decode(F.col("word").cast("binary"), "ISO-8859-1")
-    merged = top.repartition(docs.sparkSession.sparkContext.defaultParallelism).select("word", merge_ranked(letters, ranks).alias("ids"))
+    merged = top.select("word", merge_ranked(letters, ranks).alias("ids"))
     return {word: np.array(ids, np.int32).tobytes() for word, ids in merged.collect()}
 
 

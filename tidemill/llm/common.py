@@ -30,6 +30,24 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def commonest(counts: DataFrame, most: int) -> list[tuple[str, int]]:
+    """The rows of ``counts`` (``word``, ``n``) with the largest counts, at most ``most``, most frequent first.
+
+    Words are taken down to a count at which they still fit, so of words that tie
+    there all or none are taken, and the driver gets no more than it keeps.
+    """
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most).collect()
+    least, total = None, 0
+    for row in sizes:
+        total += row.words
+        if total > most:
+            break
+        least = row.n
+    if least is None:
+        return []
+    return sorted(((row.word, row.n) for row in counts.where(F.col("n") >= least).collect()), key=lambda x: (-x[1], x[0]))
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id written as text, modulo ``folds``; 0 for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.llm.common import fold_of, lower_ascii, map_rows, stored
+from tidemill.llm.common import commonest, fold_of, lower_ascii, map_rows, stored
 from tidemill.sources import read_table
 
 FOLDS, HELD_OUT = 7, 2
@@ -183,7 +183,7 @@ def score_texts(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OUT) -
     marked = docs.select("doc_id", "text", (fold_of(F.col("doc_id"), folds) == held_out).alias("held_out"))
     counts = stored(word_counts(marked.where("NOT held_out")), "words")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {row.word: row.n for row in counts.orderBy(F.desc("n"), "word").limit(LOOKUP_WORDS).collect()}
+    common = dict(commonest(counts, LOOKUP_WORDS))
     own = {word: i for i, word in enumerate(list(common)[:OWN_SYMBOL])}
     last = F.crc32(F.expr(f"right(word, {ENDING_LETTERS})").cast("binary")) % ENDINGS
     masses = np.ones(OWN_SYMBOL + ENDINGS)

@@ -63,7 +63,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = FOLDS) -> tuple[dict[
     The toxic examples are at most about ``TOXIC_EXAMPLES`` labelled documents and
     the unlabelled text about ``UNLABELLED_EXAMPLES`` documents of any kind, both
     chosen by a hash of the id. ``MODELS`` classifiers each learn from a part, and
-    their weights are averaged. The prior is the toxic share of the labelled rows.
+    their weights are averaged. The prior is the toxic share of the labelled rows, which should be a fair sample.
     Without a toxic example there is nothing to find: no weight, and a bias that
     scores every text near 0.
     """
