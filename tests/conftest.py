@@ -23,10 +23,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tidemill-ckpt-", dir="/tmp"),
     }
     s = build_session("local[4]", app_name="tidemill-tests", conf=conf)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemill-ckpt-", dir="/tmp"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
