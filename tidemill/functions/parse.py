@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INT_TEXT = r"^[+-]?[0-9]+\z"
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000  # timestamps are 64-bit microseconds
 
 
 def _col(c: Column | str) -> Column:
@@ -54,6 +55,23 @@ def strict_decimal(c: Column | str, precision: int, scale: int, max_abs: int | N
     return F.when(ok, c.try_cast(T.DecimalType(precision, scale)))
 
 
+def epoch_timestamp(c: Column | str) -> Column:
+    """Integer epoch seconds as text to a timestamp; anything else, or a time no timestamp can hold, gives null."""
+    seconds = strict_int(c, "long")
+    return F.timestamp_seconds(F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds))
+
+
+def json_object(c: Column | str) -> Column:
+    """The text if it is exactly one JSON object, else null.
+
+    Parsed as the only element of an array: Spark's parser stops after the first
+    value, and would accept an object that other text follows.
+    """
+    c = _col(c)
+    only = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(only) == 1) & only[0].isNotNull(), c)
+
+
 def json_text_fields(c: Column | str, fields: Sequence[str]) -> Column:
     """Decode a JSON object into a struct of text fields.
 
@@ -61,7 +79,7 @@ def json_text_fields(c: Column | str, fields: Sequence[str]) -> Column:
     that is not a JSON object, gives null fields.
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return F.from_json(_col(c), schema)
+    return F.from_json(json_object(c), schema)
 
 
 def missing_json_keys(c: Column | str, fields: Sequence[str]) -> Column:
@@ -70,6 +88,6 @@ def missing_json_keys(c: Column | str, fields: Sequence[str]) -> Column:
     All of them when the text is not a JSON object. A key present with a
     null value is not missing.
     """
-    keys = F.json_object_keys(_col(c))
+    keys = F.json_object_keys(json_object(c))
     declared = F.array(*[F.lit(f) for f in fields])
     return F.when(keys.isNull(), declared).otherwise(F.array_except(declared, keys))

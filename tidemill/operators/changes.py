@@ -79,7 +79,7 @@ def update_existing(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     Returns ``(new_table with an 'updated' flag, updates whose key is unknown)``.
     """
     values = [c for c in updates.columns if c in target.columns and c not in keys]
-    valid = updates.where(F.coalesce(*[F.col(k).isNull() for k in keys]) == F.lit(False)) if keys else updates
+    valid = updates.dropna(subset=list(keys)) if keys else updates
     winners = latest_per_key(valid, keys, order).select(*keys, F.struct(*values).alias("_u"))
     joined = target.join(winners, list(keys), "left")
     new = joined.select(
@@ -93,7 +93,7 @@ def update_existing(target: DataFrame, updates: DataFrame, keys: Sequence[str],
 
 def delete_keys(target: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Remove target rows whose key is listed; also return listed keys that matched nothing."""
-    listed = keys_df.select(*keys).where(~F.coalesce(*[F.col(k).isNull() for k in keys])).distinct()
+    listed = keys_df.select(*keys).dropna().distinct()
     kept = target.join(listed, list(keys), "left_anti")
     unmatched = listed.join(target.select(*keys), list(keys), "left_anti")
     return kept, unmatched

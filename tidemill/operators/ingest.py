@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.functions.parse import empty_to_null, strict_decimal, strict_int, strip_bom
+from tidemill.functions.parse import empty_to_null, json_object, strict_decimal, strict_int, strip_bom
 
 # The 14 positional fields of a feed record, in file order.
 TICK_FIELDS = [
@@ -42,6 +42,7 @@ def _csv_fields(parts: Column) -> Column:
 
 def _json_fields(line: Column) -> Column:
     """Struct of the 14 keys as text; null when the JSON is unreadable or lacks a key."""
+    line = json_object(line)
     keys = F.json_object_keys(line)
     declared = F.array(*[F.lit(f) for f in TICK_FIELDS])
     complete = keys.isNotNull() & (F.size(F.array_except(declared, keys)) == 0)

@@ -27,28 +27,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def moving_avg_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], col: str, n: int, out: str) -> DataFrame:
-    """Mean of ``col`` over this row and up to ``n - 1`` rows before it in ``order``."""
-    w = Window.partitionBy(*by).orderBy(*_cols(order)).rowsBetween(1 - n, Window.currentRow)
-    return df.withColumn(out, F.avg(col).over(w))
-
-
-def moving_avg_time(df: DataFrame, by: Sequence[str], time_col: str, col: str, span_seconds: int, out: str) -> DataFrame:
-    """Mean of ``col`` over rows whose time lies in ``[t - span, t]``, ties included."""
-    w = (
-        Window.partitionBy(*by)
-        .orderBy(F.unix_micros(F.col(time_col)))
-        .rangeBetween(-span_seconds * 1_000_000, Window.currentRow)
-    )
-    return df.withColumn(out, F.avg(col).over(w))
-
-
-def last_with_ties(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Every row sharing the group's first position in ``order`` (rank 1)."""
-    w = Window.partitionBy(*by).orderBy(*_cols(order))
-    return df.withColumn("_rk", F.rank().over(w)).where("_rk = 1").drop("_rk")
-
-
 def fill_from_group(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Give every row its group's greatest non-null value of each column."""
     w = Window.partitionBy(*by)

@@ -127,7 +127,7 @@ def run_land_minute_bars(spark: SparkSession, root: str, out_dir: str | None = N
     out = out_dir or run_dir(spark, "land_minute_bars")
     landed = land_minute_bars(read_table(spark, root, "minute_bars"))
     write_partitioned(landed, f"{out}/curated", ["day", "symbol"])
-    return spark.read.parquet(f"{out}/curated").select("symbol", "day", "ts", "open", "high", "low", "close", "volume")
+    return spark.read.schema(landed.schema).parquet(f"{out}/curated").select("symbol", "day", "ts", "open", "high", "low", "close", "volume")
 
 
 def run_minute_bar_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def run_minute_bar_stats(spark: SparkSession, root: str, out_dir: str | None = N
         .option("partitionOverwriteMode", "dynamic").partitionBy("symbol", "day").parquet(f"{out}/stats")
     )
     cols = ["symbol", "day", "field", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    return spark.read.parquet(f"{out}/stats").select(*cols)
+    return spark.read.schema(stats.schema).parquet(f"{out}/stats").select(*cols)
 
 
 def run_minute_bar_quartiles_approx(spark: SparkSession, root: str) -> DataFrame:

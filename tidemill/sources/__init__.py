@@ -1,9 +1,7 @@
 """Readers and writers at the edges of the jobs."""
 
 from tidemill.sources.files import (
-    land_daily,
     read_csv,
-    read_csv_inferred,
     read_lines,
     read_log_tree,
     read_table,
@@ -13,9 +11,7 @@ from tidemill.sources.files import (
 )
 
 __all__ = [
-    "land_daily",
     "read_csv",
-    "read_csv_inferred",
     "read_lines",
     "read_log_tree",
     "read_table",

@@ -19,11 +19,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header row and types inferred from the data (one extra pass)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per raw line, with the file it came from."""
     return spark.read.text(path).withColumn("file_path", F.col("_metadata.file_path"))
@@ -57,6 +52,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, by: Sequence[str] =
     """CSV report, optionally a folder per value of ``by``. An existing folder is
     an error unless ``mode`` says otherwise."""
     w = df.write.mode(mode).option("header", header)
+    w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)  # text stays exact
     if by:
         w = w.partitionBy(*by)
     w.csv(path)
@@ -77,11 +73,6 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], sort_by
     laid.write.mode("errorifexists").parquet(path)
 
 
-def land_daily(df: DataFrame, path: str) -> None:
-    """Publish per-symbol daily files into the curated area, a folder per day and symbol."""
-    write_partitioned(df, path, ["day", "symbol"])
-
-
 def spread_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Spread a narrow scan over the cluster before CPU-heavy per-row work.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.parse import epoch_timestamp
 from tidemill.operators.ordered import running_max_before
 
 WINDOW = "10 hours"
@@ -18,8 +19,7 @@ def running_count(decoded: DataFrame, key: str = "location_country", col: str =
 
 def event_times(decoded: DataFrame) -> DataFrame:
     """Messages that can be counted in time windows, with ``event_time`` (UTC)."""
-    secs = F.when(F.col("event_timestamp").rlike(r"^[+-]?[0-9]+\z"), F.col("event_timestamp").try_cast("long"))
-    return decoded.withColumn("event_time", F.timestamp_seconds(secs)).where(
+    return decoded.withColumn("event_time", epoch_timestamp("event_timestamp")).where(
         F.col("event_time").isNotNull() & F.col("location_country").isNotNull() & F.col("event_id").isNotNull()
     )
 

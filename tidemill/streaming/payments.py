@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.parse import json_object
+
 FRAUD_THRESHOLD = 900  # amounts at or above this are routed to fraud
 ROUTES = ("fraud", "legit", "invalid")
 
@@ -12,7 +14,7 @@ ROUTES = ("fraud", "legit", "invalid")
 def payment_route(value: Column, threshold: float = FRAUD_THRESHOLD) -> Column:
     """``invalid`` unless the value is a JSON object whose ``amount`` is a JSON number
     (a quoted amount is invalid); then ``fraud`` at or above ``threshold``, else ``legit``."""
-    amount = F.variant_get(F.try_parse_json(value), "$.amount", "variant")
+    amount = F.variant_get(F.try_parse_json(json_object(value)), "$.amount", "variant")
     kind = F.schema_of_variant(amount)
     numeric = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)\z")
     exact = F.try_variant_get(amount, "$", "decimal(38,6)")
