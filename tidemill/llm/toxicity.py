@@ -99,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = FOLDS) -> tuple[dict[
         rows.select("toxic", "seen", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if("seen").alias("in_seen"))
-        .where(z >= min(LEAST_Z, n_toxic**0.5 / 2))
+        .where(z >= LEAST_Z)
         .orderBy(z.desc(), "feature")
         .limit(FEATURES)
     )
