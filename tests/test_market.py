@@ -48,3 +48,21 @@ def test_rerunning_a_day_replaces_it(spark, data_dir, out_dir):
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     trades = batch.correct_trades().count()
     assert batch.correct_trades().count() == trades
+
+
+def test_corrected_file_leaves_no_old_bad_line(spark, out_dir):
+    """A day ingested again with its bad line mended keeps no row of the first run; other days stay."""
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    # Made up for the test: one line that is no event, then the same line as a readable trade.
+    trade = "8-5-2020,T,SYMA,EXA,x1,8-5-2020 9:30,1,8-5-2020 9:31,10.5,100,,,,"
+    batch = market.MarketBatch(spark, out_dir)
+    source = spark.createDataFrame([(1, date(2020, 8, 5)), (2, date(2020, 8, 6))], "line_id long, file_date date")
+    broken = source.select("line_id", "file_date", F.lit("csv").alias("feed"), F.lit("no event").alias("line"))
+    first = {(r.line_id, r.partition) for r in batch.ingest(broken).collect()}
+    assert first == {(1, "B"), (2, "B")}
+    batch.ingest(broken.where("line_id = 1").withColumn("line", F.lit(trade)))
+    after = [(r.line_id, r.partition) for r in batch.events().orderBy("line_id").collect()]
+    assert after == [(1, "T"), (2, "B")]

@@ -21,7 +21,7 @@ def test_ingest_has_no_python_stage(spark, data_dir):
 def test_stored_days_are_pruned(spark, data_dir, out_dir):
     batch = market.MarketBatch(spark, out_dir)
     batch.ingest(spark.read.parquet(f"{data_dir}/sf0.001/tick_lines.parquet"))
-    trades = market.eod_trades(batch.read("events"))
+    trades = market.eod_trades(batch.events())
     plan = trades._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(partition" in plan and "(partition#" in plan
     assert "bad_line" not in plan.split("ReadSchema:")[1].split("\n")[0]

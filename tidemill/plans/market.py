@@ -216,6 +216,9 @@ def quote_analytics_asof(trades: DataFrame, quotes: DataFrame, target_rows: int
 
 # ---------------------------------------------------------------- the batch job
 
+EVENT_TAGS = ("T", "Q", "B")
+
+
 class MarketBatch:
     """Runs the stages against stored tables, publishing each one.
 
@@ -250,17 +253,25 @@ class MarketBatch:
         return self.spark.read.parquet(self.path(stage))
 
     def ingest(self, lines: DataFrame) -> DataFrame:
-        self._publish("events", ingest_market(lines), ["partition", "file_date"])
+        """Store the events of ``lines``, replacing all that was stored for their days.
+
+        Each day gets one filler row per tag, so the folder of a tag that the day
+        no longer has is overwritten too; ``events`` leaves these rows out.
+        """
+        tags = F.explode(F.array(*map(F.lit, EVENT_TAGS))).alias("partition")
+        fillers = lines.select("file_date").distinct().select("file_date", tags, F.lit(True).alias("filler"))
+        events = ingest_market(lines).withColumn("filler", F.lit(False))
+        self._publish("events", events.unionByName(fillers, allowMissingColumns=True), ["partition", "file_date"])
         return self.events()
 
     def events(self) -> DataFrame:
-        return self.read("events").select("line_id", "file_date", *EVENT_COLUMNS)
+        return self.read("events").where("not filler").select("line_id", "file_date", *EVENT_COLUMNS)
 
     def correct_trades(self) -> DataFrame:
-        return self._publish("trades", eod_trades(self.read("events")), ["trade_dt"]).select(*TRADE_COLUMNS)
+        return self._publish("trades", eod_trades(self.events()), ["trade_dt"]).select(*TRADE_COLUMNS)
 
     def correct_quotes(self) -> DataFrame:
-        return self._publish("quotes", eod_quotes(self.read("events")), ["trade_dt"]).select(*QUOTE_COLUMNS)
+        return self._publish("quotes", eod_quotes(self.events()), ["trade_dt"]).select(*QUOTE_COLUMNS)
 
     def correct(self) -> tuple[DataFrame, DataFrame]:
         return self.correct_trades(), self.correct_quotes()
