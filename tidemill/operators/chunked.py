@@ -1,23 +1,10 @@
 """Ordered windows over groups that may be too large for one task.
 
-A window partitioned by a key puts every row of one key value in one task;
-a key holding a third of all rows (one busy symbol on one day) would then
-decide the run time. These operators cut each large group into chunks of
-consecutive rows (sampled ranges of the whole order for row frames, slices
-of event time for time frames and as-of lookups), run the window per chunk,
-and carry into each chunk exactly the earlier rows its frames can reach:
-
-- a frame of the current row and ``n - 1`` rows before it needs the last
-  ``n - 1`` rows before the chunk: they are found among the per-chunk tails
-  (at most ``n - 1`` rows per chunk) and fetched by position with an
-  equi-join, so no group is ever paired with itself;
-- a frame of the trailing ``span`` of time needs the rows of the preceding
-  ``span``; with chunks at least ``span`` wide these are copied into the next
-  chunk only;
-- an as-of lookup needs the last right row before the chunk.
-
-Chunk sizes follow ``target_rows``; when no group exceeds it (one grouped
-count over the key columns), the operators run as a plain window.
+A window partitioned by a key puts every row of one key value in one task; one
+busy symbol on one day would then decide the run time. These operators never
+gather a group's rows. They work on one row per distinct time of a group, or on
+slices of time, and join the small result back to the rows. The plan is the same
+at every size. Null key values are equal to each other, as in a window.
 """
 
 from __future__ import annotations
@@ -27,138 +14,72 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_TARGET_ROWS = 2_000_000
-DAY_MICROS = 86_400 * 1_000_000
+from tidemill.operators.windows import asof_carry
 
+# Width of the slices of ``rows_window_avg``: a task gets one group's rows of one slice.
+SLICE_SECONDS = 600
 
-def _join_on(big: DataFrame, small: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` with nulls matching nulls; the small side's key columns are dropped."""
-    renamed = small.select(*[F.col(c).alias(f"_k_{c}") if c in cols else F.col(c) for c in small.columns])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        cond = term if cond is None else cond & term
-    return big.join(renamed, cond, how).drop(*[f"_k_{c}" for c in cols])
 
+def join_equal(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``small`` (one row per key) to ``big``; nulls match nulls, as fields of a struct do."""
+    keyed = small.select(F.struct(*keys).alias("_key"), *[c for c in small.columns if c not in keys])
+    return big.withColumn("_key", F.struct(*keys)).join(keyed, "_key", "left").drop("_key")
 
-def has_large_group(df: DataFrame, by: Sequence[str], target_rows: int) -> bool:
-    """Whether any group holds more than ``target_rows`` rows (one grouped count over
-    the key columns only; Parquet reads just those columns)."""
-    return not df.groupBy(*by).count().where(F.col("count") > target_rows).isEmpty()
 
+def rows_window_avg(df: DataFrame, by: Sequence[str], order: Sequence[str], time_col: str, value: str, n: int,
+                    out: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Mean of ``value`` over each row and the ``n - 1`` rows before it in ``order`` within ``by``.
 
-def with_chunks(df: DataFrame, by: Sequence[str], time_col: str, target_rows: int, min_width_seconds: int) -> DataFrame:
-    """Add ``_ck``: a chunk number that never decreases with ``time_col`` within a group.
-
-    Groups are meant to cover one day (the key includes the date): a group of
-    ``n`` rows is cut into about ``n / target_rows`` chunks of equal time
-    width across the day (never narrower than ``min_width_seconds``), so a
-    group under the target is one chunk. Rows bunched in time share chunks.
+    ``order`` starts with ``time_col`` and has no ties; ``n`` is at least 2. Each slice of
+    ``slice_seconds`` runs as a window of its own. Its first rows also take the
+    last values of the slices before it, of which each slice hands on at most ``n - 1``.
     """
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    pieces = F.ceil(F.col("_n") / F.lit(target_rows))
-    width = F.greatest(F.lit(min_width_seconds * 1_000_000), F.ceil(F.lit(DAY_MICROS) / pieces)).cast("long")
-    widths = counts.select(*by, F.when(F.col("_n") > target_rows, width).alias("_w"))
-    joined = _join_on(df, widths, by, "left")
-    t = F.unix_micros(F.col(time_col))
-    return joined.withColumn("_ck", F.when(F.col("_w").isNull(), F.lit(0)).otherwise(F.floor(t / F.col("_w")))
-                             .cast("long")).withColumn("_w", F.coalesce("_w", F.lit(0).cast("long")))
-
-
-def rows_window_avg(df: DataFrame, by: Sequence[str], order: Sequence[str], time_col: str, value: str, n: int,
-                    out: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Mean of ``value`` over each row and the ``n - 1`` rows before it in ``order``
-    (whose first column is ``time_col``) within ``by``, chunked for large groups."""
-    from tidemill.operators.ordered import range_buckets
-
-    cols = df.columns
-    if not has_large_group(df, by, target_rows):
-        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(1 - n, Window.currentRow)
-        return df.withColumn(out, F.avg(value).over(w))
-    # Chunks are sampled ranges of the whole (group, order) tuple, so even one
-    # very busy instant is split; any cut that follows the order works here.
-    ranges = max(2, -(-df.count() // target_rows))
-    keys = [(c, False) for c in [*by, *order]]
-    staged = df.withColumn("_ck", range_buckets(df, keys, ranges).cast("long")).withColumn("_own", F.lit(True))
-    key = [*by, "_ck"]
-    desc = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    tails = staged.withColumn("_r", F.row_number().over(desc)).where(F.col("_r") < n).drop("_r")
-    # Tails hold at most n - 1 rows per chunk, so numbering them per group is small work.
-    tails = tails.withColumn("_gi", F.row_number().over(Window.partitionBy(*by).orderBy("_ck", *order)) - 1)
-    per_chunk = tails.groupBy(*key).agg(F.count(F.lit(1)).alias("_tc"))
-    before = Window.partitionBy(*by).orderBy("_ck").rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.withColumn("_p", F.coalesce(F.sum("_tc").over(before), F.lit(0)).cast("long"))
-    need = per_chunk.where(F.col("_p") > 0).select(
-        *by, F.col("_ck").alias("_dest"),
-        F.explode(F.sequence(F.greatest(F.col("_p") - (n - 1), F.lit(0)).cast("long"), F.col("_p") - 1)).alias("_gi"),
-    )
-    fetched = _join_on(tails.drop("_ck", "_own"), need, [*by, "_gi"]).select(
-        *cols, F.col("_dest").alias("_ck"), F.lit(False).alias("_own")
-    )
-    both = staged.select(*cols, "_ck", "_own").unionByName(fetched)
-    w = Window.partitionBy(*key).orderBy(*order).rowsBetween(1 - n, Window.currentRow)
-    return both.withColumn(out, F.avg(value).over(w)).where("_own").select(*cols, out)
-
-
-def time_window_avg(df: DataFrame, by: Sequence[str], time_col: str, value: str, span_seconds: int, out: str,
-                    target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Mean of ``value`` over rows of the same group whose time lies in
-    ``[t - span, t]``, chunked for large groups."""
-    cols = df.columns
-    if not has_large_group(df, by, target_rows):
-        w = Window.partitionBy(*by).orderBy(F.unix_micros(F.col(time_col))).rangeBetween(
-            -span_seconds * 1_000_000, Window.currentRow)
-        return df.withColumn(out, F.avg(value).over(w))
-    staged = with_chunks(df, by, time_col, target_rows, span_seconds)
-    t = F.unix_micros(F.col(time_col))
-    next_start = (F.col("_ck") + 1) * F.col("_w")
-    copies = F.when((F.col("_w") > 0) & (t >= next_start - span_seconds * 1_000_000),
-                    F.array(F.struct(F.col("_ck").alias("_dst"), F.lit(True).alias("_own")),
-                            F.struct((F.col("_ck") + 1).alias("_dst"), F.lit(False).alias("_own")))
-                    ).otherwise(F.array(F.struct(F.col("_ck").alias("_dst"), F.lit(True).alias("_own"))))
-    spread = staged.select(*cols, F.inline(copies))
-    w = Window.partitionBy(*by, "_dst").orderBy(F.unix_micros(F.col(time_col))).rangeBetween(
-        -span_seconds * 1_000_000, Window.currentRow)
-    return spread.withColumn(out, F.avg(value).over(w)).where("_own").select(*cols, out)
-
-
-def asof_carry_chunked(left: DataFrame, right: DataFrame, by: Sequence[str], time_col: str,
-                       right_order: Sequence[str], payload: Sequence[str], out: str,
-                       target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """``asof_carry`` (latest right row at or before each left row's time, within
-    ``by``) with large groups cut into time chunks.
-
-    Both sides share one chunking (counted over both). Each chunk receives,
-    as an extra right row, the last right row of all earlier chunks, found
-    through a per-chunk maximum (one row per chunk) and a running ``last``
-    over those rows; the carry-forward then runs per chunk.
+    cols, mean = df.columns, df.select(F.avg(value)).schema[0].dataType
+    part = F.floor(F.unix_micros(time_col) / F.lit(slice_seconds * 1_000_000)).alias("_slice")
+    sliced = df.withColumn("_key", F.struct(*by, part))
+
+    newest = Window.partitionBy("_key").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    lasts = sliced.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") < n)
+    in_order = F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("at"), F.col(value).alias("v"))))
+    per_slice = lasts.groupBy("_key").agg(in_order["v"].alias("_last"))
+    # Every slice has a row, so the n - 1 slices before one hold all the rows its frames reach.
+    slices_before = Window.partitionBy(*[F.col("_key")[c] for c in by]).orderBy("_key._slice").rowsBetween(1 - n, -1)
+    before = per_slice.select("_key", F.flatten(F.collect_list("_last").over(slices_before)).alias("_before"))
+
+    run = Window.partitionBy("_key").orderBy(*order)
+    frame = run.rowsBetween(1 - n, Window.currentRow)
+    rows = sliced.withColumns({
+        "_sum": F.sum(value).over(frame), "_count": F.count(value).over(frame), "_r": F.row_number().over(run),
+    }).join(before, "_key")
+    total = rows.schema["_sum"].dataType
+    zero, missing = F.lit(0).cast(total), F.greatest(F.lit(n) - F.col("_r"), F.lit(0))
+    taken = F.slice("_before", F.greatest(F.size("_before") - missing + 1, F.lit(1)), missing)
+    carried = F.aggregate(taken, zero, lambda s, v: (s + F.coalesce(v.cast(total), zero)).cast(total))
+    present = F.size(F.filter(taken, lambda v: v.isNotNull()))
+    average = F.try_divide(F.coalesce("_sum", zero) + carried, F.col("_count") + present)
+    return rows.select(*cols, average.cast(mean).alias(out))
+
+
+def time_window_avg(df: DataFrame, by: Sequence[str], time_col: str, value: str, span_seconds: int, out: str) -> DataFrame:
+    """Mean of ``value`` over rows of the same group whose time lies in ``[t - span, t]``.
+
+    Sums and counts per distinct time are made before the shuffle; the window
+    runs over those, so a task holds a group's distinct times, not its rows.
+    """
+    mean = df.select(F.avg(value)).schema[0].dataType
+    totals = df.groupBy(*by, time_col).agg(F.sum(value).alias("_sum"), F.count(value).alias("_count"))
+    span = Window.partitionBy(*by).orderBy(F.unix_micros(time_col)).rangeBetween(-span_seconds * 1_000_000, Window.currentRow)
+    average = F.try_divide(F.sum("_sum").over(span), F.sum("_count").over(span)).cast(mean)
+    return join_equal(df, totals.select(*by, time_col, average.alias(out)), [*by, time_col])
+
+
+def asof_carry_by_time(left: DataFrame, right: DataFrame, by: Sequence[str], time_col: str,
+                       right_order: Sequence[str], payload: Sequence[str], out: str) -> DataFrame:
+    """``asof_carry`` (latest right row at or before each left row's time, within ``by``)
+    over distinct times: the last right row of each time is carried forward to
+    the times of the left rows, then joined to them.
     """
-    from tidemill.operators.windows import asof_carry
-
-    if not has_large_group(left.select(*by).unionByName(right.select(*by)), by, target_rows):
-        return asof_carry(left, right, by, time_col, time_col, right_order, payload, out)
-    tagged = left.select(*by, time_col).withColumn("_side", F.lit(1)).unionByName(
-        right.select(*by, time_col).withColumn("_side", F.lit(0))
-    )
-    chunks = with_chunks(tagged, by, time_col, target_rows, 60).select(*by, "_ck", "_w").distinct()
-    widths = chunks.select(*by, "_w").distinct()
-
-    def chunked(df: DataFrame) -> DataFrame:
-        t = F.unix_micros(F.col(time_col))
-        w = _join_on(df, widths, by, "left")
-        return w.withColumn("_ck", F.when(F.coalesce(F.col("_w"), F.lit(0)) == 0, F.lit(0))
-                            .otherwise(F.floor(t / F.col("_w"))).cast("long")).drop("_w")
-
-    lc, rc = chunked(left), chunked(right)
-    fields = list(dict.fromkeys([time_col, *right_order, *payload]))
-    last_in_chunk = rc.groupBy(*by, "_ck").agg(F.max(F.struct(*fields)).alias("_last"))
-    all_chunks = chunks.select(*by, "_ck")
-    per_chunk = _join_on(all_chunks, last_in_chunk, [*by, "_ck"], "left")
-    earlier = Window.partitionBy(*by).orderBy("_ck").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier)).where(
-        F.col("_prev").isNotNull()
-    )
-    injected = carried.select(*by, "_ck", *[F.col("_prev")[c].alias(c) for c in fields])
-    right_all = rc.select(*by, "_ck", *fields).unionByName(injected)
-    result = asof_carry(lc, right_all, [*by, "_ck"], time_col, time_col, right_order, payload, out)
-    return result.drop("_ck")
+    last = F.max(F.struct(*dict.fromkeys([*right_order, *payload])))
+    newest = right.groupBy(*by, time_col).agg(last.alias("_last")).select(*by, time_col, *[F.col("_last")[c].alias(c) for c in payload])
+    times = left.select(*by, time_col).distinct()
+    return join_equal(left, asof_carry(times, newest, by, time_col, time_col, [], payload, out), [*by, time_col])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.operators.ingest import EVENT_COLUMNS, PRICE_TYPE, TICK_FIELDS, parse_feed_lines
-from tidemill.operators.chunked import DEFAULT_TARGET_ROWS, asof_carry_chunked, rows_window_avg, time_window_avg
+from tidemill.operators.chunked import asof_carry_by_time, rows_window_avg, time_window_avg
 from tidemill.operators.windows import asof_carry, latest_per_key
 from tidemill.plans.tracking import current_status, record_status
 from tidemill.session import run_dir
@@ -92,24 +92,17 @@ def eod_quotes(events: DataFrame) -> DataFrame:
     return latest_per_key(quotes, QUOTE_KEY, order)
 
 
-def trade_moving_average(trades: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Each trade with the mean price of it and up to 29 earlier trades of its symbol and day.
-
-    A symbol-day larger than ``target_rows`` is cut into time chunks that
-    run in parallel (see ``operators.chunked``); others run as one window.
-    """
+def trade_moving_average(trades: DataFrame) -> DataFrame:
+    """Each trade with the mean price of it and up to 29 earlier trades of its symbol and day."""
     base = trades.select(*AVERAGE_COLUMNS[:-1])
-    out = rows_window_avg(base, ["trade_dt", "symbol"], TRADE_ORDER, "event_tm", "trade_pr", MOVING_ROWS,
-                          "mov_avg_pr", target_rows)
+    out = rows_window_avg(base, ["trade_dt", "symbol"], TRADE_ORDER, "event_tm", "trade_pr", MOVING_ROWS, "mov_avg_pr")
     return out.withColumn("mov_avg_pr", F.col("mov_avg_pr").cast(AVG_TYPE)).select(*AVERAGE_COLUMNS)
 
 
-def trade_moving_average_30min(trades: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Each trade with the mean price over the trailing 30 minutes of its symbol and day
-    (large symbol-days chunked by time, as above)."""
+def trade_moving_average_30min(trades: DataFrame) -> DataFrame:
+    """Each trade with the mean price over the trailing 30 minutes of its symbol and day."""
     base = trades.select(*AVERAGE_COLUMNS[:-1])
-    out = time_window_avg(base, ["trade_dt", "symbol"], "event_tm", "trade_pr", MOVING_SPAN_SECONDS, "mov_avg_pr",
-                          target_rows)
+    out = time_window_avg(base, ["trade_dt", "symbol"], "event_tm", "trade_pr", MOVING_SPAN_SECONDS, "mov_avg_pr")
     return out.withColumn("mov_avg_pr", F.col("mov_avg_pr").cast(AVG_TYPE)).select(*AVERAGE_COLUMNS)
 
 
@@ -186,13 +179,13 @@ def exchange_prior_close(trades: DataFrame, quote_days: DataFrame) -> DataFrame:
     return found.select("trade_dt", "symbol", "exchange", F.col("_prior.trade_pr").alias("last_pr"))
 
 
-def quote_analytics_asof(trades: DataFrame, quotes: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def quote_analytics_asof(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each quote with the last trade at or before it (any exchange of its symbol
     and day), that trade's trailing 30-minute average, and bid and ask moves
     against the exchange's prior close. Null where nothing precedes.
     """
-    averages = trade_moving_average_30min(trades, target_rows)
-    with_last = asof_carry_chunked(
+    averages = trade_moving_average_30min(trades)
+    with_last = asof_carry_by_time(
         quotes.select(*QUOTE_COLUMNS),
         averages,
         ["trade_dt", "symbol"],
@@ -200,7 +193,6 @@ def quote_analytics_asof(trades: DataFrame, quotes: DataFrame, target_rows: int
         ["event_seq_nb", "exchange", "execution_id"],
         ["trade_pr", "mov_avg_pr"],
         "_last",
-        target_rows,
     )
     quote_days = quotes.select("trade_dt", "symbol", "exchange").distinct()
     prior = exchange_prior_close(trades, quote_days)
