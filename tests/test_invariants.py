@@ -56,3 +56,26 @@ def test_partition_count_does_not_change_results(spark, events, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_insert_into_a_registry_with_rows(spark):
+    """Made-up registry and requests: known keys are rejected, null keys equal each other, first requests win."""
+    from tidemill.operators.changes import insert_new
+
+    registry = spark.createDataFrame([("a", 1), (None, 1), ("a", 1)], "k string, kind int")
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 2, 2), ("a", 2, 3), (None, 1, 4), (None, 2, 5)], "k string, kind int, at int")
+    got = insert_new(rows, ["k", "kind"], ["at"], registry)
+    assert {r["at"]: r["reason"] for r in got.collect()} == {1: "duplicate", 2: None, 3: "duplicate", 4: "duplicate", 5: None}
+    assert {r["at"] for r in insert_new(rows, ["k", "kind"], ["at"]).where("accepted").collect()} == {1, 2, 4, 5}
+
+
+def test_running_max_with_an_outlying_offset(spark):
+    """Made-up offsets, one of them far away; any block width gives the same maxima."""
+    from tidemill.operators.ordered import running_max_before
+
+    offsets = [*range(20), 10**12]
+    df = spark.createDataFrame([(o, o * 7 % 11) for o in offsets], "o long, v int")
+    want = {o: max([3, *(p * 7 % 11 for p in offsets if p < o)]) for o in offsets}
+    for width in (1, 6, 5_000_000):
+        got = running_max_before(df, "o", "v", "m", seed=F.lit(3), width=width)
+        assert {r["o"]: r["m"] for r in got.collect()} == want

@@ -61,14 +61,14 @@ def test_accidents_never_leak_between_vehicles(spark):
     assert got == {("Ardent Motor-2015", 2), (None, 2)}
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_positions_split_a_repeated_leading_value(spark, buckets):
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_positions_split_a_repeated_leading_value(spark, parts):
     """Made-up rows where one leading value covers most rows; positions stay a dense 1..n order."""
     from tidemill.operators.ordered import number_rows
 
     rows = [("same", f"f{i % 7}", i) for i in range(300)] + [("zz", "a", 1), (None, "b", 2), ("aa", None, 3)]
     df = spark.createDataFrame(rows, "k string, f string, n int")
-    got = number_rows(df, [("k", True), ("f", False), ("n", False)], "pos", buckets=buckets)
+    got = number_rows(df, [("k", True), ("f", False), ("n", False)], "pos", parts=parts)
     ordered = [tuple(r)[:3] for r in got.orderBy("pos").collect()]
     want = [tuple(r) for r in df.orderBy(df.k.desc_nulls_last(), df.f.asc_nulls_first(), df.n.asc()).collect()]
     assert ordered == want

@@ -48,12 +48,12 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     return best.select(*cols, outcome.alias("outcome"))
 
 
-def insert_new(rows: DataFrame, unique: Sequence[str], order: Sequence[str]) -> DataFrame:
+def insert_new(rows: DataFrame, unique: Sequence[str], order: Sequence[str], registry: DataFrame | None = None) -> DataFrame:
     """Admit rows in ascending ``order`` (column names that together identify a
     row); a row whose ``unique`` values were already admitted is rejected.
 
-    Applied to an empty registry, the first row per unique value wins and
-    every later one is a duplicate. The first row per group comes from a
+    The first row per unique value wins and every later one is a duplicate; so
+    is every row whose values are already in ``registry`` (default: empty). The first row per group comes from a
     partial (map-side) minimum, joined back on the group key, so a group
     with very many requests is never gathered into one window. Adds
     ``accepted`` and ``reason``.
@@ -64,6 +64,9 @@ def insert_new(rows: DataFrame, unique: Sequence[str], order: Sequence[str]) ->
     for c in unique:
         term = F.col(c).eqNullSafe(F.col(f"_u_{c}"))
         cond = term if cond is None else cond & term
+    if registry is not None:
+        same = [F.col(f"_u_{c}").eqNullSafe(F.col(f"_r_{c}")) for c in unique]
+        renamed = renamed.join(registry.select(*[F.col(c).alias(f"_r_{c}") for c in unique]), same, "left_anti")
     joined = rows.join(renamed, cond, "left")
     accepted = F.coalesce(F.col("_first") == F.struct(*order), F.lit(False))
     return joined.withColumn("accepted", accepted).drop(*[f"_u_{c}" for c in unique], "_first").withColumn(

@@ -1,10 +1,9 @@
 """Order-dependent operators over a global sequence (such as topic offsets).
 
-A running aggregate over one global order would otherwise need a window
-without a partition key, which runs in a single task. Here the order column
-is cut into contiguous blocks: each block is scanned by its own task, the
-per-block results (one row per block) are combined in order, and each row
-adds the result of all earlier blocks.
+A window without a partition key would run in a single task. Here the order is
+cut into consecutive parts: each part is scanned by its own task, the per-part
+results (one row per part) are combined in order, and each row adds the result
+of all earlier parts.
 """
 
 from __future__ import annotations
@@ -12,126 +11,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows one task handles per block or range; the number of blocks grows with the data.
-ROWS_PER_BLOCK = 5_000_000
+from tidemill.session import run_dir
 
+# Width of a block of ``running_max_before``: as its order values are unique
+# integers, no block holds more rows than this, wherever they lie.
+BLOCK_WIDTH = 5_000_000
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, blocks: int | None = None,
-                       seed: Column | None = None) -> DataFrame:
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, seed: Column | None = None,
+                       width: int = BLOCK_WIDTH) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` among rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique and non-null. The order is cut into at least
-    one block per ``ROWS_PER_BLOCK`` rows. ``seed`` (a literal column)
-    is a value carried in from earlier input, such as previous micro-batches.
-    Rows with no earlier value get ``seed`` (or null).
+    ``order_col`` holds unique, non-null integers. ``seed`` (a literal column) is a
+    value carried in from earlier input, such as previous micro-batches. Rows
+    with no earlier value get ``seed`` (or null).
     """
-    spark = df.sparkSession
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds is None or bounds["lo"] is None:
-        return df.withColumn(out, seed if seed is not None else F.lit(None).cast(df.schema[value_col].dataType))
-    n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-bounds["n"] // ROWS_PER_BLOCK))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // n + 1)
-    staged = df.withColumn("_blk", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    staged = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(width)))
     per_block = staged.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
-    # One row per block: at most ``n`` rows, so this unpartitioned window is tiny.
+    # One row per block, so this unpartitioned window is tiny.
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_block.select("_blk", F.max("_bmax").over(earlier).alias("_prior"))
     within = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = staged.withColumn("_inblk", F.max(value_col).over(within))
-    joined = scanned.join(F.broadcast(prior), "_blk", "left")
+    joined = staged.withColumn("_inblk", F.max(value_col).over(within)).join(prior, "_blk")
     parts = [F.col("_inblk"), F.col("_prior")] + ([seed] if seed is not None else [])
     return joined.withColumn(out, F.greatest(*parts)).drop("_blk", "_inblk", "_prior")
 
 
-def _precedes(a: Column, b: Column, keys: list[tuple[str, bool]]) -> Column:
-    """``a`` comes strictly before ``b`` (two structs of the order columns) in an
-    order given as (column, descending) pairs, where null sorts as the smallest
-    value (Spark's default: nulls first ascending, last descending)."""
-
-    def lt(x: Column, y: Column) -> Column:
-        return (x.isNull() & y.isNotNull()) | (x.isNotNull() & y.isNotNull() & (x < y))
-
-    expr = F.lit(False)
-    for name, descending in reversed(keys):
-        x, y = a[name], b[name]
-        first = lt(y, x) if descending else lt(x, y)
-        expr = first | (x.eqNullSafe(y) & expr)
-    return expr
-
-
-def range_buckets(df: DataFrame, keys: list[tuple[str, bool]], n: int, seed: int = 17) -> Column:
-    """A column numbering ``n`` consecutive ranges of the order ``keys``
-    ((column, descending) pairs, nulls smallest), never decreasing along it.
-
-    Range boundaries come from a small sample of the whole order tuple (as a
-    range partitioner does), so even a run of equal leading values is split.
-    """
-    names = [k for k, _ in keys]
-    total = df.count()
-    if total == 0 or n <= 1:
-        return F.lit(0)
-    # About 20 sampled rows per range, fewer when there are very many ranges,
-    # so the sample the driver sorts stays small.
-    frac = min(1.0, (20.0 if n <= 10_000 else 5.0) * n / total)
-    sample = df.select(F.struct(*names).alias("t")).sample(fraction=frac, seed=seed).collect()
-    ranked = sorted(
-        (tuple(r["t"]) for r in sample),
-        key=lambda t: tuple(_sort_key(v, d) for v, (_, d) in zip(t, keys)),
-    )
-    bounds = [ranked[(len(ranked) * i) // n] for i in range(1, n)] if ranked else []
-    row = F.struct(*names)
-    schema = df.select(row.alias("t")).schema["t"].dataType
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.struct(*[F.lit(v).cast(schema[k].dataType).alias(k) for v, k in zip(b, names)]) for b in bounds])
-    return F.size(F.filter(arr, lambda b: _precedes(b, row, keys)))
-
-
-def number_rows(df: DataFrame, keys: list[tuple[str, bool]], out: str, buckets: int | None = None,
-                seed: int = 17) -> DataFrame:
+def number_rows(df: DataFrame, keys: list[tuple[str, bool]], out: str, parts: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in the order ``keys``
     ((column, descending) pairs; nulls sort as the smallest value).
 
-    Rows are cut into ranges of the whole order tuple (``range_buckets``), so
-    even one repeated leading value is spread over several ranges. Each range
-    is numbered by its own task, and a prefix sum of the per-range counts (one
-    row per range) turns local numbers into global positions. No task sees all
-    rows.
+    Spark range-partitions and sorts the rows by the whole order (into ``parts``,
+    by default the session's shuffle partitions). They are written once to the
+    shared work folder with their place in their partition, so that places and
+    partition sizes come from the same sort; then each row adds the sizes of the
+    partitions before its own.
     """
-    spark = df.sparkSession
-    total = df.count()
-    if total == 0:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_BLOCK))
-    order = [F.col(k).desc_nulls_last() if d else F.col(k).asc_nulls_first() for k, d in keys]
-    staged = df.withColumn("_bkt", range_buckets(df, keys, n, seed).cast("int"))
-    counts = staged.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range, so this unpartitioned window and the broadcast are tiny.
-    offsets = counts.select("_bkt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_bkt").orderBy(*order))
-    numbered = staged.withColumn("_loc", local).join(F.broadcast(offsets), "_bkt")
-    return numbered.withColumn(out, (F.col("_off") + F.col("_loc")).cast("long")).drop("_bkt", "_loc", "_off")
-
-
-class _Desc:
-    """Sort helper that reverses the order of one value."""
-
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return other.v < self.v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-def _sort_key(v, descending: bool):
-    # Nulls are the smallest value: first ascending, last descending.
-    if descending:
-        return (0, None) if v is None else (-1, _Desc(v))
-    return (0, None) if v is None else (1, v)
+    order = [F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_first() for k, descending in keys]
+    ranged = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
+    # The id counts a partition's rows from 0 in its lower 33 bits; the partition's number is above them.
+    placed = ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    path = run_dir(df.sparkSession, "positions")
+    placed.write.parquet(path)
+    stored = df.sparkSession.read.schema(placed.schema).parquet(path).withColumn("_part", F.shiftright("_id", 33))
+    # One row per partition, so this unpartitioned window is tiny.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy("_part").agg(F.count("*").alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return stored.join(offsets, "_part").withColumn(out, F.col("_before") + place + 1).drop("_part", "_id", "_before")

@@ -27,12 +27,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def fill_from_group(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Give every row its group's greatest non-null value of each column."""
-    w = Window.partitionBy(*by)
-    return df.withColumns({c: F.max(c).over(w) for c in cols})
-
-
 def asof_carry(
     left: DataFrame,
     right: DataFrame,

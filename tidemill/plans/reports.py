@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import has_token, make_key
+from tidemill.operators.chunked import join_equal
 from tidemill.operators.ordered import number_rows
-from tidemill.operators.windows import fill_from_group
 from tidemill.session import run_dir
 from tidemill.sources.files import read_table, write_csv
 
@@ -23,12 +23,13 @@ POPULAR_K = 3
 def accident_vehicle_rows(incidents: DataFrame) -> DataFrame:
     """One row per accident, with make and year taken from its vehicle's rows.
 
-    Make and year are filled from the same VIN only (the greatest non-null
-    value, in practice the sale row) **before** keeping accidents, since the
-    sale rows are what carry them.
+    Make and year are the greatest non-null values of all rows with the same VIN,
+    in practice the sale row's. They are gathered to one row per VIN first, so a
+    VIN with very many rows is never held by one task.
     """
-    filled = fill_from_group(incidents.select("incident_id", "incident_type", "vin", "make", "year"), ["vin"], ["make", "year"])
-    return filled.where(F.col("incident_type") == "A").select("incident_id", "vin", "make", "year")
+    vehicles = incidents.groupBy("vin").agg(F.max("make").alias("make"), F.max("year").alias("year"))
+    accidents = incidents.where(F.col("incident_type") == "A").select("incident_id", "vin")
+    return join_equal(accidents, vehicles, ["vin"])
 
 
 def accidents_by_make_year(accidents: DataFrame) -> DataFrame:
