@@ -45,5 +45,9 @@ def test_no_single_partition_exchange_in_the_daily_batch(spark, data_dir):
 
 def test_error_positions_use_ranges(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/task_log_lines.parquet")
-    plan = _plan(reports.error_messages(lines))
-    assert "hashpartitioning(_bkt" in plan
+    plan = _plan(reports.error_messages(lines)).splitlines()
+    # The one step in a single task orders the parts' sizes, not the messages.
+    windows = [line for line in plan if " Window [" in line]
+    assert len(windows) == 1 and "[_part#" in windows[0]
+    single = [i for i, line in enumerate(plan) if "SinglePartition" in line]
+    assert len(single) == 1 and "HashAggregate(keys=[_part#" in plan[single[0] + 1]
