@@ -127,6 +127,31 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert out == {1: rows[0][1], 2: "first\nlast", 3: rows[2][1], 4: "x\nshort", 5: None, 6: "", None: c, 7: ""}
 
 
+def test_passages_are_found_in_any_earlier_document(spark):
+    x, y, z = (" ".join(f"{tag}{i}" for i in range(20)) for tag in "xyz")
+    rows = [(1, f"{z}\n{y}\n{x}"), (2, f"{x}\n{y}\n{z}"), (3, f"{x}\n{y}\n{z}"), (4, f"{y}\nbetween\n{x}")]
+    out = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: rows[0][1], 2: rows[1][1], 3: "", 4: rows[3][1]}
+
+
+def test_every_repeated_run_of_words_goes_wherever_it_stands(spark):
+    rnd = random.Random(3)
+    fresh = lambda n: [f"é{rnd.random()}" for _ in range(n)]
+    texts = [fresh(rnd.randint(1, 200)) for _ in range(20)]
+    for _ in range(60):
+        source = rnd.choice(texts)
+        begin, size = rnd.randrange(len(source)), rnd.choice([28, 29, 30, 31, 60])
+        texts.append(fresh(rnd.randint(0, 9)) + source[begin : begin + size] + fresh(rnd.randint(0, 9)))
+    rows = [(i, "".join(word + rnd.choice([" ", "\n", "  "]) for word in text)) for i, text in enumerate(texts)]
+    out = {r.doc_id: r.text.split() for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        runs = [tuple(text[at : at + 30]) for at in range(len(text) - 29)]
+        gone = {at + k for at, run in enumerate(runs) if run in seen for k in range(30)}
+        assert out[i] == [word for at, word in enumerate(text) if at not in gone]
+        seen.update(runs)
+
+
 def test_url_rules(spark):
     urls_ = [None, "", "no scheme", "http://org", "https://a.ORG/x", "http://example.org/es/1?q", "http://www.example.org/en/12#top", "http://notexample.org/es/",
              "http://example.com/de", "http://example.com/de/", "ftp://x.net/a", "http://org./x"]

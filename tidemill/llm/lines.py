@@ -1,138 +1,162 @@
-"""Repeated passages: delete from later documents the lines they share with earlier ones."""
+"""Repeated passages: delete from later documents the runs of words they share with earlier ones."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.llm.common import map_rows
+from tidemill.llm.common import map_rows, stored
 from tidemill.sources import read_table
 
 MIN_WORDS = 30
+WORDS_AT_ONCE = 100_000
+_LETTER, _WORD = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95  # odd, so that they have inverses modulo 2**64
+_POWERS: dict[int, np.ndarray] = {}
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-def align(later: list[int], earlier: list[int], words: list[int], min_words: int) -> list[int]:
-    """Line positions of the later document that are aligned with the earlier one.
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return x ^ (x >> np.uint64(33))
 
-    ``later`` and ``earlier`` are the positions of equal lines, pair by pair in
-    the order of ``later``; ``words`` has the lines' lengths. As in a patience
-    diff, lines that occur once in either document are the anchors, and the
-    longest chain of anchors in the same order in both is aligned. The other
-    pairs are aligned where they lie between the same two anchors in both, and
-    a block that has moved is aligned if its lines follow each other in both
-    documents and have ``min_words`` words.
-    """
-    uses = Counter(earlier)
-    piles: list[int] = []
-    tops: list[int] = []
-    before: dict[int, int] = {}
-    for i, place in enumerate(earlier):
-        if uses[place] > 1:
-            continue
-        pile = bisect_left(piles, place)
-        before[i] = tops[pile - 1] if pile else -1
-        piles[pile : pile + 1], tops[pile : pile + 1] = [place], [i]
-    chain, i = [], tops[-1] if tops else -1
-    while i >= 0:
-        chain.append(i)
-        i = before[i]
-    anchors = [-1, *chain[::-1], len(earlier)]
-    aligned = set(chain)
-    for low, high in zip(anchors, anchors[1:]):
-        floor = earlier[low] if low >= 0 else -1
-        roof = earlier[high] if high < len(earlier) else float("inf")
-        aligned.update(i for i in range(low + 1, high) if floor <= earlier[i] <= roof)
-    start = 0
-    for i in range(1, len(earlier) + 1):
-        if i == len(earlier) or later[i] - later[i - 1] != 1 or earlier[i] - earlier[i - 1] != 1:
-            if sum(words[start:i]) >= min_words:
-                aligned.update(range(start, i))
-            start = i
-    return sorted(later[i] for i in aligned)
-
-
-def blocks(aligned: list[int], blank: list[int], words: dict[int, int], min_words: int) -> list[int]:
-    """The positions to delete: runs of aligned lines, blank lines between them included, of ``min_words`` words."""
-    out: list[int] = []
-    run: list[int] = []
-    real, gaps = set(aligned), set(blank)
-    for at in [*sorted(real | gaps), -1]:
-        if run and at != run[-1] + 1:
-            while run and run[-1] in gaps:
-                run.pop()
-            if sum(words.get(i, 0) for i in run) >= min_words:
-                out += run
-            run = []
-        if run or at in real:
-            run.append(at)
-    return out
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n - 1``, modulo 2**64; the longest row made so far is kept."""
+    if len(_POWERS.get(base, ())) < n:
+        made = np.full(max(2 * n, 10_000), base, np.uint64)
+        made[0] = 1
+        _POWERS[base] = np.cumprod(made, dtype=np.uint64)
+    return _POWERS[base][:n]
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
 
+def _slices(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each slice of ``values``, from one running sum: equal slices have equal hashes wherever they stand."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(base, len(values)), out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * _powers(pow(base, -1, 2**64), len(values) + 1)[starts])
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and the positions ``repeated`` (from 0) of lines in passages that an earlier document has.
 
-    The earlier document is the one with the smaller id. Lines are compared
-    without outer white space. Each line points to the first document that has
-    it, however many others do, so a very common line makes one pair a document and
-    no group is ever gathered. The pairs are then aligned, and what all partners
-    of a document have in common with it counts together: a passage is deleted if
-    its consecutive lines have ``min_words`` words. Documents without an id, and
-    those without such a passage, have no row.
-    """
-    cut = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-    line = F.regexp_replace("line", r"^\s+|\s+$", "")
-    size = F.when(line == "", 0).otherwise(F.size(F.split(line, r"\s+")))
-    lines = cut.select("doc_id", "at", F.xxhash64(line).alias("mark"), size.alias("words"))
-    first = lines.where("words > 0").groupBy("mark").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    shared = lines.join(first.where("first.doc_id < last"), "mark").where("doc_id > first.doc_id")
-    pairs = shared.groupBy("doc_id", F.col("first.doc_id").alias("partner")).agg(
-        F.array_sort(F.collect_list(F.struct("at", F.col("first.at").alias("there"), "words"))).alias("lines")
-    )
-
-    def aligner():
-        def row(at: list[int], there: list[int], words: list[int]) -> tuple[list[int]]:
-            return (align(at, there, words, min_words),)
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text begin and end, in bytes. Words are what ASCII white space separates."""
+    inside = np.zeros(len(text) + 2, np.int8)
+    inside[1:-1] = ~_BLANK[np.frombuffer(text, np.uint8)]
+    change = np.diff(inside)
+    return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
 
-        return row
 
-    keyed = pairs.select(F.struct("doc_id", "lines").alias("pair"), "lines.at", "lines.there", "lines.words")
-    aligned = map_rows(keyed, ["pair", "at", "there", "words"], [("aligned", T.ArrayType(T.IntegerType()))], aligner)
-    found = aligned.select("pair.doc_id", F.filter("pair.lines", lambda x: F.array_contains("aligned", x.at)).alias("lines"))
-    hit = found.select("doc_id", F.inline("lines")).select("doc_id", "at", "words")
-    blank = lines.where("words = 0").select("doc_id", "at", "words")
-    whole = hit.union(blank).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "words"))).alias("lines")).where(
-        F.aggregate("lines", F.lit(0), lambda total, x: total + x.words) >= min_words
-    )
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    starts, ends = word_spans(text)
+    letters, out = np.frombuffer(text, np.uint8), np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), WORDS_AT_ONCE):
+        begin, end = starts[i : i + WORDS_AT_ONCE], ends[i : i + WORDS_AT_ONCE]
+        out[i : i + WORDS_AT_ONCE] = _slices(letters[begin[0] : end[-1]] + np.uint64(1), _LETTER, begin - begin[0], end - begin[0])
+    return out
 
-    def chooser():
-        def row(at: list[int], words: list[int]) -> tuple[list[int]]:
-            sizes = dict(zip(at, words))
-            return (blocks([i for i in at if sizes[i]], [i for i in at if not sizes[i]], sizes, min_words),)
 
-        return row
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words, by its first word."""
+    starts = np.arange(max(0, len(words) - length + 1))
+    return _slices(words, _WORD, starts, starts + length)
 
-    passages = map_rows(whole.select("doc_id", "lines.at", "lines.words"), ["doc_id", "at", "words"], [("repeated", T.ArrayType(T.IntegerType()))], chooser)
-    return passages.where("size(repeated) > 0")
+
+def window_marks(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The mark of every run of ``min_words`` words: the least hash of the runs of half that length in it.
+
+    Equal runs have equal marks, and neighbouring runs mostly share theirs, so a
+    text has few distinct marks.
+    """
+    if len(words) < min_words:
+        return np.empty(0, np.uint64)
+    half = (min_words + 1) // 2
+    least, width, wanted = run_hashes(words, half), 1, min_words - half + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least
+
+
+def cut(text: bytes, repeated: np.ndarray, min_words: int) -> bytes:
+    """``text`` without the runs of ``min_words`` words that begin at the words ``repeated``.
+
+    Of the white space before and after a deleted passage, the one with more line
+    breaks stays; at either end of the text, the outer one.
+    """
+    starts, ends = word_spans(text)
+    change = np.zeros(len(starts) + 1, np.int64)
+    change[repeated] += 1
+    change[repeated + min_words] -= 1
+    edges = np.diff(np.cumsum(change) > 0, prepend=False)
+    kept, at = [], 0
+    for first, end in np.flatnonzero(edges).reshape(-1, 2).tolist():
+        left = int(ends[first - 1]) if first else 0
+        right = int(starts[end]) if end < len(starts) else len(text)
+        before, after = text[left : starts[first]], text[ends[end - 1] : right]
+        outer = first > 0 and (end == len(starts) or after.count(b"\n") > before.count(b"\n"))
+        kept += [text[at:left], after if outer else before]
+        at = right
+    return b"".join([*kept, text[at:]])
+
+
+def _first_holders(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that several documents have, each with the ``first`` of them."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the repeated passages deleted from ``text``; every row and column stays.
 
-    A document that only repeats earlier ones is left with an empty text.
+    A run of ``min_words`` consecutive words is repeated if any document with a
+    smaller id has it, whatever lines or sentences it lies in. All such runs are
+    found: equal runs have equal marks, so first the marks that several documents
+    have are looked up, and then only the runs with such a mark are compared.
+    A document that only repeats earlier ones is left with an empty text;
+    documents without an id stay as they are.
     """
-    found = repeated_lines(docs, min_words).select(F.col("doc_id").alias("cut_id"), "repeated")
-    left = F.array_join(F.filter(_lines(F.col("text")), lambda line, at: ~F.array_contains("repeated", at)), "\n")
-    joined = docs.join(found, docs.doc_id == found.cut_id, "left")
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(left)
-    return joined.select(*(text.alias("text") if name == "text" else docs[name] for name in docs.columns))
+    longs = T.ArrayType(T.LongType())
+
+    def marker():
+        return lambda text: (np.unique(window_marks(word_hashes(text), min_words)).view(np.int64),)
+
+    def runner():
+        def row(text: bytes | None, marks: list[int] | None) -> tuple:
+            if not marks:
+                return (None,)
+            words = word_hashes(text)
+            shared = np.isin(window_marks(words, min_words).view(np.int64), np.array(marks, np.int64))
+            return (np.unique(run_hashes(words, min_words)[shared]).view(np.int64),)
+
+        return row
+
+    def cutter():
+        def row(text: bytes | None, runs: list[int] | None) -> tuple:
+            if not text or not runs:
+                return (text,)
+            found = np.isin(run_hashes(word_hashes(text), min_words).view(np.int64), np.array(runs, np.int64))
+            return (cut(text, np.flatnonzero(found), min_words),)
+
+        return row
+
+    whole = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
+    marks = stored(map_rows(whole, ["doc_id", "text"], [("marks", longs)], marker).where("size(marks) > 0"), "marks")
+    marks = marks.select("doc_id", F.explode("marks").alias("mark"))
+    wanted = marks.join(_first_holders(marks, "mark"), "mark").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("mark").alias("hashes"))
+
+    # Both joins below take the same rows in the same way, so Spark shuffles the texts once.
+    rows = docs.select("doc_id", F.struct(*(name for name in docs.columns if name != "text")).alias("others"), F.col("text").cast("binary").alias("text"))
+
+    def with_hashes(hashes: DataFrame) -> DataFrame:
+        return rows.join(hashes, rows.doc_id == hashes.id, "left").select("others", "text", "hashes")
+
+    compared = map_rows(with_hashes(wanted), ["others", "text", "hashes"], [("runs", longs)], runner)
+    runs = compared.select("others.doc_id", F.explode("runs").alias("run"))
+    later = runs.join(_first_holders(runs, "run"), "run").where("first < doc_id")
+    repeated = later.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("run").alias("hashes"))
+    left = map_rows(with_hashes(repeated), ["others", "text", "hashes"], [("left", T.BinaryType())], cutter)
+    return left.select(*(F.col("left").cast("string").alias("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
