@@ -25,7 +25,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to ``n - 1``, modulo 2**64; the longest row made so far is kept."""
-    if len(_POWERS.get(base, ())) < n:
+    if len(_POWERS.get(base, ())) <= n:
         made = np.full(max(2 * n, 10_000), base, np.uint64)
         made[0] = 1
         _POWERS[base] = np.cumprod(made, dtype=np.uint64)
@@ -63,16 +63,21 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return _slices(words, _WORD, starts, starts + length)
 
 
+def whole_hash(words: np.ndarray) -> int:
+    """A hash of all words of a text together; it differs from the hash of any run of them."""
+    return int(_mixed(_slices(words, _WORD, np.array([0]), np.array([len(words)])) + np.uint64(1)).view(np.int64)[0])
+
+
 def window_marks(words: np.ndarray, min_words: int) -> np.ndarray:
-    """The mark of every run of ``min_words`` words: the least hash of the runs of half that length in it.
+    """The mark of every run of ``min_words`` words: the least hash of the runs of a third of that length in it.
 
     Equal runs have equal marks, and neighbouring runs mostly share theirs, so a
     text has few distinct marks.
     """
     if len(words) < min_words:
         return np.empty(0, np.uint64)
-    half = (min_words + 1) // 2
-    least, width, wanted = run_hashes(words, half), 1, min_words - half + 1
+    part = (min_words + 2) // 3
+    least, width, wanted = run_hashes(words, part), 1, min_words - part + 1
     while width < wanted:
         step = min(width, wanted - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -112,18 +117,24 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     A run of ``min_words`` consecutive words is repeated if any document with a
     smaller id has it, whatever lines or sentences it lies in. All such runs are
     found: equal runs have equal marks, so first the marks that several documents
-    have are looked up, and then only the runs with such a mark are compared.
+    have are looked up, and then only the runs with such a mark are compared. Of
+    documents with the same words, only the first takes part in that; the others
+    repeat it whole.
     A document that only repeats earlier ones is left with an empty text;
     documents without an id stay as they are.
     """
     longs = T.ArrayType(T.LongType())
 
     def marker():
-        return lambda text: (np.unique(window_marks(word_hashes(text), min_words)).view(np.int64),)
+        def row(text: bytes) -> tuple[int, np.ndarray]:
+            words = word_hashes(text)
+            return whole_hash(words), np.unique(window_marks(words, min_words)).view(np.int64)
+
+        return row
 
     def runner():
         def row(text: bytes | None, marks: list[int] | None) -> tuple:
-            if not marks:
+            if not text or not marks:
                 return (None,)
             words = word_hashes(text)
             shared = np.isin(window_marks(words, min_words).view(np.int64), np.array(marks, np.int64))
@@ -135,14 +146,18 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         def row(text: bytes | None, runs: list[int] | None) -> tuple:
             if not text or not runs:
                 return (text,)
-            found = np.isin(run_hashes(word_hashes(text), min_words).view(np.int64), np.array(runs, np.int64))
+            words = word_hashes(text)
+            found = np.isin(run_hashes(words, min_words).view(np.int64), np.array(runs, np.int64))
+            found |= whole_hash(words) in runs
             return (cut(text, np.flatnonzero(found), min_words),)
 
         return row
 
-    whole = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
-    marks = stored(map_rows(whole, ["doc_id", "text"], [("marks", longs)], marker).where("size(marks) > 0"), "marks")
-    marks = marks.select("doc_id", F.explode("marks").alias("mark"))
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
+    marked = stored(map_rows(texts, ["doc_id", "text"], [("whole", T.LongType()), ("marks", longs)], marker).where("size(marks) > 0"), "marks")
+    copies = marked.select("doc_id", "whole").join(_first_holders(marked, "whole"), "whole").where("first < doc_id")
+    distinct = marked.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"))
+    marks = distinct.select(F.explode("marks").alias("mark"), "doc_id")
     wanted = marks.join(_first_holders(marks, "mark"), "mark").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("mark").alias("hashes"))
 
     # Both joins below take the same rows in the same way, so Spark shuffles the texts once.
@@ -151,10 +166,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     def with_hashes(hashes: DataFrame) -> DataFrame:
         return rows.join(hashes, rows.doc_id == hashes.id, "left").select("others", "text", "hashes")
 
-    compared = map_rows(with_hashes(wanted), ["others", "text", "hashes"], [("runs", longs)], runner)
-    runs = compared.select("others.doc_id", F.explode("runs").alias("run"))
+    candidates = with_hashes(wanted).withColumn("text", F.when(F.col("hashes").isNotNull(), F.col("text")))
+    compared = map_rows(candidates, ["others", "text", "hashes"], [("runs", longs)], runner)
+    runs = compared.select(F.explode("runs").alias("run"), "others.doc_id")
     later = runs.join(_first_holders(runs, "run"), "run").where("first < doc_id")
-    repeated = later.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("run").alias("hashes"))
+    later = later.select("run", "doc_id").union(copies.select("whole", "doc_id"))
+    repeated = later.repartition("doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("run").alias("hashes"))
     left = map_rows(with_hashes(repeated), ["others", "text", "hashes"], [("left", T.BinaryType())], cutter)
     return left.select(*(F.col("left").cast("string").alias("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
 
