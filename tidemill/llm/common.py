@@ -89,4 +89,5 @@ T_ARROW = {
     T.ArrayType(T.IntegerType()): pa.list_(pa.int32()),
     T.ArrayType(T.LongType()): pa.list_(pa.int64()),
     T.ArrayType(T.ArrayType(T.IntegerType())): pa.list_(pa.list_(pa.int32())),
+    T.ArrayType(T.ArrayType(T.LongType())): pa.list_(pa.list_(pa.int64())),
 }
