@@ -41,6 +41,7 @@ def test_cuts_equal_brute_force(spark, monkeypatch, small):
     rnd = random.Random(4)
     fresh = lambda n: "".join(rnd.choices("abcdefghij é日\n", k=n))
     texts = [None, "", "short", "x" * 700, "ab" * 300, "x" * 99, "x" * 100, *(fresh(rnd.randint(1, 900)) for _ in range(25))]
+    texts += [fresh(40) + "abc, " * n + fresh(40) for n in range(18, 40, 3)]  # short loops
     line = fresh(70)
     texts += [fresh(50) + line + fresh(50) for _ in range(8)]
     for _ in range(60):

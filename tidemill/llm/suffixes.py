@@ -136,20 +136,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def mark_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the mark changes from one string of ``length`` bytes to the next, and the marks.
+def mark_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the mark changes from one string of ``length`` bytes to the next, the marks, and which runs may repeat a string.
 
     The mark of a string is the least hash of ``GRAM`` bytes in it: equal strings have
     equal marks, and neighbours mostly share theirs. A run has no more than
-    ``length - GRAM + 1`` strings.
+    ``length - GRAM + 1`` strings; it can repeat one only if its mark stays when the
+    bytes it comes from are passed.
     """
     strings = len(text) - length + 1
     if strings < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
     hashes = words_at(np.frombuffer(text, np.uint8), 0)
     for step in (8, 16):
         hashes = _mixed(hashes[:-step]) + (hashes[step:] ^ np.uint64(0xD6E8FEB86659FD93)) * np.uint64(step + 3)
-    least, width, grams = _mixed(hashes[: len(text) - GRAM + 1]), 1, length - GRAM + 1
+    hashes = least = _mixed(hashes[: len(text) - GRAM + 1])
+    width, grams = 1, length - GRAM + 1
     while width < grams:
         step = min(width, grams - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -159,7 +161,10 @@ def mark_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
         parts = -(-sizes // grams)
         inner = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         change = np.repeat(change, parts) + inner * grams
-    return change, least[change].view(np.int64)
+    stays = np.flatnonzero((hashes[: strings - 1] == least[:-1]) & (least[:-1] == least[1:])) + 1
+    again = np.zeros(len(change), bool)
+    again[np.searchsorted(change, stays, side="right") - 1] = True
+    return change, least[change].view(np.int64), again
 
 
 def _single_strings(text: bytes, _: int, begin: int, end: int, length: int) -> Iterator[tuple[int, int, int]]:
@@ -188,7 +193,7 @@ def _pieces(rows: DataFrame, length: int) -> DataFrame:
             for name, mark, text, wanted, busy in zip(*(c.to_pylist() for c in batch.columns)):
                 if not text or not wanted:
                     continue
-                starts, marks = mark_runs(text, length)
+                starts, marks, _ = mark_runs(text, length)
                 stops = np.append(starts[1:], len(text) - length + 1) + length - 1
                 chosen = np.isin(marks, np.array(wanted, np.int64))
                 spans = zip(marks[chosen].tolist(), starts[chosen].tolist(), stops[chosen].tolist())
@@ -278,7 +283,11 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", t
     longs = T.ArrayType(T.LongType())
 
     def marker():
-        return lambda text: (mark_runs(text, length)[1],)
+        def row(text: bytes) -> tuple[np.ndarray]:
+            _, marks, again = mark_runs(text, length)
+            return (np.concatenate([marks, marks[again]]),)
+
+        return row
 
     names = F.struct("id", "print", F.xxhash64(F.lit(1), "text").alias("second")).alias("name")
     long_texts = rows.where((F.length("text") >= length) & F.col("id").isNotNull()).select(names, "text")
