@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.common import commonest, stored
+from tidemill.llm.common import commonest, small_slices, stored
 from tidemill.sources import read_table
 
 # The split pattern published with the 50k byte-level vocabulary, its first
@@ -134,7 +134,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matches, codes = regex.compile(PATTERN).findall, _Codes(known.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_slices(whole)):
             coded, new, restarts = [], [], []
             for text in batch.column(1).to_pylist():
                 restarts.append(len(codes) - codes.known > WORDS_REMEMBERED)
@@ -148,7 +148,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = list(known.value.values())
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_slices(whole)):
             texts = []
             for codes, new, restart in zip(*(column.to_pylist() for column in batch.columns[1:])):
                 if restart:
