@@ -18,6 +18,7 @@ CASES = [
     (market.run_quote_analytics, market.QUOTE_ANALYTICS_SQL),
     (market.run_quote_analytics_asof, market.QUOTE_ANALYTICS_ASOF_SQL),
     (market.run_trades_clustered_layout, market.EOD_TRADES_SQL),
+    (market.run_quote_restatements, market.QUOTE_RESTATEMENTS_SQL),
 ]
 
 
@@ -66,3 +67,48 @@ def test_corrected_file_leaves_no_old_bad_line(spark, out_dir):
     batch.ingest(broken.where("line_id = 1").withColumn("line", F.lit(trade)))
     after = [(r.line_id, r.partition) for r in batch.events().orderBy("line_id").collect()]
     assert after == [(1, "T"), (2, "B")]
+
+
+def _made_up_lines(spark, rows):
+    """Feed lines made up for the test: (line_id, file day, trade day, minute), all trades of one symbol but for quotes at minute 0."""
+    from datetime import date
+
+    def line(i, day, minute):
+        head = f"3-{day}-2024,{'T' if minute else 'Q'},SYMA,EXA,{'x%d' % i if minute else ''},3-{day}-2024 9:{30 + minute},{i},3-{day}-2024 16:00,"
+        return head + (f"{10 + i},100,,,," if minute else ",,10,1,11,1")
+
+    made = [(i, date(2024, 3, file_day), "csv", line(i, day, minute)) for i, file_day, day, minute in rows]
+    return spark.createDataFrame(made, "line_id long, file_date date, feed string, line string")
+
+
+def test_a_rerun_removes_days_and_leaves_others_untouched(spark, out_dir):
+    """A trade day whose only lines vanish from a file day ends up empty in every store; unrelated days keep their files."""
+    import glob
+    from datetime import date
+
+    lines = _made_up_lines(spark, [(1, 4, 4, 5), (2, 4, 4, 0), (3, 6, 5, 5), (4, 6, 5, 0), (5, 6, 6, 0), (6, 8, 8, 5), (7, 8, 8, 0)])
+    batch = market.MarketBatch(spark, out_dir)
+    batch.run(lines)
+    stores = ("trades", "quotes", "trade_averages", "quote_analytics")
+    files = lambda day: {f for store in stores for f in glob.glob(f"{out_dir}/{store}/trade_dt={day}/*.parquet")}
+    days = lambda store: {r.trade_dt.day for r in batch.read(store).select("trade_dt").distinct().collect()}
+    moves = {r.trade_dt.day: r.bid_pr_mv for r in batch.read("quote_analytics").collect()}
+    assert moves[6] is not None and days("trades") == {4, 5, 8}
+    before = {day: files(f"2024-03-0{day}") for day in (4, 5, 6, 8)}
+    batch.run(lines.where("line_id = 5"))
+    assert (days("trades"), days("quotes"), days("trade_averages"), days("quote_analytics")) == ({4, 8}, {4, 6, 8}, {4, 8}, {4, 6, 8})
+    assert {r.trade_dt.day: r.bid_pr_mv for r in batch.read("quote_analytics").collect()}[6] is None
+    assert all(files(f"2024-03-0{day}") == before[day] for day in (4, 8)) and files("2024-03-05").isdisjoint(before[5])
+    batch.run(lines.limit(0), [date(2024, 3, 8)])
+    assert days("trades") == {4} and days("quotes") == {4, 6}
+    # Single stages replace vanished days too.
+    batch.ingest(lines.where("line_id = 6"), [date(2024, 3, 4)])
+    assert {r.trade_dt.day for r in batch.correct_trades().collect()} == {8}
+
+
+def test_on_time_lines_leave_nothing_to_restate(spark):
+    lines = _made_up_lines(spark, [(1, 4, 4, 5), (2, 4, 4, 0), (3, 5, 5, 0), (4, 5, 4, 9)])
+    events = market.ingest_market(lines)
+    assert market.quote_restatements(events.where("line_id < 4")).isEmpty()
+    # A trade that comes a day late changes its own day; the next day's run already knew it.
+    assert [(r.event_seq_nb, r.change) for r in market.quote_restatements(events).collect()] == [(2, "changed")]

@@ -15,16 +15,22 @@ The trading date is a column, so one run covers any number of days.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.operators.ingest import EVENT_COLUMNS, PRICE_TYPE, TICK_FIELDS, parse_feed_lines
-from tidemill.operators.chunked import asof_carry_by_time, rows_window_avg, time_window_avg
+from tidemill.operators.chunked import asof_carry_by_time, join_equal, rows_window_avg, time_window_avg
 from tidemill.operators.windows import asof_carry, latest_per_key
 from tidemill.plans.tracking import current_status, record_status
 from tidemill.session import run_dir
-from tidemill.sources.files import read_table, spread_rows, write_clustered, write_partitioned
+from tidemill.sources.files import (
+    read_partitioned, read_table, spread_rows, stored_partitions, write_clustered, write_partitioned,
+)
 
 TRADE_KEY = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "execution_id"]
 QUOTE_KEY = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
@@ -206,9 +212,37 @@ def quote_analytics_asof(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+ANALYTICS_VALUES = ["bid_pr", "ask_pr", "last_trade_pr", "last_mov_avg_pr", "bid_pr_mv", "ask_pr_mv"]
+
+
+def known_within(events: DataFrame, days: int) -> DataFrame:
+    """The events whose line had arrived ``days`` days after their trade day."""
+    return events.where(F.col("file_date") <= F.date_add("trade_dt", days))
+
+
+def quote_restatements(events: DataFrame) -> DataFrame:
+    """Quotes whose analytics, published at the end of their trade day, no longer hold.
+
+    The run for a day knows the lines delivered up to that day. It takes the quotes and trades
+    of the day as of the day itself, and the close of the day before as known one day later.
+    So two versions of the trades give what was published on every day at once, and all
+    events give what holds now. Quotes that were not published are ``added``, the others ``changed``.
+    """
+    on_the_day = trade_moving_average(eod_trades(known_within(events, 0)))
+    a_day_later = trade_moving_average(eod_trades(known_within(events, 1)))
+    published = quote_analytics(eod_quotes(known_within(events, 0)), on_the_day, prior_day_close(a_day_later))
+    now = trade_moving_average(eod_trades(events))
+    restated = quote_analytics(eod_quotes(events), now, prior_day_close(now))
+    old = published.select(*QUOTE_KEY, F.struct(*ANALYTICS_VALUES).alias("old"))
+    both = join_equal(restated, old, QUOTE_KEY).where(~F.col("old").eqNullSafe(F.struct(*ANALYTICS_VALUES)))
+    change = F.when(F.col("old").isNull(), "added").otherwise("changed")
+    return both.select(*QUOTE_KEY, change.alias("change"), *ANALYTICS_VALUES, *(F.col("old")[c].alias(f"old_{c}") for c in ANALYTICS_VALUES))
+
+
 # ---------------------------------------------------------------- the batch job
 
 EVENT_TAGS = ("T", "Q", "B")
+ONE_DAY = dt.timedelta(days=1)
 
 
 class MarketBatch:
@@ -216,9 +250,12 @@ class MarketBatch:
 
     Layout below ``out_dir``: ``events/partition=*/file_date=*``,
     ``trades/trade_dt=*``, ``quotes/trade_dt=*``, ``trade_averages/trade_dt=*``,
-    ``quote_analytics/trade_dt=*`` and the ``job_status`` table. Every publish
-    replaces only the days it holds, so re-running a day is idempotent.
-    Reading each stage back from storage also cuts the lineage between stages.
+    ``quote_analytics/trade_dt=*`` and the ``job_status`` table. Reading each
+    stage back from storage also cuts the lineage between stages.
+
+    ``run`` takes the delivery of some file days through all stages and renews only the
+    trade days that it touches. The methods of single stages renew every day unless they
+    are given trade days. Either way nothing of a replaced day stays, also if it has no rows any more.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, run_id: str = "market"):
@@ -232,50 +269,89 @@ class MarketBatch:
     def _status(self, stage: str, status: str) -> None:
         record_status(self.spark, self.path("job_status"), f"{self.run_id}:{stage}", status)
 
-    def _publish(self, stage: str, df: DataFrame, by: list[str]) -> DataFrame:
+    def _publish(self, stage: str, df: DataFrame, by: list[str], covering: DataFrame) -> DataFrame:
         try:
-            write_partitioned(df, self.path(stage), by)
+            write_partitioned(df, self.path(stage), by, covering)
         except Exception:
             self._status(stage, "failed")
             raise
         self._status(stage, "success")
         return self.read(stage)
 
-    def read(self, stage: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(stage))
+    def _publish_days(self, stage: str, df: DataFrame, days: Collection[dt.date] | None) -> DataFrame:
+        """Replace the trade days ``days`` of a stage, or all that it has and gets."""
+        if days is None:
+            covering = stored_partitions(self.spark, self.path(stage), "trade_dt date")
+        else:
+            covering = self.spark.createDataFrame([(day,) for day in days], "trade_dt date")
+        return self._publish(stage, df, ["trade_dt"], covering)
 
-    def ingest(self, lines: DataFrame) -> DataFrame:
-        """Store the events of ``lines``, replacing all that was stored for their days.
+    def read(self, stage: str) -> DataFrame:
+        return read_partitioned(self.spark, self.path(stage))
 
-        Each day gets one filler row per tag, so the folder of a tag that the day
-        no longer has is overwritten too; ``events`` leaves these rows out.
-        """
+    def ingest(self, lines: DataFrame, file_days: Collection[dt.date] | None = None) -> DataFrame:
+        """Store the events of ``lines``, replacing all that was stored for their days and for ``file_days``."""
+        days = lines.select("file_date")
+        if file_days is not None:
+            days = days.union(self.spark.createDataFrame([(day,) for day in file_days], "file_date date"))
         tags = F.explode(F.array(*map(F.lit, EVENT_TAGS))).alias("partition")
-        fillers = lines.select("file_date").distinct().select("file_date", tags, F.lit(True).alias("filler"))
-        events = ingest_market(lines).withColumn("filler", F.lit(False))
-        self._publish("events", events.unionByName(fillers, allowMissingColumns=True), ["partition", "file_date"])
+        self._publish("events", ingest_market(lines), ["partition", "file_date"], days.distinct().select("file_date", tags))
         return self.events()
 
     def events(self) -> DataFrame:
-        return self.read("events").where("not filler").select("line_id", "file_date", *EVENT_COLUMNS)
+        return self.read("events").select("line_id", "file_date", *EVENT_COLUMNS)
 
-    def correct_trades(self) -> DataFrame:
-        return self._publish("trades", eod_trades(self.events()), ["trade_dt"]).select(*TRADE_COLUMNS)
+    def correct_trades(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        return self._publish_days("trades", eod_trades(_on(self.events(), days)), days).select(*TRADE_COLUMNS)
 
-    def correct_quotes(self) -> DataFrame:
-        return self._publish("quotes", eod_quotes(self.events()), ["trade_dt"]).select(*QUOTE_COLUMNS)
+    def correct_quotes(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        return self._publish_days("quotes", eod_quotes(_on(self.events(), days)), days).select(*QUOTE_COLUMNS)
 
     def correct(self) -> tuple[DataFrame, DataFrame]:
         return self.correct_trades(), self.correct_quotes()
 
-    def averages(self, trades: DataFrame) -> DataFrame:
-        out = self._publish("trade_averages", trade_moving_average(trades), ["trade_dt"]).select(*AVERAGE_COLUMNS)
+    def averages(self, trades: DataFrame, days: Collection[dt.date] | None = None) -> DataFrame:
+        out = self._publish_days("trade_averages", trade_moving_average(_on(trades, days)), days).select(*AVERAGE_COLUMNS)
         out.createOrReplaceTempView("trade_averages")
         return out
 
-    def analytics(self, quotes: DataFrame, averages: DataFrame) -> DataFrame:
-        result = quote_analytics(quotes, averages, prior_day_close(averages))
-        return self._publish("quote_analytics", result, ["trade_dt"]).select(*ANALYTICS_COLUMNS)
+    def analytics(self, quotes: DataFrame, averages: DataFrame, days: Collection[dt.date] | None = None) -> DataFrame:
+        used = averages if days is None else _on(averages, {*days, *(day - ONE_DAY for day in days)})
+        result = quote_analytics(_on(quotes, days), used, prior_day_close(used))
+        return self._publish_days("quote_analytics", result, days).select(*ANALYTICS_COLUMNS)
+
+    def _trade_days(self, file_days: Collection[dt.date]) -> set[dt.date]:
+        """The trade days that the stored events of some file days belong to."""
+        try:
+            found = self.events().where(F.col("file_date").isin(list(file_days)) & F.col("trade_dt").isNotNull())
+            return {row.trade_dt for row in found.select("trade_dt").distinct().collect()}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return set()
+
+    def run(self, lines: DataFrame, file_days: Collection[dt.date] | None = None) -> DataFrame:
+        """Take the delivery of ``file_days`` (default: the days of ``lines``) through every stage.
+
+        The delivery replaces what those file days held. Trades and quotes are corrected
+        again for every trade day that the old or new lines belong to, since late lines count for
+        their own day; analytics also for the day after each, which uses its close. Files of
+        all other days stay as they are. Returns the analytics of all days.
+        """
+        days = set(file_days or ()) | {row.file_date for row in lines.select("file_date").distinct().collect()}
+        touched = self._trade_days(days)
+        self.ingest(lines, days)
+        touched |= self._trade_days(days)
+        trades, quotes = self.correct_trades(touched), self.correct_quotes(touched)
+        averages = self.averages(trades, touched)
+        next_days = {day + ONE_DAY for day in touched} - touched
+        follow = {row.trade_dt for row in _on(quotes, next_days).select("trade_dt").distinct().collect()}
+        return self.analytics(quotes, averages, touched | follow)
+
+
+def _on(df: DataFrame, days: Collection[dt.date] | None) -> DataFrame:
+    """The rows of some trade days; of all days for None."""
+    return df if days is None else df.where(F.col("trade_dt").isin(sorted(days)))
 
 
 def _batch(spark: SparkSession, root: str, job: str, out_dir: str | None) -> tuple[MarketBatch, DataFrame]:
@@ -340,6 +416,11 @@ def run_quote_analytics_asof(spark: SparkSession, root: str, out_dir: str | None
     return quote_analytics_asof(trades, quotes)
 
 
+def run_quote_restatements(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Published quote analytics that late lines and corrections have since made stale."""
+    return quote_restatements(_batch(spark, root, "quote_restatements", out_dir)[1])
+
+
 def run_trades_clustered_layout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite corrected trades clustered by symbol and sorted by time within files."""
     batch, _ = _batch(spark, root, "trades_clustered_layout", out_dir)
@@ -520,3 +601,20 @@ SELECT h.trade_dt, h.symbol, h.event_tm, h.event_seq_nb, h.exchange, h.bid_pr, h
        h.last_trade_pr, h.last_mov_avg_pr, h.bid_pr - p.last_pr AS bid_pr_mv, h.ask_pr - p.last_pr AS ask_pr_mv
 FROM hit h LEFT JOIN prior p ON p.trade_dt = h.trade_dt AND p.symbol = h.symbol AND p.exchange = h.exchange
 """
+
+
+def _known_within(sql: str, days: int) -> str:
+    """One of the statements above over the lines delivered up to ``days`` days after each trade day."""
+    return sql.replace("FROM e WHERE partition", f"FROM e WHERE file_date <= trade_dt + {days} AND partition")
+
+
+QUOTE_RESTATEMENTS_SQL = """
+WITH restated AS (""" + QUOTE_ANALYTICS_SQL + """),
+published AS (""" + _known_within(QUOTE_ANALYTICS_SQL.replace(PRIOR_DAY_CLOSE_SQL, _known_within(PRIOR_DAY_CLOSE_SQL, 1)), 0) + """)
+SELECT r.trade_dt, r.symbol, r.exchange, r.event_tm, r.event_seq_nb,
+       CASE WHEN p.trade_dt IS NULL THEN 'added' ELSE 'changed' END AS change,
+       """ + ", ".join(f"r.{c}" for c in ANALYTICS_VALUES) + ", " + ", ".join(f"p.{c} AS old_{c}" for c in ANALYTICS_VALUES) + """
+FROM restated r LEFT JOIN published p ON p.trade_dt = r.trade_dt AND p.symbol IS NOT DISTINCT FROM r.symbol
+     AND p.exchange IS NOT DISTINCT FROM r.exchange AND p.event_tm = r.event_tm AND p.event_seq_nb = r.event_seq_nb
+WHERE p.trade_dt IS NULL OR """ + " OR ".join(f"r.{c} IS DISTINCT FROM p.{c}" for c in ANALYTICS_VALUES) + """
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,20 +35,45 @@ def read_log_tree(spark: SparkSession, root: str, glob: str = "*.log") -> DataFr
     )
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], covering: DataFrame | None = None) -> None:
     """Publish ``df`` into a folder per value of ``by``.
 
     Only the partitions present in ``df`` are replaced (dynamic partition
     overwrite), so re-running one day rewrites that day and leaves the others.
+    ``covering`` names further partitions (columns ``by``) to replace: those without a row in
+    ``df`` end up empty. Each of its partitions gets a row marked ``filler``, which
+    ``read_partitioned`` leaves out; write a table with ``covering`` always or never.
+
+    Rows are gathered by partition first, so a task opens few folders; Spark splits large partitions over tasks.
     """
+    if covering is not None:
+        df = df.withColumn("filler", F.lit(False)).unionByName(
+            covering.select(*by).distinct().withColumn("filler", F.lit(True)), allowMissingColumns=True
+        )
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
     )
 
 
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """A table that ``write_partitioned`` wrote with ``covering``."""
+    return spark.read.parquet(path).where("NOT filler").drop("filler")
+
+
+def stored_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The partitions that a table has so far (columns as in ``schema``); none if it does not exist yet."""
+    names = T.StructType.fromDDL(schema).names
+    try:
+        return spark.read.parquet(path).select(*names).distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """CSV report, optionally a folder per value of ``by``. An existing folder is
     an error unless ``mode`` says otherwise."""
