@@ -47,3 +47,9 @@ def test_each_rule(spark):
     assert got[3]["bad_line"] == CSV[3] and got[3]["symbol"] is None and got[3]["event_seq_nb"] is None
     assert got[11]["bid_pr"] == Decimal("12.100") and got[11]["ask_size"] == 6 and got[11]["event_seq_nb"] == 20
     assert got[13]["bad_line"] == JSON[13]
+
+
+def test_empty_symbol_stays_and_empty_execution_id_is_null(spark):
+    rows = [(1, dt.date(2024, 3, 4), "csv", CSV[1].replace("ABC,EXA,X1", ",,"))]
+    row = ingest_market(spark.createDataFrame(rows, "line_id long, file_date date, feed string, line string")).first()
+    assert (row.partition, row.symbol, row.exchange, row.execution_id) == ("T", "", "", None)

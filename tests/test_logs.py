@@ -19,6 +19,7 @@ CASES = [
     (logs.run_decode_strict_logs, logs.DECODE_STRICT_LOGS_SQL),
     (logs.run_country_running_count, logs.COUNTRY_RUNNING_COUNT_SQL),
     (logs.run_country_tumbling_count, logs.COUNTRY_TUMBLING_COUNT_SQL),
+    (logs.run_suspicious_accounts, logs.SUSPICIOUS_ACCOUNTS_SQL),
     (payments.run_payment_routing, payments.PAYMENT_ROUTING_SQL),
 ]
 
@@ -96,6 +97,36 @@ def test_classify_stream_resumes_without_repeats(spark, tmp_path):
     assert sorted(r["status"] for r in rows) == ["good"] * 3 + ["suspicious"] * 2
 
 
+def test_counts_survive_a_failure_before_a_batch_is_marked_done(spark, tmp_path, monkeypatch):
+    """The counts of a batch are written, then the run fails; the next run repeats that batch and counts nothing twice."""
+    from pyspark.errors import StreamingQueryException
+
+    from tidemill.streaming.sources import stream_table
+
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    rows = [(i, _log(i, "US" if i % 3 else "DE", 1000 + i)) for i in range(12)]
+    spark.createDataFrame(rows, "msg_offset long, value string").repartition(4).write.parquet(src)
+    run = lambda **how: logs.running_count_stream(spark, stream_table(spark, src, "*.parquet", max_files=1), out, **how)
+    counts = lambda: {r.location_country: r.count_events for r in logs.read_running_counts(spark, out).collect()}
+    run(stop_after=1)
+    stopped = counts()
+    assert 0 < sum(stopped.values()) < 12
+    write = logs.write_batch_table
+
+    def fail_after_writing(*args):
+        write(*args)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(logs, "write_batch_table", fail_after_writing)
+    with pytest.raises(StreamingQueryException):
+        run()
+    written = counts()
+    assert sum(stopped.values()) < sum(written.values()) < 12
+    monkeypatch.setattr(logs, "write_batch_table", write)
+    run()
+    assert counts() == {"US": 8, "DE": 4}
+
+
 def _log(eid_n, country, secs):
     # Made-up log message with a fixed event id pattern.
     return GOOD.replace('"US"', f'"{country}"') % (f"{eid_n:032d}", "684", "ANDROID", str(secs))
@@ -177,8 +208,11 @@ def test_stream_equals_batch(spark, data_dir, tmp_path):
     batch = classify_logs(table, users)
     assert streamed.count() == table.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    batches = spark.read.parquet(f"{out}/good").select("batch_id").distinct().count()
-    assert batches == 3
+    assert spark.read.parquet(f"{out}/classified").select("batch_id").distinct().count() == 3
+    # The output topic holds the same rows as JSON.
+    topic = spark.read.schema("value string, topic string").json(f"{out}/topics").where("topic = 'classified_logs'")
+    published = topic.select(F.from_json("value", logs.CLASSIFIED_SCHEMA).alias("row")).select("row.*").select(*batch.columns)
+    assert published.count() == table.count() and published.exceptAll(batch).isEmpty()
 
 
 def test_running_count_resumes_from_checkpoint(spark, data_dir, tmp_path):

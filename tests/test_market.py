@@ -18,6 +18,7 @@ CASES = [
     (market.run_quote_analytics, market.QUOTE_ANALYTICS_SQL),
     (market.run_quote_analytics_asof, market.QUOTE_ANALYTICS_ASOF_SQL),
     (market.run_trades_clustered_layout, market.EOD_TRADES_SQL),
+    (market.run_trade_minute_bars, market.TRADE_MINUTE_BARS_SQL),
     (market.run_quote_restatements, market.QUOTE_RESTATEMENTS_SQL),
 ]
 

@@ -62,3 +62,13 @@ def test_infer_schema(spark, tmp_path):
     df.write.option("header", True).csv(str(tmp_path / "bars"))
     out = {r["column_name"]: r["data_type"] for r in prices.infer_csv_schema(spark, str(tmp_path / "bars")).collect()}
     assert out == {"symbol": "string", "date": "date", "close": "double", "volume": "int"}
+
+
+def test_a_symbol_missing_from_a_rerun_leaves_no_rows(spark, tmp_path):
+    """Made-up bars of two symbols and days; one day lands again with one symbol."""
+    columns = "file_name string, ts timestamp_ntz, open double, high double, low double, close double, volume long"
+    bar = lambda day, symbol: (f"landing/2024-01-0{day}/{symbol}_data.csv", None, 1.0, 1.0, 1.0, 1.0, 1)
+    for name, bars in (("a", [bar(2, "AAA"), bar(2, "BBB"), bar(3, "BBB")]), ("b", [bar(2, "AAA")])):
+        spark.createDataFrame(bars, columns).write.parquet(str(tmp_path / name / "minute_bars.parquet"))
+        out = prices.run_land_minute_bars(spark, str(tmp_path / name), str(tmp_path / "out"))
+    assert {(r.symbol, r.day.day) for r in out.collect()} == {("AAA", 2), ("BBB", 3)}

@@ -56,7 +56,8 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line", feed_col: str = "
     parse (``M-d-yyyy`` and ``M-d-yyyy H:mm``, padding optional), the sequence
     number is an integer, the record type is exactly ``T`` or ``Q``, every
     non-empty price is a number below 10000 in absolute value with at most
-    three decimals and every non-empty size an integer. Good rows get
+    three decimals and every non-empty size an integer. Empty text becomes
+    null, but symbol and exchange stay as they are. Good rows get
     ``partition`` = record type and an empty ``bad_line``; bad rows get null
     fields, ``partition`` ``B`` and the line (without byte-order mark).
     """
@@ -74,8 +75,8 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line", feed_col: str = "
     typed = {
         "trade_dt": F.try_to_date(txt["trade_dt"], DATE_PATTERN),
         "rec_type": txt["rec_type"],
-        "symbol": txt["symbol"],
-        "exchange": txt["exchange"],
+        "symbol": F.col("_raw")["symbol"],
+        "exchange": F.col("_raw")["exchange"],
         "execution_id": txt["execution_id"],
         "event_tm": F.try_to_timestamp(txt["event_tm"], F.lit(TIME_PATTERN)),
         "event_seq_nb": strict_int(txt["event_seq_nb"]),

@@ -15,7 +15,7 @@ from tidemill.session import run_dir
 
 # Width of a block of ``running_max_before``: as its order values are unique
 # integers, no block holds more rows than this, wherever they lie.
-BLOCK_WIDTH = 5_000_000
+BLOCK_WIDTH = 50_000
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, seed: Column | None = None,

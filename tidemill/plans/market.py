@@ -212,6 +212,21 @@ def quote_analytics_asof(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def minute_bars(trades: DataFrame) -> DataFrame:
+    """Price bars of corrected trades: one per symbol and minute with a priced trade, exchanges pooled.
+
+    The first and last trade of a minute go by sequence number, exchange and execution id.
+    """
+    one = F.struct("event_seq_nb", "exchange", "execution_id", "trade_pr")
+    bars = trades.where(F.col("trade_pr").isNotNull()).groupBy("trade_dt", "symbol", F.col("event_tm").alias("ts")).agg(
+        F.min(one).alias("first"), F.max("trade_pr").alias("high"), F.min("trade_pr").alias("low"), F.max(one).alias("last"),
+        F.sum(F.col("trade_size").cast("long")).alias("volume"),
+    )
+    return bars.select(
+        "trade_dt", "symbol", "ts", F.col("first.trade_pr").alias("open"), "high", "low", F.col("last.trade_pr").alias("close"), "volume"
+    )
+
+
 ANALYTICS_VALUES = ["bid_pr", "ask_pr", "last_trade_pr", "last_mov_avg_pr", "bid_pr_mv", "ask_pr_mv"]
 
 
@@ -320,6 +335,9 @@ class MarketBatch:
         result = quote_analytics(_on(quotes, days), used, prior_day_close(used))
         return self._publish_days("quote_analytics", result, days).select(*ANALYTICS_COLUMNS)
 
+    def minute_bars(self, trades: DataFrame, days: Collection[dt.date] | None = None) -> DataFrame:
+        return self._publish_days("minute_bars", minute_bars(_on(trades, days)), days)
+
     def _trade_days(self, file_days: Collection[dt.date]) -> set[dt.date]:
         """The trade days that the stored events of some file days belong to."""
         try:
@@ -416,6 +434,12 @@ def run_quote_analytics_asof(spark: SparkSession, root: str, out_dir: str | None
     return quote_analytics_asof(trades, quotes)
 
 
+def run_trade_minute_bars(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Minute price bars built from the corrected trades, stored by day."""
+    batch, _ = _batch(spark, root, "trade_minute_bars", out_dir)
+    return batch.minute_bars(batch.correct_trades()).select("trade_dt", "symbol", "ts", "open", "high", "low", "close", "volume")
+
+
 def run_quote_restatements(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Published quote analytics that late lines and corrections have since made stale."""
     return quote_restatements(_batch(spark, root, "quote_restatements", out_dir)[1])
@@ -459,7 +483,9 @@ r AS (
               ELSE len(parts) >= 14 END AS complete,
 """
     + ",\n".join(
-        f"NULLIF(CASE WHEN feed = 'json' THEN json_extract_string(j, '$.{f}') ELSE parts[{i + 1}] END, '') AS {f}"
+        ("{}" if f in ("symbol", "exchange") else "NULLIF({}, '')").format(
+            f"CASE WHEN feed = 'json' THEN json_extract_string(j, '$.{f}') ELSE parts[{i + 1}] END"
+        ) + f" AS {f}"
         for i, f in enumerate(_FIELDS)
     )
     + """
@@ -603,6 +629,15 @@ FROM hit h LEFT JOIN prior p ON p.trade_dt = h.trade_dt AND p.symbol = h.symbol
 """
 
 
+TRADE_MINUTE_BARS_SQL = """
+WITH t AS (""" + EOD_TRADES_SQL + """)
+SELECT trade_dt, symbol, event_tm AS ts,
+       first(trade_pr ORDER BY event_seq_nb, exchange NULLS FIRST, execution_id NULLS FIRST) AS open, max(trade_pr) AS high, min(trade_pr) AS low,
+       last(trade_pr ORDER BY event_seq_nb, exchange NULLS FIRST, execution_id NULLS FIRST) AS close, CAST(sum(trade_size) AS BIGINT) AS volume
+FROM t WHERE trade_pr IS NOT NULL GROUP BY ALL
+"""
+
+
 def _known_within(sql: str, days: int) -> str:
     """One of the statements above over the lines delivered up to ``days`` days after each trade day."""
     return sql.replace("FROM e WHERE partition", f"FROM e WHERE file_date <= trade_dt + {days} AND partition")

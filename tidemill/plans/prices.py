@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.stats import describe_by, pearson, percent_where, round_money
 from tidemill.session import run_dir
-from tidemill.sources.files import read_table, write_partitioned
+from tidemill.sources.files import read_csv, read_partitioned, read_table, stored_partitions, write_partitioned
 
 BAR_FIELDS = ["open", "high", "low", "close", "volume", "adj_close"]
 MINUTE_FIELDS = ["open", "high", "low", "close", "volume"]
@@ -95,8 +95,7 @@ def land_minute_bars(bars: DataFrame) -> DataFrame:
 def read_landed_csv(spark: SparkSession, landing_root: str, schema: str) -> DataFrame:
     """Landed per-symbol CSV files below ``landing_root`` with their ``file_name``."""
     return (
-        spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*_data.csv").csv(landing_root)
+        read_csv(spark, landing_root, schema, header=True, glob="*_data.csv")
         .withColumn("file_name", F.col("_metadata.file_path"))
     )
 
@@ -123,11 +122,16 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_land_minute_bars(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Promote landed minute bars into the curated area, a folder per day and symbol."""
+    """Promote landed minute bars into the curated area, a folder per day and symbol.
+
+    A day that lands again is replaced whole, so a symbol it no longer has leaves no rows.
+    """
     out = out_dir or run_dir(spark, "land_minute_bars")
     landed = land_minute_bars(read_table(spark, root, "minute_bars"))
-    write_partitioned(landed, f"{out}/curated", ["day", "symbol"])
-    return spark.read.schema(landed.schema).parquet(f"{out}/curated").select("symbol", "day", "ts", "open", "high", "low", "close", "volume")
+    before = stored_partitions(spark, f"{out}/curated", "day date, symbol string")
+    replaced = before.join(landed.select("day").distinct(), "day", "left_semi")
+    write_partitioned(landed, f"{out}/curated", ["day", "symbol"], replaced)
+    return read_partitioned(spark, f"{out}/curated", landed.schema).select("symbol", "day", "ts", "open", "high", "low", "close", "volume")
 
 
 def run_minute_bar_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

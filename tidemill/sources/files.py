@@ -15,9 +15,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    """CSV with a declared schema; empty cells are null, malformed cells null."""
-    return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False, glob: str | None = None) -> DataFrame:
+    """CSV with a declared schema; empty cells are null, malformed cells null.
+
+    With ``glob``, every file whose name matches it, anywhere below ``path``.
+    """
+    reader = spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
+    if glob:
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+    return reader.csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,16 +64,17 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], covering: Dat
     )
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """A table that ``write_partitioned`` wrote with ``covering``."""
-    return spark.read.parquet(path).where("NOT filler").drop("filler")
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A table that ``write_partitioned`` wrote with ``covering``; ``schema`` keeps partition values from being guessed."""
+    reader = spark.read if schema is None else spark.read.schema(T.StructType([*schema, T.StructField("filler", T.BooleanType())]))
+    return reader.parquet(path).where("NOT filler").drop("filler")
 
 
 def stored_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The partitions that a table has so far (columns as in ``schema``); none if it does not exist yet."""
     names = T.StructType.fromDDL(schema).names
     try:
-        return spark.read.parquet(path).select(*names).distinct()
+        return spark.read.schema(schema).parquet(path).select(*names).distinct()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -8,19 +8,34 @@ tables. Topics stay at-least-once and carry the batch id.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
-def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into ``path/batch_id=<id>``, replacing that batch only."""
+class PlannedStop(Exception):
+    """Raised by a micro-batch handler to end its stream before that batch."""
+
+
+def run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for a stream to end; a ``PlannedStop`` is no failure."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ not in str(error):
+            raise
+
+
+def write_batch_table(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write one micro-batch into ``path/batch_id=<id>``, replacing that batch only; with ``by``, in folders by those columns below it."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *by)
         .parquet(path)
     )
 

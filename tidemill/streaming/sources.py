@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+BYTES_PER_BATCH = 16 << 30
+OFFSETS_PER_BATCH = 50_000_000
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
     """Subscribe to a Kafka topic: ``msg_offset, msg_partition, msg_ts, msg_key, value`` as text.
 
@@ -17,7 +21,7 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("includeHeaders", "true")
+        .option("maxOffsetsPerTrigger", OFFSETS_PER_BATCH)
         .load()
     )
     return raw.select(
@@ -29,11 +33,12 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
     )
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose name matches ``name`` (a glob)."""
-    pattern = name if any(ch in name for ch in "*?[") else name
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None, max_bytes: int = BYTES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files of ``folder`` whose name matches ``name`` (a glob).
+
+    A backlog is read in several micro-batches of up to ``max_files`` files or, by default, ``max_bytes``.
+    """
+    schema = spark.read.option("pathGlobFilter", name).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", max_bytes)
+    return reader.option(*limit).parquet(folder)
