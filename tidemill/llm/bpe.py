@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.common import commonest, small_slices, stored
+from tidemill.llm.common import commonest, keep_batches_small, stored
 from tidemill.sources import read_table
 
 # The split pattern published with the 50k byte-level vocabulary, its first
@@ -128,13 +128,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     a task forgets its words when it has ``WORDS_REMEMBERED``. Rows that repeat an
     id each get a row; other columns are ignored.
     """
+    keep_batches_small(docs)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, "text", ranks))
     kind = docs.schema["id"].dataType.simpleString()
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matches, codes = regex.compile(PATTERN).findall, _Codes(known.value)
-        for batch in (part for whole in batches for part in small_slices(whole)):
+        for batch in batches:
             coded, new, restarts = [], [], []
             for text in batch.column(1).to_pylist():
                 restarts.append(len(codes) - codes.known > WORDS_REMEMBERED)
@@ -148,7 +149,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = list(known.value.values())
-        for batch in (part for whole in batches for part in small_slices(whole)):
+        for batch in batches:
             texts = []
             for codes, new, restart in zip(*(column.to_pylist() for column in batch.columns[1:])):
                 if restart:

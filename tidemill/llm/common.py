@@ -54,15 +54,9 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
-def small_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A batch in parts of about ``BYTES_AT_ONCE`` at most, of one row at least."""
-    rows = max(1, batch.num_rows * BYTES_AT_ONCE // max(BYTES_AT_ONCE, batch.nbytes))
-    for start in range(0, max(1, batch.num_rows), rows):
-        part = batch.slice(start, rows)
-        if part.num_rows > 1 and part.nbytes > 2 * BYTES_AT_ONCE:  # long rows lie together here
-            yield from small_slices(part)
-        else:
-            yield part
+def keep_batches_small(df: DataFrame) -> None:
+    """Let the session hand rows to Python ``BYTES_AT_ONCE`` at a time, so that long texts don't add up in a worker."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_AT_ONCE))
 
 
 def map_rows(
@@ -72,14 +66,15 @@ def map_rows(
 
     ``make`` runs once in each task and returns the function of the other
     inputs' values; what it loads (a tokenizer, a table) is then shared by the
-    task's rows. Rows become Python values a few megabytes at a time.
+    task's rows. No more than one batch of a few megabytes is in memory.
     """
+    keep_batches_small(df)
     df = df.select(*inputs)
     schema = T.StructType([df.schema[0], *(T.StructField(name, kind) for name, kind in outputs)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, kinds = make(), None
-        for batch in (part for whole in batches for part in small_slices(whole)):
+        for batch in batches:
             if kinds is None:
                 kinds = [T_ARROW[kind] for _, kind in outputs]
             rows = [row(*values) for values in zip(*(c.to_pylist() for c in batch.columns[1:]))]
