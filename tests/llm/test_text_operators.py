@@ -119,6 +119,14 @@ def test_decontamination(spark, docs):
     assert decontaminate.drop_contaminated(rows.where("doc_id >= 100"), benchmark.limit(0)).count() == 3
 
 
+def test_benchmark_items_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "Some plain words, then more", 7)], "doc_id long, text string, hit int")
+    items = spark.createDataFrame([(None, "plain words"), (5, "more")], "item_id long, text string")
+    found = decontaminate.contamination(docs, items).first()
+    assert (found.n_hit, found.n_items, found.contaminated) == (3, 1, True)
+    assert tuple(decontaminate.cut_spans(docs, items).first()) == (1, "Some then ", 7)
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     words = lambda tag, n: " ".join(f"{tag}{i}" for i in range(n))
     a, b, c = words("a", 25), words("b", 25), words("c", 60)

@@ -43,7 +43,8 @@ def find_windows(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     Every window of every text is hashed and looked up among the benchmark's
     windows; a match counts only if the words themselves are equal. Up to
     ``BROADCAST_WINDOWS`` benchmark windows are sent to all tasks; more are joined
-    by a shuffle. Each row gets a result, repeated ids and null texts too.
+    by a shuffle. Each row gets a result, repeated ids and null texts too. The words of
+    an item without an id are hit like any other, but it is not listed among the items.
     """
     windows = benchmark_windows(benchmark, window_words)
     lengths = [row.length for row in windows.groupBy("length").count().orderBy("length").collect()]
@@ -67,7 +68,7 @@ def find_windows(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     places = hashed.select("row", "doc_id", "n_words", "begin", "words", F.inline_outer(F.concat(itself, *map(marks, lengths))))
     found = places.join(windows, (F.col("found") == F.col("mark")) & (F.col("span") == F.col("length")), "left")
     same = F.slice("words", F.greatest("at", F.lit(1)), F.col("span")) == F.col("window")
-    hits = found.where((F.col("at") == 0) | (F.col("item").isNotNull() & same))
+    hits = found.where((F.col("at") == 0) | (F.col("mark").isNotNull() & same))
     start = F.col("begin") + F.col("at") - 1
     covered = F.when(F.col("at") > 0, F.sequence(start, start + F.col("span") - 1))
     return (
@@ -111,10 +112,11 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_
     The rest of the text keeps its case and punctuation. Ids must be unique.
     """
     found = find_windows(docs, benchmark, window_words).where("size(hit) > 0").select(F.col("doc_id").alias("cut_id"), "hit")
-    pieces = F.regexp_extract_all("text", F.lit(f"(?:^[^{WORD}]+)?[{WORD}]+[^{WORD}]*"), F.lit(0))
-    left = F.array_join(F.filter(pieces, lambda piece, at: ~F.array_contains("hit", at)), "")
-    joined = docs.join(found, docs.doc_id == found.cut_id, "left")
-    return joined.withColumn("text", F.when(F.col("hit").isNull(), F.col("text")).otherwise(left)).select(*docs.columns)
+    pieces = F.regexp_extract_all(docs["text"], F.lit(f"(?:^[^{WORD}]+)?[{WORD}]+[^{WORD}]*"), F.lit(0))
+    left = F.array_join(F.filter(pieces, lambda piece, at: ~F.array_contains(found["hit"], at)), "")
+    joined = docs.join(found, docs["doc_id"] == found["cut_id"], "left")
+    text = F.when(found["hit"].isNull(), docs["text"]).otherwise(left).alias("text")
+    return joined.select(*(text if name == "text" else docs[name] for name in docs.columns))
 
 
 def run_contamination(spark: SparkSession, root: str) -> DataFrame:
