@@ -20,7 +20,9 @@ CASES = [
     (logs.run_country_running_count, logs.COUNTRY_RUNNING_COUNT_SQL),
     (logs.run_country_tumbling_count, logs.COUNTRY_TUMBLING_COUNT_SQL),
     (logs.run_suspicious_accounts, logs.SUSPICIOUS_ACCOUNTS_SQL),
+    (logs.run_account_activity, logs.ACCOUNT_ACTIVITY_SQL),
     (payments.run_payment_routing, payments.PAYMENT_ROUTING_SQL),
+    (payments.run_fraud_rings, payments.FRAUD_RINGS_SQL),
 ]
 
 
@@ -239,3 +241,73 @@ def test_running_count_resumes_from_checkpoint(spark, data_dir, tmp_path):
     kept = logs.read_running_counts(spark, out)
     want = running_count(decode_logs(table))
     assert kept.exceptAll(want).count() == 0 and want.exceptAll(kept).count() == 0
+
+
+def test_account_activity_across_batches_and_a_failure(spark, tmp_path, monkeypatch):
+    """Made-up messages, one file a batch: an event delivered again later, a late one, and a batch that fails after writing."""
+    import os
+
+    from pyspark.errors import StreamingQueryException
+
+    from tidemill.streaming.sources import disk_state_session, stream_table
+
+    day = 1_700_000_000
+    batches = [
+        [(0, _log(1, "US", day)), (1, _log(2, "DE", day + 50))],
+        [(2, _log(1, "US", day)), (3, _log(3, "FR", day + 10)), (4, '{"event_id": null}')],
+        [(5, _log(2, "NL", day + 50)), (6, _log(4, "US", day + 1))],
+    ]
+    (tmp_path / "topic").mkdir()
+    for i, rows in enumerate(batches):
+        target = tmp_path / "topic" / f"part{i}.parquet"
+        spark.createDataFrame(rows, "msg_offset long, value string").toPandas().to_parquet(target)
+        os.utime(target, (day + i, day + i))  # files are read oldest first
+    out, write = str(tmp_path / "out"), logs.write_batch_table
+
+    def fail_after_writing(df, path, batch_id, by=()):
+        write(df, path, batch_id, by)
+        if batch_id == 1:
+            raise OSError("made-up failure")
+
+    def run():
+        logs.account_activity_stream(spark, stream_table(disk_state_session(spark), str(tmp_path / "topic"), "*.parquet", max_files=1), out)
+
+    monkeypatch.setattr(logs, "write_batch_table", fail_after_writing)
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert [r.events for r in logs.read_account_activity(spark, out).collect()] == [3]
+    monkeypatch.setattr(logs, "write_batch_table", write)
+    run()
+    (row,) = logs.read_account_activity(spark, out).collect()
+    assert (row.account_id, row.events, row.event_id, row.location_country) == (684, 4, f"{2:032d}", "NL")
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_groups_tie_long_chains_and_hubs(spark, seed):
+    """Made-up links: a chain of 60, a hub, links to itself and the empty text, against a plain search."""
+    import random
+
+    from tidemill.operators.groups import connected_groups
+
+    rng = random.Random(seed)
+    names = [f"n{i}" for i in range(60)]
+    rng.shuffle(names)
+    links = [*zip(names, names[1:]), *(("hub", f"h{i}") for i in range(50)), ("self", "self"), ("", "é"), ("é", "É")]
+    links = [pair if rng.random() < 0.5 else pair[::-1] for pair in links * 2]
+    group = {name: {name} for pair in links for name in pair}
+    for a, b in links:
+        if group[a] is not group[b]:
+            joined = group[a] | group[b]
+            group.update(dict.fromkeys(joined, joined))
+    found = connected_groups(spark.createDataFrame(links, "a string, b string"), "account", "ring")
+    rows = [tuple(r) for r in found.collect()]
+    assert sorted(rows) == sorted((name, min(members)) for name, members in group.items())
+
+
+def test_fraud_rings_take_text_parties_only(spark):
+    """Made-up payments: a quoted amount, a small one, a numeric party and a missing one do not tie accounts."""
+    pay = lambda source, target, amount="950": f'{{"source": {source}, "target": {target}, "amount": {amount}}}'
+    values = [pay('"a"', '"b"'), pay('"c"', '"b"'), pay('"d"', '"a"', '"950"'), pay('"e"', '"a"', "899.99"), pay("7", '"a"'),
+              '{"source": "f", "amount": 950}', pay('"A"', '"A"'), pay('"A "', '""'), "cut off {", None]
+    rows = payments.fraud_rings(_msgs(spark, values)).collect()
+    assert {tuple(r) for r in rows} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("A", "A", 1), ("A ", "", 2), ("", "", 2)}

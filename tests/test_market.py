@@ -19,6 +19,7 @@ CASES = [
     (market.run_quote_analytics_asof, market.QUOTE_ANALYTICS_ASOF_SQL),
     (market.run_trades_clustered_layout, market.EOD_TRADES_SQL),
     (market.run_trade_minute_bars, market.TRADE_MINUTE_BARS_SQL),
+    (market.run_trade_execution_quality, market.TRADE_EXECUTION_QUALITY_SQL),
     (market.run_quote_restatements, market.QUOTE_RESTATEMENTS_SQL),
 ]
 
@@ -113,3 +114,27 @@ def test_on_time_lines_leave_nothing_to_restate(spark):
     assert market.quote_restatements(events.where("line_id < 4")).isEmpty()
     # A trade that comes a day late changes its own day; the next day's run already knew it.
     assert [(r.event_seq_nb, r.change) for r in market.quote_restatements(events).collect()] == [(2, "changed")]
+
+
+def test_best_bid_and_offer_of_all_exchanges(spark):
+    """Made-up quotes: a withdrawn bid hides the older one, later quotes and other symbols do not count, nulls are equal."""
+    import datetime as dt
+    from decimal import Decimal
+
+    day, at = dt.date(2024, 3, 4), lambda minute: dt.datetime(2024, 3, 4, 10, minute)
+    quotes = [
+        (day, "AAA", "X", at(1), 1, "10.1", "10.5"), (day, "AAA", "X", at(2), 2, None, "10.4"), (day, "AAA", None, at(1), 1, "9.9", "0"),
+        (day, "AAA", "Y", at(5), 1, "20", "20.1"), (day, None, "X", at(1), 1, "5", "6"),
+    ]
+    trades = [(day, "AAA", "X", at(0)), (day, "AAA", "Z", at(1)), (day, "AAA", "Z", at(3)), (day, None, "X", at(3)), (day, "BBB", "X", at(3))]
+    money = lambda rows: [(*row[:5], *[None if v is None else Decimal(v) for v in row[5:]]) for row in rows]
+    quotes = spark.createDataFrame(
+        money(quotes), "trade_dt date, symbol string, exchange string, event_tm timestamp, event_seq_nb int, bid_pr decimal(7,3), ask_pr decimal(7,3)")
+    trades = spark.createDataFrame(
+        [(*t, 1, None, Decimal("10.45")) for t in trades],
+        "trade_dt date, symbol string, exchange string, event_tm timestamp, event_seq_nb int, execution_id string, trade_pr decimal(7,3)")
+    got = {(r.symbol, r.event_tm.minute): tuple(None if v is None else float(v) for v in r[7:]) for r in market.trade_execution_quality(trades, quotes).collect()}
+    assert got == {
+        ("AAA", 0): (None, None, None, None), ("AAA", 1): (10.1, 10.5, 0.3, 0.0), ("AAA", 3): (9.9, 10.4, 0.6, 1.0),
+        (None, 3): (5.0, 6.0, 9.9, 1.0), ("BBB", 3): (None, None, None, None),
+    }

@@ -72,3 +72,40 @@ def test_a_symbol_missing_from_a_rerun_leaves_no_rows(spark, tmp_path):
         spark.createDataFrame(bars, columns).write.parquet(str(tmp_path / name / "minute_bars.parquet"))
         out = prices.run_land_minute_bars(spark, str(tmp_path / name), str(tmp_path / "out"))
     assert {(r.symbol, r.day.day) for r in out.collect()} == {("AAA", 2), ("BBB", 3)}
+
+
+def test_return_correlations_match_sql(spark, data_dir):
+    root = f"{data_dir}/sf0.1"  # the smaller tables have a single symbol
+    assert assert_same_rows(prices.run_return_correlations(spark, root), root, prices.RETURN_CORRELATIONS_SQL) > 0
+
+
+def test_correlations_over_many_blocks(spark):
+    """Made-up series with gaps: every pair once, whatever the blocks, equal to a plain computation."""
+    import numpy as np
+
+    from tidemill.operators.correlation import correlate_pairs
+
+    rng = np.random.default_rng(7)
+    series = {f"s{i}": {d: float(v) for d, v in enumerate(rng.normal(size=40)) if rng.random() < 0.7} for i in range(9)}
+    series |= {"flat": {d: 0.1 + d * 1e-17 for d in range(40)}, "none": {}, "one": {3: 1.0}, "Z é": {d: 1e200 * d for d in range(5)}}
+    frame = spark.createDataFrame([(k, list(v.items())) for k, v in series.items()], "name string, points array<struct<day:int,value:double>>")
+    for per_block in (2, 64):
+        got = {(r.a, r.b): (r.days, r.correlation) for r in correlate_pairs(frame, per_block).collect()}
+        assert len(got) == len(series) * (len(series) - 1) // 2
+        for (a, b), (days, found) in got.items():
+            common = sorted(series[a].keys() & series[b].keys())
+            assert a < b and days == len(common)
+            if days < 2 or "flat" in (a, b):
+                assert found is None
+            else:
+                scaled = [[series[n][d] / max(map(abs, series[n].values())) for d in common] for n in (a, b)]
+                assert found == pytest.approx(np.corrcoef(scaled)[0, 1], abs=1e-9)
+
+
+def test_returns_skip_unusable_prices(spark):
+    """Made-up bars: no return next to a zero, infinite, missing or NaN price; a repeated bar counts once."""
+    prices_of = [1.0, 2.0, 2.0, 0.0, 3.0, float("inf"), 3.0, float("nan"), 4.0, None, 4.0, 5.0]
+    days = [1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 10, 20]
+    frame = spark.createDataFrame([("A", f"2024-01-{d:02d}", p) for d, p in zip(days, prices_of)], "symbol string, date string, adj_close double")
+    rows = prices.daily_returns(frame.withColumn("date", frame.date.cast("date"))).collect()
+    assert {r.date.day: r["return"] for r in rows if r["return"] is not None} == {2: 1.0, 20: 0.25}

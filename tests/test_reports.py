@@ -15,6 +15,7 @@ CASES = [
     (reports.run_popular_events, reports.POPULAR_EVENTS_SQL),
     (reports.run_error_line_count, reports.ERROR_LINE_COUNT_SQL),
     (reports.run_error_messages, reports.ERROR_MESSAGES_SQL),
+    (reports.run_recurring_errors, reports.RECURRING_ERRORS_SQL),
     (audits.run_check_unique_keys, audits.CHECK_UNIQUE_KEYS_SQL),
     (audits.run_check_references, audits.CHECK_REFERENCES_SQL),
 ]
@@ -87,3 +88,37 @@ def test_make_year_report_round_trips_awkward_makes(spark, out_dir):
     back = spark.read.schema("make_year string, n bigint").option("header", True).option("multiLine", True).csv(
         f"{out_dir}/r")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+
+
+def test_vehicle_history_from_csv_records(spark, tmp_path):
+    """Made-up incidents with awkward text, a repeated record, an unknown type and equal dates, read from headerless CSV."""
+    text = 'said "stop",\r\nthen C:\\ "'
+    rows = [
+        (3, "A", "V1", None, None, None, "2020-01-02", text), (2, "R", "V1", None, None, None, "2020-01-02", None),
+        (1, "I", "V1", "Norvik", "N1", 2015, "2019-05-01", ""), (1, "I", "V1", "Norvik", "N1", 2015, "2019-05-01", ""),
+        (4, "x", "v1", None, None, None, "2021-01-01", " kept "),
+    ]
+    frame = spark.createDataFrame(rows, reports.INCIDENT_RECORD)
+    frame.write.options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "records"))
+    got = {r.vin: (*r[1:7], [tuple(i) for i in r.history]) for r in reports.run_vehicle_history(spark, str(tmp_path / "records")).collect()}
+    assert got == {
+        "V1": ("Norvik", "N1", 2015, 1, 1, 1, [("2019-05-01", "I", ""), ("2020-01-02", "R", None), ("2020-01-02", "A", text)]),
+        "v1": (None, None, None, 0, 0, 0, [("2021-01-01", "x", " kept ")]),
+    }
+
+
+def test_errors_that_differ_in_numbers_are_one(spark):
+    """Made-up log lines: numbers, a line without a time, an impossible date, a path without folders."""
+    import datetime as dt
+
+    rows = [
+        ("logs/d/t/1/a.log", 1, "[2024-01-02 10:00:00,250] {x.py:1} ERROR - lost row 17 of 20 - again"),
+        ("logs/d/t/1/a.log", 2, "[2024-01-01 10:00:00,000] {x.py:1} ERROR - lost row 5 of 6 - again"),
+        ("logs/d/t/2/b.log", 1, "[2024-02-30 10:00:00,000] {x.py:1} ERROR - lost row 5 of 6 - again"),
+        ("c.log", 1, "state is ERROR"),
+    ]
+    got = {tuple(r) for r in reports.recurring_errors(spark.createDataFrame(rows, "file_path string, line_no int, value string")).collect()}
+    assert got == {
+        ("d", "t", "lost row # of # - again", 3, 2, dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 2, 10, 0, 0, 250000)),
+        (None, None, "state is ERROR", 1, 1, None, None),
+    }

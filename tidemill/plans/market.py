@@ -54,6 +54,7 @@ TRADE_ORDER = ["event_tm", "event_seq_nb", "exchange", "execution_id"]
 MOVING_ROWS = 30
 MOVING_SPAN_SECONDS = 30 * 60
 AVG_TYPE = T.DecimalType(11, 7)
+SPREAD_TYPE = T.DecimalType(8, 3)
 
 
 # ---------------------------------------------------------------- stage plans
@@ -227,6 +228,37 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     )
 
 
+def trade_execution_quality(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each trade against the best bid and offer that all exchanges together showed at that time.
+
+    Every exchange counts with its latest quote of the symbol and day at or before the trade;
+    a price there that is null or not above 0 is no bid or offer. Quotes are carried forward per
+    exchange to the distinct trade times of their symbol, so a task holds neither all trades
+    nor all quotes of a busy symbol. A market has a handful of exchanges, which bounds the times looked up.
+    """
+    newest = quotes.groupBy("trade_dt", "symbol", "exchange", "event_tm").agg(
+        F.max(F.struct("event_seq_nb", "bid_pr", "ask_pr")).alias("_newest")
+    ).select("trade_dt", "symbol", "exchange", "event_tm", "_newest.bid_pr", "_newest.ask_pr")
+    # Exchanges are gathered as structs, since a set of plain values leaves out null.
+    exchanges = quotes.groupBy("trade_dt", "symbol").agg(F.collect_set(F.struct("exchange")).alias("_exchanges"))
+    times = join_equal(trades.select("trade_dt", "symbol", "event_tm").distinct(), exchanges, ["trade_dt", "symbol"])
+    shown = asof_carry(
+        times.select("trade_dt", "symbol", "event_tm", F.inline("_exchanges")), newest,
+        ["trade_dt", "symbol", "exchange"], "event_tm", "event_tm", [], ["bid_pr", "ask_pr"], "_quote",
+    )
+    bid, ask = F.col("_quote.bid_pr"), F.col("_quote.ask_pr")
+    best = shown.groupBy("trade_dt", "symbol", "event_tm").agg(
+        F.max(F.when(bid > 0, bid)).alias("best_bid_pr"), F.min(F.when(ask > 0, ask)).alias("best_ask_pr")
+    )
+    price, best_bid, best_ask = F.col("trade_pr"), F.col("best_bid_pr"), F.col("best_ask_pr")
+    complete = price.isNotNull() & best_bid.isNotNull() & best_ask.isNotNull()
+    return join_equal(trades.select(*TRADE_KEY, "trade_pr"), best, ["trade_dt", "symbol", "event_tm"]).select(
+        *TRADE_KEY, "trade_pr", "best_bid_pr", "best_ask_pr",
+        F.abs(price + price - best_bid - best_ask).cast(SPREAD_TYPE).alias("effective_spread"),
+        F.when(complete, (price > best_ask) | (price < best_bid)).alias("traded_through"),
+    )
+
+
 ANALYTICS_VALUES = ["bid_pr", "ask_pr", "last_trade_pr", "last_mov_avg_pr", "bid_pr_mv", "ask_pr_mv"]
 
 
@@ -338,6 +370,9 @@ class MarketBatch:
     def minute_bars(self, trades: DataFrame, days: Collection[dt.date] | None = None) -> DataFrame:
         return self._publish_days("minute_bars", minute_bars(_on(trades, days)), days)
 
+    def execution_quality(self, trades: DataFrame, quotes: DataFrame, days: Collection[dt.date] | None = None) -> DataFrame:
+        return self._publish_days("execution_quality", trade_execution_quality(_on(trades, days), _on(quotes, days)), days)
+
     def _trade_days(self, file_days: Collection[dt.date]) -> set[dt.date]:
         """The trade days that the stored events of some file days belong to."""
         try:
@@ -440,6 +475,14 @@ def run_trade_minute_bars(spark: SparkSession, root: str, out_dir: str | None =
     return batch.minute_bars(batch.correct_trades()).select("trade_dt", "symbol", "ts", "open", "high", "low", "close", "volume")
 
 
+def run_trade_execution_quality(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every corrected trade against the best bid and offer of its time, stored by day."""
+    batch, _ = _batch(spark, root, "trade_execution_quality", out_dir)
+    return batch.execution_quality(*batch.correct()).select(
+        *TRADE_KEY, "trade_pr", "best_bid_pr", "best_ask_pr", "effective_spread", "traded_through"
+    )
+
+
 def run_quote_restatements(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Published quote analytics that late lines and corrections have since made stale."""
     return quote_restatements(_batch(spark, root, "quote_restatements", out_dir)[1])
@@ -638,6 +681,25 @@ FROM t WHERE trade_pr IS NOT NULL GROUP BY ALL
 """
 
 
+TRADE_EXECUTION_QUALITY_SQL = """
+WITH t AS (""" + EOD_TRADES_SQL + """),
+q AS (""" + EOD_QUOTES_SQL + """),
+times AS (SELECT DISTINCT trade_dt, symbol, event_tm FROM t),
+shown AS (
+  SELECT times.*, q.bid_pr, q.ask_pr
+  FROM times JOIN q ON q.trade_dt = times.trade_dt AND q.symbol IS NOT DISTINCT FROM times.symbol AND q.event_tm <= times.event_tm
+  QUALIFY row_number() OVER (PARTITION BY times.trade_dt, times.symbol, times.event_tm, q.exchange
+                             ORDER BY q.event_tm DESC, q.event_seq_nb DESC) = 1),
+best AS (SELECT trade_dt, symbol, event_tm, max(bid_pr) FILTER (WHERE bid_pr > 0) AS bid, min(ask_pr) FILTER (WHERE ask_pr > 0) AS ask
+         FROM shown GROUP BY ALL)
+SELECT t.trade_dt, t.symbol, t.exchange, t.event_tm, t.event_seq_nb, t.execution_id, t.trade_pr,
+       bid AS best_bid_pr, ask AS best_ask_pr, CAST(abs(2 * t.trade_pr - bid - ask) AS DECIMAL(8,3)) AS effective_spread,
+       CASE WHEN t.trade_pr IS NOT NULL AND bid IS NOT NULL AND ask IS NOT NULL
+            THEN t.trade_pr > ask OR t.trade_pr < bid END AS traded_through
+FROM t LEFT JOIN best b ON b.trade_dt = t.trade_dt AND b.symbol IS NOT DISTINCT FROM t.symbol AND b.event_tm = t.event_tm
+"""
+
+
 def _known_within(sql: str, days: int) -> str:
     """One of the statements above over the lines delivered up to ``days`` days after each trade day."""
     return sql.replace("FROM e WHERE partition", f"FROM e WHERE file_date <= trade_dt + {days} AND partition")

@@ -1,11 +1,14 @@
-"""Payment routing job over the payments topic."""
+"""Jobs over the payments topic: routing, and the rings of accounts behind flagged payments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemill.operators.groups import connected_groups
 from tidemill.session import run_dir
-from tidemill.streaming.payments import route_payments
+from tidemill.sources.files import read_table
+from tidemill.streaming.payments import payment_parties, route_payments
 from tidemill.streaming.sinks import run_available, write_batch_table, write_topic
 from tidemill.streaming.sources import stream_table
 
@@ -30,6 +33,21 @@ def run_payment_routing(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/routed").select("msg_offset", "route", "value")
 
 
+def fraud_rings(messages: DataFrame) -> DataFrame:
+    """The groups of accounts that payments flagged as fraud tie together, directly or through others.
+
+    One row per account of such a payment; a ring is named by its smallest account.
+    """
+    flagged = route_payments(messages).where(F.col("route") == "fraud")
+    rings = connected_groups(payment_parties(flagged), "account", "ring")
+    sizes = rings.groupBy("ring").agg(F.count(F.lit(1)).alias("ring_accounts"))
+    return rings.join(sizes, "ring").select("account", "ring", "ring_accounts")
+
+
+def run_fraud_rings(spark: SparkSession, root: str) -> DataFrame:
+    return fraud_rings(read_table(spark, root, "payment_msgs"))
+
+
 # ---------------------------------------------------------------- the same questions in SQL (DuckDB)
 
 PAYMENT_ROUTING_SQL = """
@@ -41,3 +59,13 @@ SELECT msg_offset,
        value
 FROM (SELECT *, CASE WHEN json_valid(value) THEN value ELSE 'null' END AS j FROM payment_msgs)
 """
+
+FRAUD_RINGS_SQL = """
+WITH RECURSIVE fraud AS (
+  SELECT json_extract_string(value, '$.source') AS a, json_extract_string(value, '$.target') AS b
+  FROM (""" + PAYMENT_ROUTING_SQL + """)
+  WHERE route = 'fraud' AND json_type(value, '$.source') = 'VARCHAR' AND json_type(value, '$.target') = 'VARCHAR'),
+links AS (SELECT a, b FROM fraud UNION SELECT b, a FROM fraud UNION SELECT a, a FROM fraud UNION SELECT b, b FROM fraud),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b)
+SELECT a AS account, min(b) AS ring, count(*) AS ring_accounts FROM reach GROUP BY a
+"""

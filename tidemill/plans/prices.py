@@ -8,9 +8,10 @@ carries the symbol: ``file_name, ts, open, high, low, close, volume``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemill.operators.correlation import correlate_pairs
 from tidemill.operators.stats import describe_by, pearson, percent_where, round_money
 from tidemill.session import run_dir
 from tidemill.sources.files import read_csv, read_partitioned, read_table, stored_partitions, write_partitioned
@@ -73,6 +74,26 @@ def describe_daily_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """``symbol``, ``date`` and the day's return on the adjusted close of the bar before; null where either price is not a finite number above 0."""
+    price, in_order = F.col("adj_close"), Window.partitionBy("symbol").orderBy("date")
+    usable = F.when((price > 0) & (price < F.lit(float("inf"))), price)  # NaN counts as greater than infinity
+    days = bars.select("symbol", "date", usable.alias("price")).dropDuplicates(["symbol", "date"])
+    return days.select("symbol", "date", (F.col("price") / F.lag("price").over(in_order) - 1).alias("return"))
+
+
+def return_correlations(bars: DataFrame) -> DataFrame:
+    """How the daily returns of every two symbols move together, over the dates on which both have one.
+
+    A symbol's history has at most one bar a day, which bounds the array that stands for it.
+    """
+    point = F.struct(F.unix_date("date").alias("day"), F.col("return").alias("value"))
+    series = daily_returns(bars).groupBy(F.col("symbol").alias("name")).agg(
+        F.collect_list(F.when(F.col("return").isNotNull(), point)).alias("points")
+    )
+    return correlate_pairs(series).withColumnsRenamed({"a": "symbol_a", "b": "symbol_b"})
+
+
 def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV files with inferred types; one row per column: name, type, position."""
     df = spark.read.option("header", True).option("inferSchema", True).csv(path)
@@ -174,6 +195,10 @@ def run_percent_high_above(spark: SparkSession, root: str) -> DataFrame:
     return percent_high_above(_bars(spark, root))
 
 
+def run_return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return return_correlations(read_table(spark, root, "daily_bars"))
+
+
 def run_high_volume_correlation(spark: SparkSession, root: str) -> DataFrame:
     return high_volume_correlation(_bars(spark, root))
 
@@ -263,3 +288,15 @@ FROM keys k CROSS JOIN names LEFT JOIN v ON v.symbol IS NOT DISTINCT FROM k.symb
   AND v.field = names.field
 GROUP BY ALL
 """
+
+RETURN_CORRELATIONS_SQL = """
+WITH bars AS (SELECT DISTINCT symbol, date, CASE WHEN isfinite(adj_close) AND adj_close > 0 THEN adj_close END AS price FROM daily_bars),
+r AS (SELECT symbol, date, price / lag(price) OVER (PARTITION BY symbol ORDER BY date) - 1 AS ret FROM bars),
+s AS (SELECT DISTINCT symbol FROM bars),
+common AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.ret AS x, b.ret AS y
+         FROM r a JOIN r b ON b.date = a.date AND a.symbol < b.symbol WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(x) AS days,
+       CASE WHEN count(x) >= 2 AND max(x) > min(x) AND max(y) > min(y) THEN corr(x, y) END AS correlation
+FROM s a JOIN s b ON a.symbol < b.symbol LEFT JOIN common ON symbol_a = a.symbol AND symbol_b = b.symbol
+GROUP BY ALL
+"""

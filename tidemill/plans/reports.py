@@ -3,7 +3,7 @@ task-log errors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import has_token, make_key
@@ -55,6 +55,48 @@ def run_accidents_by_make_year(spark: SparkSession, root: str, out_dir: str | No
         f"{out}/report")
 
 
+INCIDENT_RECORD = (
+    "incident_id bigint, incident_type string, vin string, make string, model string, year int, incident_date string, description string"
+)
+
+
+def read_incident_records(spark: SparkSession, path: str) -> DataFrame:
+    """Incidents delivered as headerless CSV records, every text exactly as sent.
+
+    Quotes inside a value are doubled, quoted values may hold line breaks, and nothing
+    between two commas is null while two quotes are an empty text. Spark would read both as null if
+    its null marker were the empty text, so the marker is a character that no value holds.
+    """
+    exact = {"escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
+    return spark.read.schema(INCIDENT_RECORD).options(**exact).csv(path)
+
+
+def vehicle_history(incidents: DataFrame) -> DataFrame:
+    """One row per vehicle: make, model and year, how often it was sold, damaged and repaired, and its incidents in order.
+
+    Copies of an incident collapse in each task, before the one shuffle by VIN. The
+    counts come from the collected history, so each incident is held once.
+    """
+    incident = F.struct("incident_date", "incident_id", "incident_type", "description")
+    vehicles = incidents.groupBy("vin").agg(
+        *[F.max(c).alias(c) for c in ("make", "model", "year")], F.sort_array(F.collect_set(incident)).alias("_incidents")
+    )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("_incidents", lambda i: i["incident_type"] == kind)).cast("long")
+
+    entry = lambda i: F.struct(*[i[c].alias(c) for c in ("incident_date", "incident_type", "description")])
+    return vehicles.select(
+        "vin", "make", "model", "year", count("I").alias("sales"), count("A").alias("accidents"), count("R").alias("repairs"),
+        F.transform("_incidents", entry).alias("history"),
+    )
+
+
+def run_vehicle_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history report from a file or folder of headerless CSV incident records."""
+    return vehicle_history(read_incident_records(spark, path))
+
+
 # ---------------------------------------------------------------- answers per month
 
 def answers_per_month(posts: DataFrame) -> DataFrame:
@@ -146,6 +188,32 @@ def error_messages(lines: DataFrame) -> DataFrame:
     return numbered.select("position", "file_path", "line_no", "message")
 
 
+def recurring_errors(lines: DataFrame) -> DataFrame:
+    """Errors that differ only in numbers, counted per task, with the files they occur in and when they were first and last seen.
+
+    The message is the text after the first `` - `` with every run of digits as ``#``. Lines
+    without a valid time at their start count, but say nothing about when.
+    """
+    v, part = F.col("value"), F.split("file_path", "/")
+    text = F.when(v.contains(" - "), F.expr("substring(value, locate(' - ', value) + 3)")).otherwise(v)
+    stamp = F.regexp_extract(v, r"^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})\]", 1)
+    errors = error_lines(lines).select(
+        F.get(part, F.lit(1)).alias("dag"), F.get(part, F.lit(2)).alias("task"), F.regexp_replace(text, "[0-9]+", "#").alias("message"),
+        "file_path", F.translate(stamp, ",", ".").try_cast("timestamp_ntz").alias("seen"),
+    )
+    per_file = errors.groupBy("dag", "task", "message", "file_path").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
+    )
+    return per_file.groupBy("dag", "task", "message").agg(
+        F.sum("lines").alias("lines"), F.count("file_path").alias("files"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+    )
+
+
+def run_recurring_errors(spark: SparkSession, root: str) -> DataFrame:
+    return recurring_errors(read_table(spark, root, "task_log_lines"))
+
+
 def run_error_line_count(spark: SparkSession, root: str) -> DataFrame:
     return error_line_count(read_table(spark, root, "task_log_lines"))
 
@@ -168,6 +236,14 @@ SELECT make || '-' || CAST(year AS VARCHAR) AS make_year, count(*) AS n
 FROM (""" + ACCIDENT_VEHICLE_ROWS_SQL + """) GROUP BY 1
 """
 
+VEHICLE_HISTORY_SQL = """
+SELECT vin, max(make) AS make, max(model) AS model, max(year) AS year,
+       count(*) FILTER (WHERE incident_type = 'I') AS sales, count(*) FILTER (WHERE incident_type = 'A') AS accidents,
+       count(*) FILTER (WHERE incident_type = 'R') AS repairs,
+       list(row(incident_date, incident_type, description) ORDER BY incident_date, incident_id) AS history
+FROM (SELECT DISTINCT * FROM incidents) GROUP BY vin
+"""
+
 ANSWERS_PER_MONTH_SQL = """
 SELECT q.post_id AS question_id, q.creation_date, q.title, a.month, a.cnt
 FROM (SELECT parent_id, CAST(month(creation_date) AS INTEGER) AS month, count(*) AS cnt
@@ -201,3 +277,13 @@ SELECT row_number() OVER (ORDER BY split_part(message, ']', 1) DESC, file_path,
        file_path, line_no, message
 FROM e
 """
+
+RECURRING_ERRORS_SQL = r"""
+SELECT string_split(file_path, '/')[2] AS dag, string_split(file_path, '/')[3] AS task,
+       regexp_replace(CASE WHEN contains(value, ' - ') THEN substr(value, strpos(value, ' - ') + 3) ELSE value END, '[0-9]+', '#', 'g') AS message,
+       count(*) AS lines, count(DISTINCT file_path) AS files, min(seen) AS first_seen, max(seen) AS last_seen
+FROM (SELECT *, TRY_CAST(replace(NULLIF(regexp_extract(
+                value, '^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})\]', 1), ''), ',', '.') AS TIMESTAMP) AS seen
+      FROM task_log_lines)
+WHERE list_contains(string_split(value, ' '), 'ERROR') GROUP BY ALL
+"""

@@ -45,3 +45,17 @@ def tumbling_count_watermarked(timed_stream: DataFrame) -> DataFrame:
     and each window is emitted once, when the watermark passes its end. The
     watermark advances between micro-batches, not between messages."""
     return window_counts(timed_stream.withWatermark("event_time", f"{LATENESS_SECONDS} seconds"))
+
+
+def events_by_account(valid_stream: DataFrame) -> DataFrame:
+    """Per account and event id of a stream: its ``newest`` message, and whether the event ``is_new``.
+
+    Spark keeps one state row per event, without expiry, so an event that is delivered again much
+    later is still known. An event is new in the batch whose time is its only one; a batch's time
+    is part of the checkpoint, so a batch that is repeated after a failure gives the same answer.
+    """
+    newest = F.struct("event_timestamp", "msg_offset", "event_id", "event_type", "location_country")
+    seen = valid_stream.withColumn("batch_time", F.current_timestamp()).groupBy("account_id", "event_id").agg(
+        F.max(newest).alias("newest"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
+    )
+    return seen.select("account_id", "newest", (F.col("first_batch") == F.col("last_batch")).alias("is_new"))

@@ -26,3 +26,11 @@ def payment_route(value: Column, threshold: float = FRAUD_THRESHOLD) -> Column:
 def route_payments(messages: DataFrame, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
     """``msg_offset, route, value``; the payload is passed on unchanged."""
     return messages.select("msg_offset", payment_route(F.col("value"), threshold).alias("route"), "value")
+
+
+def payment_parties(messages: DataFrame) -> DataFrame:
+    """The payments whose ``source`` and ``target`` are both JSON strings, with the two as exact text."""
+    payment = F.try_parse_json(json_object(F.col("value")))
+    sides = messages.select(*[F.variant_get(payment, f"$.{side}", "variant").alias(side) for side in ("source", "target")])
+    both = (F.schema_of_variant("source") == "STRING") & (F.schema_of_variant("target") == "STRING")
+    return sides.where(both).select(*[F.variant_get(side, "$", "string").alias(side) for side in ("source", "target")])

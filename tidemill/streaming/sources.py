@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.session import apply_defaults
 
 BYTES_PER_BATCH = 16 << 30
 OFFSETS_PER_BATCH = 50_000_000
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def disk_state_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state on the executors' disks, for state that grows with the input."""
+    session = spark.newSession()
+    apply_defaults(session)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # reserve no disk for each state partition
+    return session
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
