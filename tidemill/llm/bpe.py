@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from tidemill.llm.common import commonest, keep_batches_small, stored
 from tidemill.sources import read_table
 
-# The split pattern published with the 50k byte-level vocabulary, its first
-# letters' alternatives in front: no two alternatives but the last two can start
-# at the same character, so their order changes nothing but the time.
-PATTERN = r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+# The split pattern published with the 50k byte-level vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_BUCKETS = 8192
 FREQUENT_WORDS = 200_000
 WORDS_REMEMBERED = 200_000
