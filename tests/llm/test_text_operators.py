@@ -201,6 +201,17 @@ def test_language_model_base_scores(docs):
         assert (found[i].n_tokens, found[i].n_known) == (len(text), sum(t in counts for t in text)) and found[i].score < 0
 
 
+def test_states_are_learnt_from_every_text(spark):
+    """Made-up texts of two kinds, each kind with its own 20 words: the fitted model must tell them apart."""
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(20 * (i % 2), 20 * (i % 2) + 20, 30).astype(np.uint16).tobytes() for i in range(240)]
+    coded = spark.createDataFrame(list(enumerate(texts)), "row long, codes binary")
+    model = hmm.fit(coded, np.full(40, 1 / 40))
+    mixed = rng.permutation(40)[:30]
+    one_kind, both = (hmm.log10_likelihoods(symbols, np.array([0]), model)[0] for symbols in (np.arange(30) % 20, mixed))
+    assert one_kind > -30 * log10(25) and both < one_kind - 5
+
+
 def test_chat_round_trip(spark, monkeypatch):
     monkeypatch.setattr(chat, "PART_CHARS", 400)
     said = [*ODD_TEXTS, chat.MARK, "<|", "<\\|endoftext|>", "ends with <"]  # made-up turns with control strings

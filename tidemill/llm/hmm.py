@@ -6,7 +6,6 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ STATES = 6
 OWN_SYMBOL = 16_000
 ENDINGS, ENDING_LETTERS = 4096, 3
 LOOKUP_WORDS = 200_000
-FIRST_DOCS, FIRST_PASSES, FULL_PASSES = 2_000, 12, 2
+PARTS, MOST_PASSES, SETTLED = 12, 10, 0.01
 STRETCH = 128
 END = ""
 WHITE = r"[\x20\x09-\x0D]+"
@@ -106,52 +105,51 @@ def _stretches(coded: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def fit(coded: DataFrame, base: np.ndarray) -> tuple:
     """First-state, move and emission probabilities, learnt from the column ``codes`` of all rows.
 
-    Passes over about ``FIRST_DOCS`` texts find the states; then in each of
-    ``FULL_PASSES`` every task adds up the expected counts of all its texts, and the
-    driver adds the tasks' sums, whose size is that of the model. For learning
-    alone, texts are taken in stretches of ``STRETCH`` tokens, which covers every
-    token and keeps memory bounded.
+    The first ``PARTS`` passes find the states: each takes another part of the texts and
+    updates the model from a running average of the expected counts, so together they learn from every text once.
+    Then passes over all texts follow until no move between states changes by ``SETTLED`` or more, ``MOST_PASSES``
+    at most. In every pass each task adds up the expected counts of its texts, and the driver gets
+    the sum of all tasks, whose size is that of the model. For learning alone, texts are taken in
+    stretches of ``STRETCH`` tokens, which covers every token and keeps memory bounded.
     """
-    n = coded.count()
     random = np.random.default_rng(7)
     emit = base * random.uniform(0.5, 1.5, (STATES, len(base)))
     move = np.full((STATES, STATES), 0.1 / max(1, STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / max(1, STATES - 1))
     model = (np.full(STATES, 1 / STATES), move, emit / emit.sum(1)[:, None])
-    if not n:
-        return model
-
-    def settle(part: pd.DataFrame) -> pd.DataFrame:
-        symbols, starts = _stretches(part.sort_values("row").codes)
-        now = model
-        for _ in range(FIRST_PASSES):
-            now = _updated(_in_batches(symbols, starts, now), base)
-        return pd.DataFrame({"numbers": [np.concatenate([x.ravel() for x in now]).tolist()]})
-
-    share = int(1_000_000 * min(1, FIRST_DOCS / n))
-    few = coded.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < share)
-    settled = few.groupBy().applyInPandas(settle, "numbers array<double>").collect()
-    if settled:
-        model = _unpacked(np.array(settled[0].numbers), len(base))
-    for _ in range(FULL_PASSES):
-        now = coded.sparkSession.sparkContext.broadcast(model)
-
-        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in batches:
-                if batch.num_rows:
-                    found = np.concatenate([x.ravel() for x in _in_batches(*_stretches(batch.column(0).to_pylist()), now.value)])
-                    total = found if total is None else total + found
-            if total is not None:
-                at = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
-
-        sums = coded.select("codes").mapInArrow(add_up, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros(STATES + STATES * STATES + STATES * len(base))
-        counts[sums["at"].to_numpy(int)] = sums.n
-        model = _updated(_unpacked(counts, len(base)), base)
+    average = np.zeros(STATES + STATES * STATES + STATES * len(base))
+    for part in range(PARTS):
+        found = _summed_counts(coded.where(F.pmod(F.xxhash64("row"), F.lit(PARTS)) == part), model, len(base))
+        if found.any():
+            weight = (part + 1) ** -0.6
+            average = (1 - weight) * average + weight * PARTS * found
+            model = _updated(_unpacked(average, len(base)), base)
+    for _ in range(MOST_PASSES):
+        before, model = model, _updated(_unpacked(_summed_counts(coded, model, len(base)), len(base)), base)
+        if np.abs(model[1] - before[1]).max() < SETTLED:
+            break
     return model
 
 
+def _summed_counts(coded: DataFrame, model: tuple, symbols: int) -> np.ndarray:
+    """The expected counts of all rows under ``model``, in one array."""
+    sent = coded.sparkSession.sparkContext.broadcast(model)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                found = np.concatenate([x.ravel() for x in _in_batches(*_stretches(batch.column(0).to_pylist()), sent.value)])
+                total = found if total is None else total + found
+        if total is not None:
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
+
+    sums = coded.select("codes").mapInArrow(add_up, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(STATES + STATES * STATES + STATES * symbols)
+    counts[sums["at"].to_numpy(int)] = sums.n
+    return counts
+
+
 def _in_batches(symbols: np.ndarray, starts: np.ndarray, model: tuple, at_once: int = 2048) -> tuple:
     total = None
     for i in range(0, len(starts), at_once):
