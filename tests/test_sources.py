@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidemill.operators.sets import union_tagged
-from tidemill.sources.files import read_log_tree, write_clustered, write_partitioned
+from tidemill.sources.files import read_log_tree, write_bucketed, write_clustered, write_partitioned
 from tidemill.streaming.sinks import write_text_stream
 
 
@@ -71,3 +71,24 @@ def test_landed_csv_files_get_symbol_and_day(spark, tmp_path):
     assert got == [("AAA", "2024-03-04", 1.5), ("AAA", "2024-03-05", 3.5), ("BBB", "2024-03-04", 2.5)]
     lines = read_lines(spark, str(tmp_path / "landing" / "2024-03-04" / "AAA_data.csv")).collect()
     assert len(lines) == 2 and lines[0]["file_path"].endswith("AAA_data.csv")
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, out_dir):
+    orders = spark.range(600).selectExpr("IF(id % 50 = 0, NULL, id % 40) AS k", "id AS o")
+    people = spark.range(30).selectExpr("id AS k", "concat('p', id) AS name")
+    names = {"bucketed_orders": orders, "bucketed_people": people}
+    broadcast_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, df in names.items():
+            write_bucketed(df, name, f"{out_dir}/{name}", ["k"], 4)
+        stored = [spark.table(name) for name in names]
+        joined, plain = stored[0].join(stored[1], "k", "left"), orders.join(people, "k", "left")
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (joined, stored[0].groupBy("k").count(), plain)]
+        assert ["Exchange" in plan for plan in plans] == [False, False, True]
+        assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
+        assert stored[0].select("_metadata.file_path").distinct().count() <= 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -5,6 +5,7 @@ from tidemill.sources.files import (
     read_lines,
     read_log_tree,
     read_table,
+    write_bucketed,
     write_clustered,
     write_csv,
     write_partitioned,
@@ -15,6 +16,7 @@ __all__ = [
     "read_lines",
     "read_log_tree",
     "read_table",
+    "write_bucketed",
     "write_clustered",
     "write_csv",
     "write_partitioned",

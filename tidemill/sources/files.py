@@ -106,6 +106,20 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], sort_by
     laid.write.mode("errorifexists").parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, by: Sequence[str], buckets: int) -> None:
+    """Store ``df`` below ``path`` as the catalog table ``table``, laid out for repeated joins on ``by``.
+
+    Two tables with equal ``by`` types and ``buckets`` join, and each groups by these columns, without a
+    shuffle. Every bucket is one sorted file, written and later joined by one task: choose ``buckets`` so that
+    one fits a task. Where few keys hold much of a table, a plain shuffle join, which Spark can split, is better.
+    Null keys are kept and share a bucket. An existing table is an error.
+    """
+    (
+        df.repartition(buckets, *by).write.mode("errorifexists").option("path", path)
+        .bucketBy(buckets, *by).sortBy(*by).saveAsTable(table)
+    )
+
+
 def spread_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Spread a narrow scan over the cluster before CPU-heavy per-row work.
 
