@@ -311,3 +311,20 @@ def test_fraud_rings_take_text_parties_only(spark):
               '{"source": "f", "amount": 950}', pay('"A"', '"A"'), pay('"A "', '""'), "cut off {", None]
     rows = payments.fraud_rings(_msgs(spark, values)).collect()
     assert {tuple(r) for r in rows} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("A", "A", 1), ("A ", "", 2), ("", "", 2)}
+
+
+@pytest.fixture()
+def tables(spark, tmp_path):
+    """Made-up tables, each a folder of several files: account 684 uses its registered device twice and another once."""
+    day = 1_700_000_000
+    messages = [_log(1, "US", day), _log(2, "DE", day + 50), _log(3, "US", day + 60).replace("ANDROID", "IOS"), '{"event_id": 1']
+    _msgs(spark, messages).repartition(3).write.parquet(str(tmp_path / "server_logs.parquet"))
+    _msgs(spark, ['{"amount": 899.99}', '{"amount": 900}', "{"]).repartition(3).write.parquet(str(tmp_path / "payment_msgs.parquet"))
+    devices = spark.createDataFrame([("684", "ANDROID"), ("7", "IOS")], "account_id string, device string")
+    devices.repartition(2).write.parquet(str(tmp_path / "registered_devices.parquet"))
+    return str(tmp_path)
+
+
+def test_account_activity_of_a_table_of_several_files(spark, tables):
+    (row,) = logs.run_account_activity(spark, tables).collect()
+    assert (row.account_id, row.events, row.event_id, row.location_country) == (684, 3, f"{3:032d}", "US")

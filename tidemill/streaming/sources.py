@@ -45,12 +45,19 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
     )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None, max_bytes: int = BYTES_PER_BATCH) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose name matches ``name`` (a glob).
+    """Stream the Parquet table ``name`` of ``folder``: a folder of files, as Spark writes tables, or every file whose name matches (a glob).
 
     A backlog is read in several micro-batches of up to ``max_files`` files or, by default, ``max_bytes``.
     """
-    schema = spark.read.option("pathGlobFilter", name).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    table = f"{folder.rstrip('/')}/{name}"
+    path, names = (table, {}) if _is_folder(spark, table) else (folder, {"pathGlobFilter": name})
+    schema = spark.read.options(**names).parquet(path).schema
     limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", max_bytes)
-    return reader.option(*limit).parquet(folder)
+    return spark.readStream.schema(schema).options(**names).option(*limit).parquet(path)
