@@ -328,3 +328,8 @@ def tables(spark, tmp_path):
 def test_account_activity_of_a_table_of_several_files(spark, tables):
     (row,) = logs.run_account_activity(spark, tables).collect()
     assert (row.account_id, row.events, row.event_id, row.location_country) == (684, 3, f"{3:032d}", "US")
+
+
+def test_classification_of_a_table_of_several_files(spark, tables):
+    rows = logs.run_classify_server_logs(spark, tables).orderBy("msg_offset").collect()
+    assert [(r.msg_offset, r.status) for r in rows] == [(0, "good"), (1, "good"), (2, "suspicious"), (3, "bad")]
