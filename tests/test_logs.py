@@ -333,3 +333,7 @@ def test_account_activity_of_a_table_of_several_files(spark, tables):
 def test_classification_of_a_table_of_several_files(spark, tables):
     rows = logs.run_classify_server_logs(spark, tables).orderBy("msg_offset").collect()
     assert [(r.msg_offset, r.status) for r in rows] == [(0, "good"), (1, "good"), (2, "suspicious"), (3, "bad")]
+
+
+def test_running_count_of_a_table_of_several_files(spark, tables):
+    assert sorted(map(tuple, logs.run_country_running_count(spark, tables).collect())) == [("DE", 1), ("US", 2)]
