@@ -337,3 +337,8 @@ def test_classification_of_a_table_of_several_files(spark, tables):
 
 def test_running_count_of_a_table_of_several_files(spark, tables):
     assert sorted(map(tuple, logs.run_country_running_count(spark, tables).collect())) == [("DE", 1), ("US", 2)]
+
+
+def test_window_counts_of_a_table_of_several_files(spark, tables):
+    rows = logs.run_country_tumbling_count(spark, tables).collect()
+    assert sorted((r.location_country, r.n) for r in rows) == [("DE", 1), ("US", 2)]
