@@ -342,3 +342,8 @@ def test_running_count_of_a_table_of_several_files(spark, tables):
 def test_window_counts_of_a_table_of_several_files(spark, tables):
     rows = logs.run_country_tumbling_count(spark, tables).collect()
     assert sorted((r.location_country, r.n) for r in rows) == [("DE", 1), ("US", 2)]
+
+
+def test_payment_routing_of_a_table_of_several_files(spark, tables):
+    rows = payments.run_payment_routing(spark, tables).orderBy("msg_offset").collect()
+    assert [(r.msg_offset, r.route) for r in rows] == [(0, "legit"), (1, "fraud"), (2, "invalid")]
