@@ -347,3 +347,8 @@ def test_window_counts_of_a_table_of_several_files(spark, tables):
 def test_payment_routing_of_a_table_of_several_files(spark, tables):
     rows = payments.run_payment_routing(spark, tables).orderBy("msg_offset").collect()
     assert [(r.msg_offset, r.route) for r in rows] == [(0, "legit"), (1, "fraud"), (2, "invalid")]
+
+
+def test_suspicious_accounts_of_a_table_of_several_files(spark, tables):
+    (row,) = logs.run_suspicious_accounts(spark, tables).collect()
+    assert (row.account_id, row.device, row.events, row.registered) == (684, "IOS", 1, ["ANDROID"])
