@@ -51,3 +51,23 @@ def test_error_positions_use_ranges(spark, data_dir):
     assert len(windows) == 1 and "[_part#" in windows[0]
     single = [i for i, line in enumerate(plan) if "SinglePartition" in line]
     assert len(single) == 1 and "HashAggregate(keys=[_part#" in plan[single[0] + 1]
+
+
+def test_repeated_passages_are_shuffled_once(spark):
+    """The search for the first holder of a passage and the join with it read one shuffle."""
+    from tidemill.llm.lines import drop_repeated_lines
+
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "x b c d y")], "doc_id long, text string")
+    limits = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        left = drop_repeated_lines(docs, min_words=3)
+        plan = _plan(left)
+        assert {r.doc_id: r.text for r in left.collect()} == {1: "a b c d e", 2: "x y"}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("- Exchange hashpartitioning(run#") == 1
+    assert plan.count("ReusedExchange [run#") == 1

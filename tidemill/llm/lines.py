@@ -106,6 +106,11 @@ def cut(text: bytes, repeated: np.ndarray, min_words: int) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
+def _by_value(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` shuffled by ``key`` once, for both the search for first holders and the join with them."""
+    return rows.where(F.col(key).isNotNull() & F.col("doc_id").isNotNull()).repartition(key)
+
+
 def _first_holders(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that several documents have, each with the ``first`` of them."""
     return rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
@@ -157,7 +162,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     marked = stored(map_rows(texts, ["doc_id", "text"], [("whole", T.LongType()), ("marks", longs)], marker).where("size(marks) > 0"), "marks")
     copies = marked.select("doc_id", "whole").join(_first_holders(marked, "whole"), "whole").where("first < doc_id")
     distinct = marked.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"))
-    marks = distinct.select(F.explode("marks").alias("mark"), "doc_id")
+    marks = _by_value(distinct.select(F.explode("marks").alias("mark"), "doc_id"), "mark")
     wanted = marks.join(_first_holders(marks, "mark"), "mark").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("mark").alias("hashes"))
 
     # Both joins below take the same rows in the same way, so Spark shuffles the texts once.
@@ -168,7 +173,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     candidates = with_hashes(wanted).withColumn("text", F.when(F.col("hashes").isNotNull(), F.col("text")))
     compared = map_rows(candidates, ["others", "text", "hashes"], [("runs", longs)], runner)
-    runs = compared.select(F.explode("runs").alias("run"), "others.doc_id")
+    runs = _by_value(compared.select(F.explode("runs").alias("run"), "others.doc_id"), "run")
     later = runs.join(_first_holders(runs, "run"), "run").where("first < doc_id")
     later = later.select("run", "doc_id").union(copies.select("whole", "doc_id"))
     repeated = later.repartition("doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("run").alias("hashes"))
