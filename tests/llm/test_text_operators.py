@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -91,6 +92,23 @@ def test_byte_bpe_equals_the_library(docs):
         assert bytes(row.back).decode() == texts[row.doc_id]
 
 
+def test_frequent_words_need_little_driver_memory(spark):
+    import tiktoken
+
+    ranks = bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    docs = spark.range(60_000).selectExpr("repeat(concat(' ', translate(hex(id + 65536), '0123456789', 'éhijklmnop')), 2) AS text")
+    tracemalloc.start()
+    try:
+        known = bpe.frequent_words(docs, "text", ranks)
+        kept, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(known) == 60_000
+    assert all(np.frombuffer(ids, np.int32).tolist() == library.encode_ordinary(word) for word, ids in known.items())
+    assert most < 1.5 * kept
+
+
 def test_toxicity_on_held_out_rows(spark):
     rnd = random.Random(3)
     clean = ["tree", "river", "stone", "light", "paper", "green", "walk", "seven"]

@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.common import commonest, keep_batches_small, stored
+from tidemill.llm.common import commonest_rows, keep_batches_small, stored
 from tidemill.sources import read_table
 
 # The split pattern published with the 50k byte-level vocabulary.
@@ -92,15 +92,19 @@ def _merge(word: Column, table: Column) -> Column:
 def frequent_words(docs: DataFrame, text_col: str, ranks: dict[bytes, int], most: int = FREQUENT_WORDS) -> dict[str, bytes]:
     """The ``most`` commonest words of all texts with their ids as int32 bytes, merged once for the whole job.
 
+    The driver receives them as Arrow columns, since a Python object per row and id takes many times their memory.
     Saves time alone: a word that is not among them is merged in the task that meets it.
     """
     words = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(" ?\\p{L}+| ?[^\\s\\p{L}]+"), F.lit(0))).alias("word"))
     counts = stored(words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "words")
-    spark = docs.sparkSession
-    top = spark.createDataFrame(commonest(counts, most), "word string, n long").repartition(spark.sparkContext.defaultParallelism)
+    top = commonest_rows(counts, most).repartition(docs.sparkSession.sparkContext.defaultParallelism)
     letters = F.decode(F.col("word").cast("binary"), "ISO-8859-1")
-    merged = top.select("word", merge_ranked(letters, ranks).alias("ids"))
-    return {word: np.array(ids, np.int32).tobytes() for word, ids in merged.collect()}
+    known: dict[str, bytes] = {}
+    for batch in top.select("word", merge_ranked(letters, ranks).alias("ids")).toArrow().to_batches():
+        words, ids = batch.columns
+        values, ends = np.asarray(ids.values, np.int32), ids.offsets.to_numpy()
+        known.update((word.as_py(), values[start:end].tobytes()) for word, start, end in zip(words, ends, ends[1:]))
+    return known
 
 
 class _Codes(dict):

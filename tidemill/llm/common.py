@@ -31,11 +31,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-def commonest(counts: DataFrame, most: int) -> list[tuple[str, int]]:
-    """The rows of ``counts`` (``word``, ``n``) with the largest counts, at most ``most``, most frequent first.
+def commonest_rows(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` (``word``, ``n``) with the largest counts, at most ``most``.
 
     Words are taken down to a count at which they still fit, so of words that tie
-    there all or none are taken, and the driver gets no more than it keeps.
+    there all or none are taken.
     """
     sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most).collect()
     least, total = None, 0
@@ -44,9 +44,12 @@ def commonest(counts: DataFrame, most: int) -> list[tuple[str, int]]:
         if total > most:
             break
         least = row.n
-    if least is None:
-        return []
-    return sorted(((row.word, row.n) for row in counts.where(F.col("n") >= least).collect()), key=lambda x: (-x[1], x[0]))
+    return counts.where(F.col("n") >= F.lit(least)) if least is not None else counts.limit(0)
+
+
+def commonest(counts: DataFrame, most: int) -> list[tuple[str, int]]:
+    """``commonest_rows`` as a list, most frequent first; the driver gets no more than it keeps."""
+    return sorted(((row.word, row.n) for row in commonest_rows(counts, most).collect()), key=lambda x: (-x[1], x[0]))
 
 
 def fold_of(doc_id: Column, folds: int) -> Column:
