@@ -11,6 +11,7 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemill.llm import bpe, chat, decontaminate, exact, hmm, lines, simhash, tokencount, toxicity, urls
 
@@ -92,6 +93,23 @@ def test_byte_bpe_equals_the_library(docs):
         assert bytes(row.back).decode() == texts[row.doc_id]
 
 
+def test_merges_of_any_rank_file_equal_the_library(spark):
+    """Also where a token ranks before its own parts, or is never reached."""
+    import tiktoken
+
+    rnd = random.Random(11)
+    words = ["".join(rnd.choices("abc", k=rnd.randint(2, 12))) for _ in range(300)]
+    for _ in range(3):
+        longer = list({"".join(rnd.choices("abc", k=rnd.randint(2, 5))) for _ in range(40)} - set(words))
+        ranks = {piece: rank for rank, piece in enumerate([bytes([i]) for i in range(256)] + [piece.encode() for piece in longer])}
+        library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        merger = bpe.Merger(ranks)
+        merged = spark.createDataFrame([(words,), ([],)], "words array<string>").select(merger.merge(F.col("words")).alias("signs")).collect()
+        assert sorted(len(row.signs) for row in merged) == [0, len(words)]
+        signs = max((row.signs for row in merged), key=len)
+        assert [np.frombuffer(merger.ids_of(word), np.int32).tolist() for word in signs] == [library.encode_ordinary(word) for word in words]
+
+
 def test_frequent_words_need_little_driver_memory(spark):
     import tiktoken
 

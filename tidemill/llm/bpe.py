@@ -7,6 +7,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ from tidemill.sources import read_table
 
 # The split pattern published with the 50k byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANK_BUCKETS = 8192
+EDGE = "\U0010ffff"  # stands for no token
+PAIR_BUCKETS = 16_384
+FIRST_MERGES = 64
 FREQUENT_WORDS = 200_000
 WORDS_REMEMBERED = 200_000
 
@@ -40,56 +43,103 @@ def _bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _rank_buckets(ranks: dict[bytes, int]) -> list[dict[str, int]]:
-    buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
-    for piece, rank in ranks.items():
-        key = piece.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % RANK_BUCKETS][key] = rank
-    return buckets
+def _sign(piece: bytes, ranks: dict[bytes, int]) -> str:
+    """The one character that stands for a token: a byte's own, else one that sorts by rank."""
+    code = piece[0] if len(piece) == 1 else 256 + ranks[piece]
+    return chr(code if code < 0xD800 else code + 0x800)  # no surrogates
+
 
+def _ids_of_signs(ranks: dict[bytes, int]) -> np.ndarray:
+    signs = [ord(_sign(piece, ranks)) for piece in ranks]
+    ids = np.zeros(max(signs) + 1, np.int32)
+    ids[signs] = list(ranks.values())
+    return ids
 
-def merge_ranked(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of one word, given as a string whose characters stand for its bytes.
 
-    A fold over the word: each step joins the leftmost neighbours whose joined
-    piece has the lowest rank, until no joined piece is in the vocabulary. The
-    state holds the pieces and the rank of every two neighbours. Spark scans a
-    map from its start, so the rank map is kept as small maps found by a checksum.
+def merges(ranks: dict[bytes, int]) -> Iterator[tuple[bytes, bytes]]:
+    """The two pieces that each longer token is joined from, by rank.
+
+    Whatever stands around a token's bytes, they are joined in the same order as
+    on their own. So there are no other two; a token that is never reached has none.
+    """
+    for token in sorted((piece for piece in ranks if len(piece) > 1), key=ranks.__getitem__):
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            joined = [ranks.get(a + b, len(ranks) * 2) for a, b in zip(parts, parts[1:])]
+            at = joined.index(lowest := min(joined))
+            if lowest == len(ranks) * 2:
+                break
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        else:
+            yield parts[0], parts[1]
+
+
+def _pair_table(ranks: dict[bytes, int]) -> str:
+    """As JSON, small maps from two signs to the sign they make; a checksum tells which map has a pair."""
+    buckets: list[list[str]] = [[] for _ in range(PAIR_BUCKETS)]
+    for a, b in merges(ranks):
+        pair = _sign(a, ranks) + _sign(b, ranks)
+        buckets[zlib.crc32(pair.encode()) % PAIR_BUCKETS].append(pair + _sign(a + b, ranks))
+    return f"[{','.join(json.dumps({made[:2]: made[2] for made in bucket}) for bucket in buckets)}]"
+
+
+class Merger:
+    """Byte-level BPE of words as Spark expressions.
+
+    A word is a string with one character, a sign, for each of its tokens; at
+    first these are its bytes. A merge puts one sign in the place of two.
     """
-    return _bind(_literal(_rank_buckets(ranks), "array<map<string,int>>"), lambda table: _merge(word, table))
 
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ids = _ids_of_signs(ranks)
+        in_order = takewhile(lambda pair: all(len(half) == 1 or ranks[half] < ranks[pair[0] + pair[1]] for half in pair), merges(ranks))
+        first = [{"pair": _sign(a, ranks) + _sign(b, ranks), "sign": _sign(a + b, ranks)} for a, b in islice(in_order, FIRST_MERGES)]
+        self.first = F.from_json(F.lit(json.dumps(first)), "array<struct<pair:string,sign:string>>")
+        self.table = F.from_json(F.lit(_pair_table(ranks)), "array<map<string,string>>")
 
-def _merge(word: Column, table: Column) -> Column:
-    def rank(piece: Column) -> Column:
-        return F.try_element_at(F.get(table, F.crc32(piece.cast("binary")) % RANK_BUCKETS), piece)
+    def merge(self, words: Column) -> Column:
+        """The signs of every word in an array of words, given as strings whose characters stand for bytes.
 
-    def join_at(state: Column, at: Column) -> Column:
-        """The state after piece ``at`` (from 1) is joined with the next."""
-        pieces, scores = state.pieces, state.scores
+        The merges of the lowest ranks, which are about half of all, are made in
+        all words at once, one rank after the other. Then each word is folded by itself.
+        """
+        text = F.aggregate(self.first, F.array_join(words, EDGE), lambda text, merge: F.replace(text, merge.pair, merge.sign))
+        return _bind(self.table, lambda table: F.transform(F.array_remove(F.split(text, EDGE), ""), lambda word: _fold(word, table)))
 
-        def rest(piece: Column) -> Column:
-            new = F.concat(F.slice(pieces, 1, at - 1), F.array(piece), F.slice(pieces, at + 2, F.size(pieces)))
-            left = F.when(at > 1, F.array(rank(F.concat(F.get(pieces, at - 2), piece)))).otherwise(F.slice(scores, 1, 0))
-            right = F.when(at < F.size(scores), F.array(rank(F.concat(piece, F.get(pieces, at + 1))))).otherwise(F.slice(scores, 1, 0))
-            kept = F.slice(scores, 1, F.greatest(at - 2, F.lit(0))), F.slice(scores, at + 2, F.size(scores))
-            return F.struct(new.alias("pieces"), F.concat(kept[0], left, right, kept[1]).alias("scores"))
+    def ids_of(self, word: str) -> bytes:
+        """The token ids of a merged word, as int32 bytes."""
+        return self.ids[np.frombuffer(word.encode("utf-32-le"), np.int32)].tobytes()
+
+
+def _fold(word: Column, table: Column) -> Column:
+    """Each step joins the leftmost two neighbours whose token has the lowest rank, until no two make a token.
+
+    The state holds the signs, with an edge at both ends, and for every two
+    neighbours the sign they make, or a space. Spark scans a map from its start,
+    so the table of pairs is kept as small maps found by a checksum.
+    """
+    def made(signs: Column, at: Column) -> Column:
+        pair = F.substring(signs, at, F.lit(2))
+        return F.coalesce(F.try_element_at(F.get(table, F.crc32(pair.cast("binary")) % PAIR_BUCKETS), pair), F.lit(" "))
 
-        return _bind(F.concat(F.get(pieces, at - 1), F.get(pieces, at)), rest)
+    def join_at(state: Column, sign: Column, at: Column) -> Column:
+        return _bind(F.overlay(state.signs, sign, at, F.lit(2)), lambda signs: F.struct(
+            signs.alias("signs"), F.overlay(state.made, F.concat(made(signs, at - 1), made(signs, at)), at - 1, F.lit(3)).alias("made")))
 
     def step(state: Column, _: Column) -> Column:
-        lowest = F.array_position(state.scores, F.array_min(state.scores)).cast("int")  # null if nothing can be joined
-        return _bind(lowest, lambda at: F.when(at.isNull(), state).otherwise(join_at(state, at)))
+        signs = F.replace(state.made, F.lit(" "), F.lit(""))
+        lowest = lambda sign: _bind(F.instr(state.made, sign), lambda at: join_at(state, sign, at))
+        return F.when(signs == "", state).otherwise(_bind(F.array_min(F.split(signs, "")), lowest))
 
-    letters = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substring(word, i, F.lit(1)))
-    start = _bind(letters, lambda pieces: F.struct(
-        pieces.alias("pieces"),
-        F.zip_with(F.slice(pieces, 1, F.size(pieces) - 1), F.slice(pieces, 2, F.size(pieces)), lambda a, b: rank(F.concat(a, b))).alias("scores"),
+    start = _bind(F.concat(F.lit(EDGE), word, F.lit(EDGE)), lambda signs: F.struct(
+        signs.alias("signs"),
+        F.array_join(F.transform(F.sequence(F.lit(1), F.length(signs) - 1), lambda at: made(signs, at)), "").alias("made"),
     ))
-    rounds = F.slice(F.sequence(F.lit(1), F.length(word)), 2, F.length(word))
-    return F.aggregate(rounds, start, step, lambda state: F.transform(state.pieces, rank))
+    rounds = F.sequence(F.lit(1), F.length(word))
+    return F.aggregate(rounds, start, step, lambda state: F.replace(state.signs, F.lit(EDGE), F.lit("")))
 
 
-def frequent_words(docs: DataFrame, text_col: str, ranks: dict[bytes, int], most: int = FREQUENT_WORDS) -> dict[str, bytes]:
+def frequent_words(docs: DataFrame, text_col: str, ranks: dict[bytes, int] | Merger, most: int = FREQUENT_WORDS) -> dict[str, bytes]:
     """The ``most`` commonest words of all texts with their ids as int32 bytes, merged once for the whole job.
 
     The driver receives them as Arrow columns, since a Python object per row and id takes many times their memory.
@@ -99,11 +149,10 @@ def frequent_words(docs: DataFrame, text_col: str, ranks: dict[bytes, int], most
     counts = stored(words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "words")
     top = commonest_rows(counts, most).repartition(docs.sparkSession.sparkContext.defaultParallelism)
     letters = F.decode(F.col("word").cast("binary"), "ISO-8859-1")
+    merger = ranks if isinstance(ranks, Merger) else Merger(ranks)
     known: dict[str, bytes] = {}
-    for batch in top.select("word", merge_ranked(letters, ranks).alias("ids")).toArrow().to_batches():
-        words, ids = batch.columns
-        values, ends = np.asarray(ids.values, np.int32), ids.offsets.to_numpy()
-        known.update((word.as_py(), values[start:end].tobytes()) for word, start, end in zip(words, ends, ends[1:]))
+    for batch in top.select("word", merger.merge(F.array(letters))[0].alias("signs")).toArrow().to_batches():
+        known.update((word.as_py(), merger.ids_of(signs.as_py())) for word, signs in zip(*batch.columns))
     return known
 
 
@@ -132,7 +181,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """
     keep_batches_small(docs)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, "text", ranks))
+    merger = Merger(ranks)
+    known, ids_of = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, "text", merger)), merger.ids
     kind = docs.schema["id"].dataType.simpleString()
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,16 +206,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             for codes, new, restart in zip(*(column.to_pylist() for column in batch.columns[1:])):
                 if restart:
                     del table[len(known.value):]
-                table += [np.array(ids, np.int32).tobytes() for ids in new]
+                table += [ids_of[np.frombuffer(word.encode("utf-32-le"), np.int32)].tobytes() for word in new]
                 texts.append(b"".join(map(table.__getitem__, np.frombuffer(codes, np.int32).tolist())))
             ends = np.cumsum([0, *(len(text) // 4 for text in texts)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "token_ids"])
 
     words = docs.mapInArrow(split, f"id {kind}, codes binary, new array<string>, restart boolean")
-    table = _literal(_rank_buckets(ranks), "array<map<string,int>>")
-    merged = _bind(table, lambda t: F.transform("new", lambda word: _merge(word, t)))
-    ids = words.select("id", "codes", merged.alias("new"), "restart").mapInArrow(join, f"id {kind}, token_ids array<int>")
+    ids = words.select("id", "codes", merger.merge(F.col("new")).alias("new"), "restart").mapInArrow(join, f"id {kind}, token_ids array<int>")
     return ids.withColumnRenamed("id", id_col)
 
 
