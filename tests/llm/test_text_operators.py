@@ -94,7 +94,7 @@ def test_byte_bpe_equals_the_library(docs):
 
 
 def test_merges_of_any_rank_file_equal_the_library(spark):
-    """Also where a token ranks before its own parts, or is never reached."""
+    """Also where a token ranks before its own parts. No word is itself a token: the library looks such words up without merging."""
     import tiktoken
 
     rnd = random.Random(11)
