@@ -127,6 +127,15 @@ def test_frequent_words_need_little_driver_memory(spark):
     assert most < 1.5 * kept
 
 
+def test_token_plans_do_not_hold_the_vocabulary(spark, capsys):
+    ranks = bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    tokens = bpe.round_trip(spark.createDataFrame([(1, "two words")], "doc_id long, text string"), ranks)
+    assert tokens.first().n_tokens == 2
+    capsys.readouterr()
+    tokens.explain(True)
+    assert 0 < len(capsys.readouterr().out) < 100_000
+
+
 def test_toxicity_on_held_out_rows(spark):
     rnd = random.Random(3)
     clean = ["tree", "river", "stone", "light", "paper", "green", "walk", "seven"]

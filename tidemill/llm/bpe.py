@@ -25,6 +25,7 @@ PAIR_BUCKETS = 16_384
 FIRST_MERGES = 64
 FREQUENT_WORDS = 200_000
 WORDS_REMEMBERED = 200_000
+PAIRS, PIECES = "array<map<string,string>>", "array<string>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,9 +34,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def _literal(value: object, schema: str) -> Column:
-    """A nested constant, parsed once while the query is planned."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
+def with_constant(df: DataFrame, name: str, value: str, schema: str) -> DataFrame:
+    """``df`` with a large constant, given as JSON, as the column ``name``.
+
+    It is the value of a one-row table. As a literal it would be part of the text of every
+    plan that uses it, and Spark's driver keeps those texts for as long as the session lasts.
+    """
+    constant = df.sparkSession.createDataFrame([(value,)], "value string").select(F.from_json("value", schema))
+    return df.withColumn(name, constant.scalar())
 
 
 def _bind(value: Column, body) -> Column:
@@ -95,16 +101,18 @@ class Merger:
         in_order = takewhile(lambda pair: all(len(half) == 1 or ranks[half] < ranks[pair[0] + pair[1]] for half in pair), merges(ranks))
         first = [{"pair": _sign(a, ranks) + _sign(b, ranks), "sign": _sign(a + b, ranks)} for a, b in islice(in_order, FIRST_MERGES)]
         self.first = F.from_json(F.lit(json.dumps(first)), "array<struct<pair:string,sign:string>>")
-        self.table = F.from_json(F.lit(_pair_table(ranks)), "array<map<string,string>>")
+        self.pairs = _pair_table(ranks)
 
-    def merge(self, words: Column) -> Column:
+    def merge(self, words: Column, pairs: Column | None = None) -> Column:
         """The signs of every word in an array of words, given as strings whose characters stand for bytes.
 
         The merges of the lowest ranks, which are about half of all, are made in
         all words at once, one rank after the other. Then each word is folded by itself.
+        ``pairs`` is a column with the table of pairs (see ``with_constant``); without it the table is a literal.
         """
+        table = F.from_json(F.lit(self.pairs), PAIRS) if pairs is None else pairs
         text = F.aggregate(self.first, F.array_join(words, EDGE), lambda text, merge: F.replace(text, merge.pair, merge.sign))
-        return _bind(self.table, lambda table: F.transform(F.array_remove(F.split(text, EDGE), ""), lambda word: _fold(word, table)))
+        return _bind(table, lambda table: F.transform(F.array_remove(F.split(text, EDGE), ""), lambda word: _fold(word, table)))
 
     def ids_of(self, word: str) -> bytes:
         """The token ids of a merged word, as int32 bytes."""
@@ -150,8 +158,9 @@ def frequent_words(docs: DataFrame, text_col: str, ranks: dict[bytes, int] | Mer
     top = commonest_rows(counts, most).repartition(docs.sparkSession.sparkContext.defaultParallelism)
     letters = F.decode(F.col("word").cast("binary"), "ISO-8859-1")
     merger = ranks if isinstance(ranks, Merger) else Merger(ranks)
+    merged = with_constant(top, "pairs", merger.pairs, PAIRS).select("word", merger.merge(F.array(letters), F.col("pairs"))[0].alias("signs"))
     known: dict[str, bytes] = {}
-    for batch in top.select("word", merger.merge(F.array(letters))[0].alias("signs")).toArrow().to_batches():
+    for batch in merged.toArrow().to_batches():
         known.update((word.as_py(), merger.ids_of(signs.as_py())) for word, signs in zip(*batch.columns))
     return known
 
@@ -213,27 +222,37 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "token_ids"])
 
     words = docs.mapInArrow(split, f"id {kind}, codes binary, new array<string>, restart boolean")
-    ids = words.select("id", "codes", merger.merge(F.col("new")).alias("new"), "restart").mapInArrow(join, f"id {kind}, token_ids array<int>")
+    merged = with_constant(words, "pairs", merger.pairs, PAIRS).select("id", "codes", merger.merge(F.col("new"), F.col("pairs")).alias("new"), "restart")
+    ids = merged.mapInArrow(join, f"id {kind}, token_ids array<int>")
     return ids.withColumnRenamed("id", id_col)
 
 
-def decoded(token_ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for: the vocabulary's pieces, one after the other."""
+def _piece_table(ranks: dict[bytes, int]) -> str:
+    """As JSON, the pieces by rank, as strings whose characters stand for bytes."""
     pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece.decode("latin-1")
-    text = _bind(_literal(pieces, "array<string>"), lambda p: F.array_join(F.transform(token_ids, lambda i: F.get(p, i)), ""))
+    return json.dumps(pieces)
+
+
+def decoded(token_ids: Column, ranks: dict[bytes, int], pieces: Column | None = None) -> Column:
+    """The bytes that token ids stand for: the vocabulary's pieces, one after the other.
+
+    ``pieces`` is a column with the pieces (see ``with_constant``); without it they are a literal.
+    """
+    table = F.from_json(F.lit(_piece_table(ranks)), PIECES) if pieces is None else pieces
+    text = _bind(table, lambda p: F.array_join(F.transform(token_ids, lambda i: F.get(p, i)), ""))
     return F.encode(text, "ISO-8859-1")
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: token count, and digests of the ids (decimal, joined by a space) and of the decoded bytes."""
-    tokens = encode(docs, ranks)
+    tokens = with_constant(encode(docs, ranks), "pieces", _piece_table(ranks), PIECES)
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2(decoded(F.col("token_ids"), ranks, F.col("pieces")), 256).alias("decoded_sha256"),
     )
 
 
