@@ -108,6 +108,39 @@ def test_a_rerun_removes_days_and_leaves_others_untouched(spark, out_dir):
     assert {r.trade_dt.day for r in batch.correct_trades().collect()} == {8}
 
 
+def test_running_a_named_day_selects_its_lines_once(spark, out_dir):
+    """The query that picks the lines of a named file day runs once, however often the batch needs them."""
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    lines = _made_up_lines(spark, [(1, 4, 4, 5), (2, 4, 4, 0), (3, 5, 5, 5), (4, 5, 4, 9)])
+    batch = market.MarketBatch(spark, out_dir)
+    batch.run(lines)
+    looked_at = spark.sparkContext.accumulator(0)
+
+    def wanted(i):
+        looked_at.add(1)
+        return i != 3
+
+    batch.run(lines.where("line_id > 2").where(F.udf(wanted, "boolean")("line_id")), [date(2024, 3, 5)])
+    assert looked_at.value == 2
+    assert {r.event_seq_nb for r in batch.read("trades").collect()} == {1, 4}
+
+
+def test_lines_without_a_file_day_renew_no_trade_day(spark, out_dir):
+    """Their events are stored and replaced together, but only lines with a file day have trade days corrected."""
+    from datetime import date
+
+    lines = _made_up_lines(spark, [(1, 4, 4, 5), (2, 5, 5, 5), (3, 5, 6, 5)])
+    undated = lines.selectExpr("line_id", "if(line_id = 2, null, file_date) AS file_date", "feed", "line")
+    batch = market.MarketBatch(spark, out_dir)
+    for file_days in (None, [date(2024, 3, 4)]):
+        batch.run(undated, file_days)
+        assert sorted((r.line_id, r.file_date is None) for r in batch.events().collect()) == [(1, False), (2, True), (3, False)]
+        assert {r.trade_dt.day for r in batch.read("trades").collect()} == {4, 6}
+
+
 def test_on_time_lines_leave_nothing_to_restate(spark):
     lines = _made_up_lines(spark, [(1, 4, 4, 5), (2, 4, 4, 0), (3, 5, 5, 0), (4, 5, 4, 9)])
     events = market.ingest_market(lines)

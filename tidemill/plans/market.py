market_day_rerun: read each delivery once for its events

Symptom: Running the market batch again for one day evaluated the query that picks the day's lines three times, and scanned the lines and the stored events again only to learn their days.
Evidence: On 0.05 GB of feed lines the job read 18.2 million rows for 1.5 million lines and used 3,172 JVM CPU seconds a GB; three stages each parsed the rerun day's lines to find the bad ones.
Fix: The lines of named file days are kept on the executors' disks until their events are stored. Ingest takes the file days already known instead of reading the lines for them, and notes the trade days while it writes the events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2358 -> 2298 s, shuffle 4.16 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.62 GB, longest task 74 -> 98 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10129 -> 7931 s, shuffle 23.36 -> 20.96 GB, spill 0.00 -> 0.00 GB, read 18.60 -> 15.83 GB, longest task 129 -> 128 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2212 -> 1998 s, shuffle 4.16 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.62 GB, longest task 73 -> 74 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -18,8 +18,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -336,13 +337,22 @@ class MarketBatch:
     def read(self, stage: str) -> DataFrame:
         return read_partitioned(self.spark, self.path(stage))
 
-    def ingest(self, lines: DataFrame, file_days: Collection[dt.date] | None = None) -> DataFrame:
-        """Store the events of ``lines``, replacing all that was stored for their days and for ``file_days``."""
-        days = lines.select("file_date")
+    def ingest(self, lines: DataFrame, file_days: Collection[dt.date] | None = None, all_days: bool = False,
+               seen: Observation | None = None) -> DataFrame:
+        """Store the events of ``lines``, replacing all that was stored for their days and for ``file_days``.
+
+        With ``all_days``, ``file_days`` has every day of ``lines``, so they are not read for their days.
+        ``seen`` gets the ``trade_days`` of the events that have a file day, noted while they are written.
+        """
+        events, days = ingest_market(lines), None if all_days else lines.select("file_date")
         if file_days is not None:
-            days = days.union(self.spark.createDataFrame([(day,) for day in file_days], "file_date date"))
+            named = self.spark.createDataFrame([(day,) for day in file_days], "file_date date")
+            days = named if days is None else days.union(named)
+        if seen is not None:
+            trade_day = F.when(F.col("file_date").isNotNull(), F.col("trade_dt"))
+            events = events.observe(seen, F.collect_set(trade_day).alias("trade_days"))
         tags = F.explode(F.array(*map(F.lit, EVENT_TAGS))).alias("partition")
-        self._publish("events", ingest_market(lines), ["partition", "file_date"], days.distinct().select("file_date", tags))
+        self._publish("events", events, ["partition", "file_date"], days.distinct().select("file_date", tags))
         return self.events()
 
     def events(self) -> DataFrame:
@@ -390,11 +400,21 @@ class MarketBatch:
         again for every trade day that the old or new lines belong to, since late lines count for
         their own day; analytics also for the day after each, which uses its close. Files of
         all other days stay as they are. Returns the analytics of all days.
+
+        The lines of given ``file_days`` are often picked from a larger table by a costly query. They are
+        kept on the executors' disks until their events are stored, so that this query runs once.
         """
-        days = set(file_days or ()) | {row.file_date for row in lines.select("file_date").distinct().collect()}
-        touched = self._trade_days(days)
-        self.ingest(lines, days)
-        touched |= self._trade_days(days)
+        lines = lines.select("line_id", "file_date", "feed", "line")
+        if file_days is not None:
+            lines.persist(StorageLevel.DISK_ONLY)
+        try:
+            days = set(file_days or ()) | {row.file_date for row in lines.select("file_date").distinct().collect()}
+            touched, seen = self._trade_days(days), Observation()
+            self.ingest(lines, days, all_days=True, seen=seen)
+        finally:
+            if file_days is not None:
+                lines.unpersist()
+        touched.update(seen.get["trade_days"])
         trades, quotes = self.correct_trades(touched), self.correct_quotes(touched)
         averages = self.averages(trades, touched)
         next_days = {day + ONE_DAY for day in touched} - touched
