@@ -166,6 +166,18 @@ def test_window_counts_across_batches_apply_lateness_exactly(spark, tmp_path):
     assert got == {(10, "US"): 1, (30, "US"): 2, (10, "DE"): 1}, got
 
 
+def test_window_counts_leave_out_messages_without_a_value(spark, tmp_path):
+    """A null, unreadable or incomplete message and one without an integer time are not counted and make no other late; a repeated one counts again."""
+    far = 900 * 3600
+    # Made-up messages: the ones left out have the newest times.
+    values = [
+        None, "no object", _log(1, "US", f'"{far}.5"'), '{"event_id": null, "location_country": "US", "event_timestamp": %d}' % far,
+        '{"event_id": "x", "event_timestamp": %d}' % far, _log(2, "US", 3600), _log(2, "US", 3600),
+    ]
+    spark.createDataFrame(list(enumerate(values)), "msg_offset long, value string").write.parquet(str(tmp_path / "server_logs.parquet"))
+    assert [(r.location_country, r.n) for r in logs.run_country_tumbling_count(spark, str(tmp_path)).collect()] == [("US", 2)]
+
+
 def test_watermarked_window_counts(spark, tmp_path):
     from tidemill.streaming.counts import event_times, tumbling_count_watermarked
     from tidemill.streaming.logs import decode_logs

@@ -4,7 +4,7 @@ a single partition."""
 
 from __future__ import annotations
 
-from tidemill.plans import market, registrar, reports
+from tidemill.plans import logs, market, registrar, reports
 
 
 def _plan(df) -> str:
@@ -71,3 +71,14 @@ def test_repeated_passages_are_shuffled_once(spark):
             spark.conf.set(name, value)
     assert plan.count("- Exchange hashpartitioning(run#") == 1
     assert plan.count("ReusedExchange [run#") == 1
+
+
+def test_window_count_decodes_each_message_once(spark, data_dir, out_dir, monkeypatch):
+    """The conditions on decoded fields do not repeat the decoding: reading one message's JSON takes the
+    decoding itself and the two looks of its check for a single object."""
+    streams = []
+    monkeypatch.setattr(logs, "run_available", lambda stream, handler, checkpoint: streams.append(stream))
+    # A table in the stream's place, since the plan of a stream shows only while it runs.
+    logs.tumbling_count_stream(spark, spark.read.parquet(f"{data_dir}/sf0.001/server_logs.parquet"), out_dir)
+    plan = streams[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 3
