@@ -82,3 +82,16 @@ def test_window_count_decodes_each_message_once(spark, data_dir, out_dir, monkey
     logs.tumbling_count_stream(spark, spark.read.parquet(f"{data_dir}/sf0.001/server_logs.parquet"), out_dir)
     plan = streams[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 3
+
+
+def test_prior_close_reads_the_averages_once(spark, tmp_path):
+    """One pass finds each exchange's last trade; rows without a symbol have no close, those without an exchange do."""
+    rows = [("A", "X", 5, 1.0), ("A", "Y", 5, 2.0), ("A", "Z", 4, 3.0), ("A", None, 5, 4.0), (None, "X", 5, 5.0)]
+    made = spark.createDataFrame(rows, "symbol string, exchange string, minute int, price double").selectExpr(
+        "DATE '2024-03-04' AS trade_dt", "symbol", "exchange", "timestamp_seconds(60 * minute) AS event_tm", "1 AS event_seq_nb",
+        "'x' AS execution_id", "CAST(price AS decimal(7,3)) AS trade_pr", "CAST(price AS decimal(11,7)) AS mov_avg_pr",
+    )
+    made.write.parquet(f"{tmp_path}/averages")
+    closes = market.prior_day_close(spark.read.parquet(f"{tmp_path}/averages"))
+    assert _plan(closes).count("FileScan") == 1
+    assert {(r.symbol, r.exchange, int(r.last_pr)) for r in closes.collect()} == {("A", "X", 1), ("A", "Y", 2), ("A", None, 4)}

@@ -44,7 +44,9 @@ def rows_window_avg(df: DataFrame, by: Sequence[str], order: Sequence[str], time
     per_slice = lasts.groupBy("_key").agg(in_order["v"].alias("_last"))
     # Every slice has a row, so the n - 1 slices before one hold all the rows its frames reach.
     slices_before = Window.partitionBy(*[F.col("_key")[c] for c in by]).orderBy("_key._slice").rowsBetween(1 - n, -1)
-    before = per_slice.select("_key", F.flatten(F.collect_list("_last").over(slices_before)).alias("_before"))
+    before = per_slice.select("_key", F.flatten(F.collect_list("_last").over(slices_before)).alias("_all"))
+    # The frames reach back over n - 1 rows at most, so no more of them go on to the rows.
+    before = before.select("_key", F.slice("_all", F.greatest(F.size("_all") - n + 2, F.lit(1)), n - 1).alias("_before"))
 
     run = Window.partitionBy("_key").orderBy(*order)
     frame = run.rowsBetween(1 - n, Window.currentRow)

@@ -20,7 +20,7 @@ from collections.abc import Collection
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,16 +119,17 @@ def prior_day_close(averages: DataFrame) -> DataFrame:
 
     The day's last trades are those at the symbol's latest event time; each
     exchange among them contributes its trade with the highest sequence
-    number. Computed as a per-exchange aggregate, then a comparison with the
-    symbol's latest time over that small table, so no trade-level window is
-    needed.
+    number. Computed as a per-exchange aggregate, then a window over that small
+    table for the symbol's latest time, so the averages are read once and no
+    trade-level window is needed.
     """
     per_exchange = averages.groupBy("trade_dt", "symbol", "exchange").agg(
         F.max(F.struct("event_tm", "event_seq_nb", "execution_id", "mov_avg_pr")).alias("_last")
     )
-    day_last = per_exchange.groupBy("trade_dt", "symbol").agg(F.max("_last.event_tm").alias("_day_tm"))
+    day_last = F.max("_last.event_tm").over(Window.partitionBy("trade_dt", "symbol"))
     return (
-        per_exchange.join(day_last, ["trade_dt", "symbol"])
+        per_exchange.where("trade_dt IS NOT NULL AND symbol IS NOT NULL")
+        .withColumn("_day_tm", day_last)
         .where(F.col("_last.event_tm") == F.col("_day_tm"))
         .select(
             F.date_add("trade_dt", 1).alias("trade_dt"),
